@@ -15,6 +15,7 @@ from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.timefmt import DAY_US, utc_micros
 from fleetpulse.plans import measures as MS
 from fleetpulse.plans import report as R
+from fleetpulse.session import materialize
 from fleetpulse.sources.samples import read_samples
 
 DEFAULT_END = "2024-01-08"
@@ -94,9 +95,19 @@ def series_presence(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEF
     return MS.series_presence(read_samples(spark, base), utc_micros(report_end), cfg)
 
 
+def _long(spark, base, report_end, cfg):
+    """Hourly measures of one report end, written once for the many branches that read them."""
+    return materialize(MS.hourly_measures_long(read_samples(spark, base), _one_end(report_end), cfg),
+                       "hourly-measures")
+
+
+def _sets(spark, base, report_end, cfg) -> R.ReportSets:
+    return R.ReportSets(_long(spark, base, report_end, cfg))
+
+
 def hourly_cohorts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Platform and optional cohort members, hour by hour (cohort, hour, _id)."""
-    return _drop_end(R.cohorts(_measures(spark, base, report_end, cfg)))
+    return _drop_end(R.cohorts_from_sets(_sets(spark, base, report_end, cfg)))
 
 
 # ---------------------------------------------------------------- report metrics
@@ -113,26 +124,25 @@ def _single_row(spark, df: DataFrame, report_end, cols, counts=()) -> DataFrame:
 def customer_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """External customers, and customers running both the platform and a package."""
     cols = ["total_customers", "olm_customers"]
-    return _single_row(spark, R.customer_counts(_measures(spark, base, report_end, cfg)), report_end, cols, cols)
+    return _single_row(spark, R.customer_counts(_sets(spark, base, report_end, cfg)), report_end, cols, cols)
 
 
 def unique_operators(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Distinct (package, customer domain) pairs of active packages on platform clusters."""
     cols = ["unique_operators"]
-    return _single_row(spark, R.unique_operators(_measures(spark, base, report_end, cfg)), report_end, cols, cols)
+    return _single_row(spark, R.unique_operators(_sets(spark, base, report_end, cfg)), report_end, cols, cols)
 
 
 def cohort_cluster_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Clusters ever in the platform cohort and ever in the optional cohort."""
     cols = ["olm_clusters", "optional_clusters"]
-    coh = R.cohorts(_measures(spark, base, report_end, cfg))
-    return _single_row(spark, R.cohort_cluster_counts(coh), report_end, cols, cols)
+    return _single_row(spark, R.cohort_cluster_counts(_sets(spark, base, report_end, cfg)), report_end, cols, cols)
 
 
 def cohort_resource_means(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Cohort means of CPU, nodes, memory, workload CPU and workload memory."""
-    m = _measures(spark, base, report_end, cfg)
-    return _single_row(spark, R.cohort_resource_means(m, R.cohorts(m), cfg), report_end, R.MEAN_COLUMNS)
+    means = R.cohort_means(_sets(spark, base, report_end, cfg), cfg)
+    return _single_row(spark, means, report_end, R.MEAN_COLUMNS)
 
 
 def resource_means_fold(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -142,18 +152,22 @@ def resource_means_fold(spark, base, report_end=DEFAULT_END, cfg: ReportConfig =
 
 def cohort_utilization(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Mean share of cluster CPU and memory used by workloads, per cohort."""
-    m = _measures(spark, base, report_end, cfg)
-    return _single_row(spark, R.cohort_utilization(m, R.cohorts(m)), report_end, R.UTILIZATION_COLUMNS)
+    means = R.cohort_means(_sets(spark, base, report_end, cfg), cfg)
+    return _single_row(spark, means, report_end, R.UTILIZATION_COLUMNS)
+
+
+def _versions(spark, base, report_end, cfg):
+    return R.operator_versions(_sets(spark, base, report_end, cfg), cfg)
 
 
 def operator_versions(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Highest version of each active package per external cluster (_id, package, version)."""
-    return _drop_end(R.operator_versions(_measures(spark, base, report_end, cfg), cfg))
+    return _drop_end(_versions(spark, base, report_end, cfg))
 
 
 def latest_version_share(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Percent of (cluster, package) pairs on their package's highest version."""
-    ov = R.operator_versions(_measures(spark, base, report_end, cfg), cfg)
+    ov = _versions(spark, base, report_end, cfg)
     return _single_row(spark, R.latest_version_share(ov, cfg), report_end, ["latest_version"])
 
 
@@ -164,19 +178,19 @@ def latest_version_numeric(spark, base, report_end=DEFAULT_END, cfg: ReportConfi
 
 def packages_per_cluster_buckets(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Mean packages per external cluster and clusters in four size bands."""
-    ov = R.operator_versions(_measures(spark, base, report_end, cfg), cfg)
+    ov = _versions(spark, base, report_end, cfg)
     return _single_row(spark, R.packages_per_cluster_buckets(ov, cfg), report_end, R.BUCKET_COLUMNS,
                        R.BUCKET_COLUMNS[1:])
 
 
 def platform_versions(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Highest healthy, unretired platform version per external cluster (_id, version)."""
-    return _drop_end(R.platform_versions(_measures(spark, base, report_end, cfg), cfg))
+    return _drop_end(R.platform_versions(_long(spark, base, report_end, cfg), cfg))
 
 
 def package_version_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Clusters per (package, version), with the number of distinct packages."""
-    ov = R.operator_versions(_measures(spark, base, report_end, cfg), cfg)
+    ov = _versions(spark, base, report_end, cfg)
     n_packages = ov.groupBy(R.E).agg(F.count_distinct("package").alias("distinct_packages"))
     counts = ov.filter(F.col("version").isNotNull()).groupBy(R.E, "package", "version").agg(
         F.count("*").alias("clusters")
@@ -186,7 +200,7 @@ def package_version_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfi
 
 def platform_version_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Clusters per highest healthy, unretired platform version."""
-    pv = R.platform_versions(_measures(spark, base, report_end, cfg), cfg)
+    pv = R.platform_versions(_long(spark, base, report_end, cfg), cfg)
     return pv.groupBy("version").agg(F.count("*").alias("clusters"))
 
 

@@ -73,11 +73,20 @@ def latest_per_step(df: DataFrame, keys: Sequence[str], step: int, lookback: int
     """Aggregate prepared samples to one value per (keys..., t_us).
 
     The value is the sample with the latest ts in the step's lookback window,
-    the larger value on equal ts; repeated rows collapse.
+    the larger value on equal ts; repeated rows collapse. Rows are shuffled
+    once on (keys, t_us); the two aggregations after it (largest value per
+    exact ts, then the value at the latest ts) both run as hash aggregates
+    on that partitioning without another exchange.
     """
     stepped = df.select(*keys, "ts_us", "value", F.explode(reach_steps(F.col("ts_us"), step, lookback)).alias("t_us"))
-    return stepped.groupBy(*keys, "t_us").agg(F.max(F.struct("ts_us", "value")).alias("_m")).select(
-        *keys, "t_us", F.col("_m.ts_us").alias("ts_us"), F.col("_m.value").alias("value")
+    return latest_by_ts(stepped, [*keys, "t_us"])
+
+
+def latest_by_ts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of `keys`: ts_us and value of the latest sample, larger value on ties."""
+    per_ts = df.repartition(*keys).groupBy(*keys, "ts_us").agg(F.max("value").alias("value"))
+    return per_ts.groupBy(*keys).agg(
+        F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value")
     )
 
 
@@ -122,8 +131,8 @@ def instant_read(samples: DataFrame, t, offset: int = 0, lookback: int = 300, me
     """
     at = utc_micros(t) - offset * MICROS
     df = prepare_samples(samples, metrics, at - lookback * MICROS, at)
-    r = df.groupBy("metric", "labels").agg(F.max(F.struct("ts_us", "value")).alias("_m"))
-    return r.select("metric", "labels", F.timestamp_micros("_m.ts_us").alias("ts"), F.col("_m.value").alias("value"))
+    r = latest_by_ts(df, ["metric", "labels"])
+    return r.select("metric", "labels", F.timestamp_micros("ts_us").alias("ts"), "value")
 
 
 def ends_array(ends_us: Sequence[int]) -> Column:

@@ -28,7 +28,7 @@ from fleetpulse.config import DEFAULT, GAUGES, ReportConfig
 from fleetpulse.functions.labels import label_value
 from fleetpulse.functions.patterns import full_match
 from fleetpulse.functions.timefmt import HOUR_US, MICROS
-from fleetpulse.operators.grid import assign_hours, latest_per_step, prepare_samples, span_bounds
+from fleetpulse.operators.grid import assign_hours, latest_by_ts, latest_per_step, prepare_samples, span_bounds
 
 REPORT_METRICS = [C.SUBSCRIPTION, C.CSV_SUCCEEDED, C.CSV_ABNORMAL] + [m for m, _ in GAUGES.values()]
 
@@ -177,8 +177,66 @@ def measures_from_grid(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> Measures
     )
 
 
+def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """All ten measures from one pass over the grid: report_end_us plus LONG_COLUMNS.
+
+    Each grid row is tagged with the measures it feeds (a platform row that is
+    retired feeds two), then one aggregation per level builds every measure:
+    presence measures keep one row per key and hour, gauges sum per step and
+    average per hour. Consumers that filter on `measure` stop at the tag
+    generator, so they all share the single grid shuffle below it.
+    """
+    metric = F.col("metric")
+    sub = metric == C.SUBSCRIPTION
+    succ = metric == C.CSV_SUCCEEDED
+    abn = (metric == C.CSV_ABNORMAL) & is_retired(cfg)
+    metric_to_measure = F.create_map(*[x for meas, (m, _) in GAUGES.items() for x in (F.lit(m), F.lit(meas))])
+    divisor = F.create_map(*[x for meas, (_, d) in GAUGES.items() for x in (F.lit(meas), F.lit(d))])
+    tags = F.filter(
+        F.array(
+            F.when(sub & is_external(cfg), F.lit("email_clusters")),
+            F.when(succ & is_platform(cfg) & healthy(), F.lit("olm_operators")),
+            F.when(abn & is_platform(cfg), F.lit("olm_retired")),
+            F.when(succ & is_package(cfg) & healthy(), F.lit("csv_operators")),
+            F.when(abn, F.lit("retired_operators")),
+            metric_to_measure[metric],
+        ),
+        lambda x: x.isNotNull(),
+    )
+    tagged = grid.select("report_end_us", "hour", "_id", "email_domain", "name", "version", "t_us", "value",
+                         F.explode(tags).alias("measure"))
+    meas = F.col("measure")
+    gauge = meas.isin(list(GAUGES))
+    keyed = tagged.select(
+        "report_end_us",
+        "measure",
+        "hour",
+        "_id",
+        F.when(meas == "email_clusters", F.col("email_domain")).alias("email_domain"),
+        F.when(meas.isin("olm_operators", "olm_retired", "csv_operators", "retired_operators"),
+               F.col("name")).alias("name"),
+        F.when(meas.isin("olm_operators", "olm_retired"), F.col("version")).alias("version"),
+        F.when(gauge, F.col("t_us")).alias("t_us"),
+        F.when(gauge, F.col("value")).alias("value"),
+    )
+    keys = ["report_end_us", "measure", "hour", "_id", "email_domain", "name", "version"]
+    per_step = keyed.groupBy(*keys, "t_us").agg(F.sum("value").alias("v"))
+    hourly = per_step.groupBy(*keys).agg(F.avg("v").alias("v"))
+    value = F.col("v") / divisor[meas]
+    return hourly.select(*keys, F.when(~F.isnan(value), value).alias("value"))
+
+
+def hourly_measures_long(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The ten windowed hourly measures for each report end, in the long layout."""
+    return measures_long(report_grid(samples, ends_us, cfg), cfg)
+
+
 def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> Measures:
-    """The ten windowed hourly measures for each report end."""
+    """The ten windowed hourly measures for each report end, as separate sets.
+
+    Each set filters the grid on its own metric, so a query that needs one
+    set reads only that metric's rows from the scan.
+    """
     return measures_from_grid(report_grid(samples, ends_us, cfg), cfg)
 
 
@@ -206,9 +264,7 @@ def point_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig
         )
     )
     stepped = df.select("metric", "labels", "ts_us", "value", F.explode(instants).alias("t_us"))
-    g = stepped.groupBy("metric", "labels", "t_us").agg(F.max(F.struct("ts_us", "value")).alias("_m")).select(
-        "metric", "labels", "t_us", F.col("_m.value").alias("value")
-    )
+    g = latest_by_ts(stepped, ["metric", "labels", "t_us"])
     # Instant of hour x for end e: e - 1s when x = 0, else e - x h.
     span = (cfg.hours - 1) * HOUR_US
     t = F.col("t_us")

@@ -10,11 +10,12 @@ range of weeks. Within an hour:
   optional cohort   = clusters with an active package, a platform row and
                       an external customer row
 
-Memberships are semi and anti joins on (report_end_us, hour, _id), so a
-cluster counts once per cohort and hour however many rows qualify it. All
-final aggregates are two-level (per cluster, then per report end) and run
-with partial aggregation, so a cluster or package holding a large share of
-rows never lands in one task.
+Memberships are computed as aggregations of flags per (_id, name) and per
+(report_end_us, hour, _id) rather than as joins, so a cluster counts once per
+cohort and hour however many rows qualify it, and the five gauges ride along
+in the same cluster-hour row. All final aggregates are two-level (per
+cluster, then per report end) and run with partial aggregation, so a cluster
+or package holding a large share of rows never lands in one task.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT, REPORT_COLUMNS, ReportConfig
 from fleetpulse.functions.names import numeric_version_key, package_name, split_version
 from fleetpulse.functions.timefmt import format_report_date
-from fleetpulse.plans.measures import Measures, hourly_measures
+from fleetpulse.plans.measures import hourly_measures_long
+from fleetpulse.session import materialize
 
 E = "report_end_us"
 HK = [E, "hour", "_id"]
@@ -58,42 +60,107 @@ UTILIZATION_COLUMNS = ["olm_utilization_cpu", "optional_utilization_cpu", "olm_u
 BUCKET_COLUMNS = ["avg_cluster", "clusters_one", "clusters_twoToFour", "clusters_fiveToNine", "cluster_MoreTen"]
 
 
-def active_packages(m: Measures) -> DataFrame:
-    """M4 rows without an M5 row of equal (_id, name) in the same hour."""
-    return m.m4.join(m.m5, HK + ["name"], "left_anti")
+PACKAGE_MEASURES = ["olm_operators", "csv_operators", "retired_operators"]
 
 
-def cohorts(m: Measures) -> DataFrame:
-    """report_end_us, cohort ('platform' or 'optional'), hour, _id."""
-    m1_ids = m.m1.select(*HK).distinct()
-    m2_ids = m.m2.select(*HK).distinct()
-    platform = (
-        m.m2.join(m.m5, HK + ["name"], "left_anti").select(*HK).distinct().join(m1_ids, HK, "left_semi")
+def _long_sets(long: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Name-level flags and cluster-hour flags from the long measures table.
+
+    names:    report_end_us, hour, _id, name, in_m2, in_m4, in_m5
+    clusters: report_end_us, hour, _id, has_m1, has_m2, has_m4, platform,
+              optional, and the five hourly gauges as columns
+
+    Membership tests become aggregations instead of joins: a name is retired
+    in an hour when any retired row shares its (_id, name), and a cluster is
+    in a cohort when any of its rows qualifies it.
+    """
+    meas = F.col("measure")
+    names = (
+        long.filter(meas.isin(PACKAGE_MEASURES))
+        .groupBy(*HK, "name")
+        .agg(
+            F.bool_or(meas == "olm_operators").alias("in_m2"),
+            F.bool_or(meas == "csv_operators").alias("in_m4"),
+            F.bool_or(meas == "retired_operators").alias("in_m5"),
+        )
+    )
+    false = F.lit(False)
+    null_d = F.lit(None).cast("double")
+    from_names = names.select(
+        *HK,
+        F.lit(None).cast("string").alias("measure"),
+        null_d.alias("value"),
+        "in_m2",
+        "in_m4",
+        (F.col("in_m2") & ~F.col("in_m5")).alias("platform_ok"),
+        (F.col("in_m4") & ~F.col("in_m5")).alias("active_ok"),
+    )
+    from_rest = long.filter(meas.isin(["email_clusters"] + list(GAUGE_PREFIX))).select(
+        *HK, "measure", "value", false.alias("in_m2"), false.alias("in_m4"), false.alias("platform_ok"),
+        false.alias("active_ok"),
+    )
+    ch = from_names.unionByName(from_rest).groupBy(*HK).agg(
+        F.bool_or(F.col("measure") == "email_clusters").alias("has_m1"),
+        F.bool_or("in_m2").alias("has_m2"),
+        F.bool_or("in_m4").alias("has_m4"),
+        F.bool_or("platform_ok").alias("platform_ok"),
+        F.bool_or("active_ok").alias("active_ok"),
+        *[F.max(F.when(F.col("measure") == g, F.col("value"))).alias(g) for g in GAUGE_PREFIX],
     )
-    optional = (
-        active_packages(m).select(*HK).distinct().join(m2_ids, HK, "left_semi").join(m1_ids, HK, "left_semi")
+    known = F.col("_id").isNotNull()
+    has_m1 = F.coalesce(F.col("has_m1"), false)
+    clusters = ch.select(
+        *HK,
+        has_m1.alias("has_m1"),
+        F.coalesce(F.col("has_m2"), false).alias("has_m2"),
+        F.coalesce(F.col("has_m4"), false).alias("has_m4"),
+        (known & has_m1 & F.coalesce(F.col("platform_ok"), false)).alias("platform"),
+        (known & has_m1 & F.coalesce(F.col("has_m2"), false) & F.coalesce(F.col("active_ok"), false)).alias(
+            "optional"
+        ),
+        *GAUGE_PREFIX,
+    )
+    return names, clusters
+
+
+class ReportSets:
+    """The hourly sets of a long measures table, shaped for the report metrics."""
+
+    def __init__(self, long: DataFrame):
+        self.long = long
+        self.names, self.clusters = _long_sets(long)
+        self.m1 = long.filter(F.col("measure") == "email_clusters").select(*HK, "email_domain")
+
+    def active(self) -> DataFrame:
+        """Active package rows: report_end_us, hour, _id, name."""
+        return self.names.filter(F.col("in_m4") & ~F.col("in_m5")).select(*HK, "name")
+
+    def cluster_ids(self, flag: str) -> DataFrame:
+        return self.clusters.filter(F.col(flag)).select(*HK)
+
+
+def cohorts_from_sets(rs: ReportSets) -> DataFrame:
+    """report_end_us, cohort ('platform' or 'optional'), hour, _id."""
+    c = rs.clusters
+    return c.filter("platform").select(E, F.lit("platform").alias("cohort"), "hour", "_id").unionByName(
+        c.filter("optional").select(E, F.lit("optional").alias("cohort"), "hour", "_id")
     )
-    return platform.withColumn("cohort", F.lit("platform")).unionByName(
-        optional.withColumn("cohort", F.lit("optional"))
-    ).select(E, "cohort", "hour", "_id")
 
 
 def count_distinct_with_null(col: str) -> Column:
     """Distinct values of col, a null counting as one more value."""
-    return F.count_distinct(F.col(col)) + F.max(F.col(col).isNull().cast("int"))
+    return F.count_distinct(F.col(col)) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
 
 
-def customer_counts(m: Measures) -> DataFrame:
-    """total_customers and olm_customers per report end (absent ends give no row)."""
-    total = m.m1.select(E, "email_domain").distinct().groupBy(E).agg(
+def customer_counts(rs: ReportSets) -> DataFrame:
+    """total_customers and olm_customers per report end (ends without rows are absent)."""
+    total = rs.m1.select(E, "email_domain").distinct().groupBy(E).agg(
         count_distinct_with_null("email_domain").cast("long").alias("total_customers")
     )
-    m2_ids = m.m2.select(*HK).distinct()
-    m4_ids = m.m4.select(*HK).distinct()
+    both = rs.clusters.filter(F.col("has_m2") & F.col("has_m4")).select(*HK)
     olm = (
-        m.m1.join(m2_ids, HK, "left_semi")
-        .join(m4_ids, HK, "left_semi")
-        .filter(F.col("email_domain").isNotNull())
+        rs.m1.filter(F.col("email_domain").isNotNull())
+        .join(both, HK, "left_semi")
         .select(E, "email_domain")
         .distinct()
         .groupBy(E)
@@ -102,83 +169,68 @@ def customer_counts(m: Measures) -> DataFrame:
     return total.join(olm, E, "full")
 
 
-def unique_operators(m: Measures) -> DataFrame:
+def unique_operators(rs: ReportSets) -> DataFrame:
     """Distinct (package, domain) pairs of active packages on platform clusters."""
-    m2_ids = m.m2.select(*HK).distinct()
-    act = active_packages(m).join(m2_ids, HK, "left_semi")
-    pairs = act.join(m.m1, HK, "inner").select(E, package_name("name").alias("package"), "email_domain").distinct()
+    act = rs.active().join(rs.cluster_ids("has_m2"), HK, "left_semi")
+    pairs = act.join(rs.m1, HK, "inner").select(E, package_name("name").alias("package"), "email_domain").distinct()
     return pairs.groupBy(E).agg(F.count("*").alias("unique_operators"))
 
 
-def cohort_cluster_counts(coh: DataFrame) -> DataFrame:
+def cohort_cluster_counts(rs: ReportSets) -> DataFrame:
     """olm_clusters and optional_clusters: clusters ever in each cohort."""
-    d = coh.select(E, "cohort", "_id").distinct()
-    return d.groupBy(E).agg(
-        F.count_if(F.col("cohort") == "platform").alias("olm_clusters"),
-        F.count_if(F.col("cohort") == "optional").alias("optional_clusters"),
+    c = rs.clusters.filter(F.col("platform") | F.col("optional"))
+    return c.groupBy(E).agg(
+        F.count_distinct(F.when(F.col("platform"), F.col("_id"))).alias("olm_clusters"),
+        F.count_distinct(F.when(F.col("optional"), F.col("_id"))).alias("optional_clusters"),
     )
 
 
-def gauges_wide(m: Measures) -> DataFrame:
-    """One row per (report_end_us, hour, _id) with the five gauges as columns."""
-    return m.gauges.groupBy(*HK).agg(
-        *[F.max(F.when(F.col("measure") == g, F.col("value"))).alias(g) for g in GAUGE_PREFIX]
-    )
+def _member_value(cohort: str, gauge: str) -> Column:
+    """A cohort member's hourly gauge: null outside the cohort; CPU below 0 dropped."""
+    v = F.col(gauge)
+    if gauge in NONNEGATIVE:
+        v = F.when(v >= 0, v)
+    return F.when(F.col(cohort), v)
 
 
-def _qualifying(m: Measures, coh: DataFrame) -> DataFrame:
-    """Cohort members' hourly gauges, nulls dropped and negative CPU removed."""
-    w = gauges_wide(m).join(coh, HK, "inner")
-    cols = []
-    for g in GAUGE_PREFIX:
-        v = F.col(g)
-        cols.append((F.when(v >= 0, v) if g in NONNEGATIVE else v).alias(g))
-    return w.select(E, "cohort", "hour", "_id", *cols)
+def _ratio(cohort: str, num: str, den: str) -> Column:
+    n, d = _member_value(cohort, num), _member_value(cohort, den)
+    return F.when(d != 0, n / d)
 
 
-def _fold(col: str) -> Column:
+def _fold(value: Column) -> Column:
     """Legacy re-averaging over a cluster's hours, newest (hour 0) first."""
-    pts = F.array_sort(F.collect_list(F.when(F.col(col).isNotNull(), F.struct(F.col("hour"), F.col(col).alias("v")))))
+    pts = F.array_sort(F.collect_list(F.when(value.isNotNull(), F.struct(F.col("hour"), value.alias("v")))))
     return F.when(
         F.size(pts) > 0,
-        F.aggregate(
-            F.slice(pts, 2, 1_000_000),
-            pts[0]["v"],
-            lambda acc, p: (acc + p["v"]) / F.lit(2.0),
-        ),
+        F.aggregate(F.slice(pts, 2, 1_000_000), pts[0]["v"], lambda acc, p: (acc + p["v"]) / F.lit(2.0)),
     )
 
 
-def cohort_resource_means(m: Measures, coh: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Mean of each gauge per cluster over its hours, then over clusters."""
-    q = _qualifying(m, coh)
-    if cfg.time_agg == "fold":
-        per = q.groupBy(E, "cohort", "_id").agg(*[_fold(g).alias(g) for g in GAUGE_PREFIX])
-    else:
-        per = q.groupBy(E, "cohort", "_id").agg(*[F.avg(g).alias(g) for g in GAUGE_PREFIX])
-    fleet = per.groupBy(E).agg(
-        *[
-            F.avg(F.when(F.col("cohort") == c, F.col(g))).alias(GAUGE_PREFIX[g] + COHORT_SUFFIX[c])
-            for g in GAUGE_PREFIX
-            for c in COHORT_SUFFIX
-        ]
-    )
-    return fleet.select(E, *MEAN_COLUMNS)
-
-
-def cohort_utilization(m: Measures, coh: DataFrame) -> DataFrame:
-    """Mean per cluster of hourly workload/cluster ratios, then over clusters."""
-    q = _qualifying(m, coh)
-    cpu = F.when(F.col("clusters_cpu") != 0, F.col("workload_cpu") / F.col("clusters_cpu"))
-    ram = F.when(F.col("clusters_ram") != 0, F.col("workload_ram") / F.col("clusters_ram"))
-    per = q.groupBy(E, "cohort", "_id").agg(F.avg(cpu).alias("cpu"), F.avg(ram).alias("ram"))
-    fleet = per.groupBy(E).agg(
-        F.avg(F.when(F.col("cohort") == "platform", F.col("cpu"))).alias("olm_utilization_cpu"),
-        F.avg(F.when(F.col("cohort") == "optional", F.col("cpu"))).alias("optional_utilization_cpu"),
-        F.avg(F.when(F.col("cohort") == "platform", F.col("ram"))).alias("olm_utilization_ram"),
-        F.avg(F.when(F.col("cohort") == "optional", F.col("ram"))).alias("optional_utilization_ram"),
-    )
-    return fleet
+def cohort_means(rs: ReportSets, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Resource means and utilization of both cohorts, in one two-level aggregate.
+
+    Per cluster: the mean over its cohort hours of each gauge (or the legacy
+    fold) and of the workload/cluster ratios; then the equal-weight mean of
+    those cluster values per report end.
+    """
+    c = rs.clusters.filter(F.col("platform") | F.col("optional"))
+    per_cols = []
+    for g, prefix in GAUGE_PREFIX.items():
+        for cohort, suffix in COHORT_SUFFIX.items():
+            v = _member_value(cohort, g)
+            agg = _fold(v) if cfg.time_agg == "fold" else F.avg(v)
+            per_cols.append(agg.alias(prefix + suffix))
+    ratios = {
+        "olm_utilization_cpu": _ratio("platform", "workload_cpu", "clusters_cpu"),
+        "optional_utilization_cpu": _ratio("optional", "workload_cpu", "clusters_cpu"),
+        "olm_utilization_ram": _ratio("platform", "workload_ram", "clusters_ram"),
+        "optional_utilization_ram": _ratio("optional", "workload_ram", "clusters_ram"),
+    }
+    per_cols += [F.avg(v).alias(k) for k, v in ratios.items()]
+    per = c.groupBy(E, "_id").agg(*per_cols)
+    out = MEAN_COLUMNS + UTILIZATION_COLUMNS
+    return per.groupBy(E).agg(*[F.avg(k).alias(k) for k in out])
 
 
 def _max_version(col: str, cfg: ReportConfig) -> Column:
@@ -187,13 +239,12 @@ def _max_version(col: str, cfg: ReportConfig) -> Column:
     return F.max(col)
 
 
-def operator_versions(m: Measures, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def operator_versions(rs: ReportSets, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Highest version of each active package per external cluster over the span.
 
     Columns: report_end_us, _id, package, version (null when no version).
     """
-    m1_ids = m.m1.select(*HK).distinct()
-    act = active_packages(m).join(m1_ids, HK, "left_semi")
+    act = rs.active().join(rs.cluster_ids("has_m1"), HK, "left_semi")
     named = act.select(E, "_id", package_name("name").alias("package"), split_version("name").alias("version"))
     return named.groupBy(E, "_id", "package").agg(_max_version("version", cfg).alias("version"))
 
@@ -228,14 +279,24 @@ def packages_per_cluster_buckets(ov: DataFrame, cfg: ReportConfig = DEFAULT) ->
     return n.groupBy(E).agg(F.avg("n").alias("avg_cluster"), *bands)
 
 
-def platform_versions(m: Measures, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Highest healthy, unretired platform version per external cluster."""
-    m1_ids = m.m1.select(*HK).distinct()
-    live = (
-        m.m2.filter(F.col("version").isNotNull())
-        .join(m.m3, HK + ["name", "version"], "left_anti")
-        .join(m1_ids, HK, "left_semi")
+def platform_versions(long: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Highest healthy, unretired platform version per external cluster.
+
+    Platform rows (M2) without a retired platform row (M3) of the same
+    (_id, name, version), with a version, on clusters with an M1 row.
+    """
+    meas = F.col("measure")
+    rows = (
+        long.filter(meas.isin("olm_operators", "olm_retired", "email_clusters"))
+        .groupBy(*HK, "name", "version")
+        .agg(
+            F.bool_or(meas == "olm_operators").alias("in_m2"),
+            F.bool_or(meas == "olm_retired").alias("in_m3"),
+            F.bool_or(meas == "email_clusters").alias("in_m1"),
+        )
     )
+    m1 = rows.filter("in_m1").select(*HK)
+    live = rows.filter(F.col("in_m2") & ~F.col("in_m3") & F.col("version").isNotNull()).join(m1, HK, "left_semi")
     return live.groupBy(E, "_id").agg(_max_version("version", cfg).alias("version"))
 
 
@@ -243,22 +304,21 @@ def ends_frame(spark: SparkSession, ends_us: Sequence[int]) -> DataFrame:
     return spark.createDataFrame([(int(e),) for e in ends_us], f"{E} long")
 
 
-def report_from_measures(
-    spark: SparkSession, m: Measures, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT
+def report_from_long(
+    spark: SparkSession, long: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
     """One report row per report end, in the 26-column order.
 
     The per-end aggregates are left-joined onto the list of ends, so a week
     without data still gets its row: counts 0, means null.
     """
-    coh = cohorts(m)
-    ov = operator_versions(m, cfg)
+    rs = ReportSets(long)
+    ov = operator_versions(rs, cfg)
     parts = [
-        customer_counts(m),
-        unique_operators(m),
-        cohort_cluster_counts(coh),
-        cohort_resource_means(m, coh, cfg),
-        cohort_utilization(m, coh),
+        customer_counts(rs),
+        unique_operators(rs),
+        cohort_cluster_counts(rs),
+        cohort_means(rs, cfg),
         packages_per_cluster_buckets(ov, cfg),
         latest_version_share(ov, cfg),
     ]
@@ -283,4 +343,5 @@ def weekly_reports(
 
     Columns: report_end_us then the 26 report columns.
     """
-    return report_from_measures(spark, hourly_measures(samples, ends_us, cfg), ends_us, cfg)
+    long = materialize(hourly_measures_long(samples, ends_us, cfg), "hourly-measures")
+    return report_from_long(spark, long, ends_us, cfg)

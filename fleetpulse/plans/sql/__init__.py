@@ -16,14 +16,33 @@ def load(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def statement(name: str, report_end="2024-01-08", hours: int = 168, with_sets: bool = True,
-              with_report_sets: bool = False) -> str:
-    """Complete statement `name`, prefixed by the shared CTEs it reads."""
+def statement(name: str | None, report_end="2024-01-08", hours: int = 168, with_sets: bool = True,
+              with_report_sets: bool = False, final: str = "") -> str:
+    """Complete statement `name` (or the `final` SELECT), after the shared CTEs it reads."""
     parts = []
     if with_sets:
         parts.append(load("hourly_sets"))
     if with_report_sets:
         parts.append(load("report_sets"))
-    parts.append(load(name))
+    parts.append(load(name) if name else final)
     text = "\n".join(parts)
     return text.replace("{T_US}", str(utc_micros(report_end))).replace("{HOURS}", str(hours))
+
+
+def _measure_sql(final: str, report_end="2024-01-08", hours: int = 168) -> str:
+    return statement(None, report_end, hours, final=final)
+
+
+def statements() -> dict[str, str]:
+    """Every query that has a SQL definition, by query name."""
+    out = {
+        "email_clusters": _measure_sql("SELECT hour, _id, email_domain FROM m1"),
+        "platform_components": _measure_sql("SELECT hour, _id, name, version FROM m2"),
+        "platform_retired": _measure_sql("SELECT hour, _id, name, version FROM m3"),
+        "healthy_packages": _measure_sql("SELECT hour, _id, name FROM m4"),
+        "retired_components": _measure_sql("SELECT hour, _id, name FROM m5"),
+        "hourly_gauges": _measure_sql("SELECT measure, hour, _id, value FROM gauges"),
+        "weekly_report": statement("weekly_report", with_report_sets=True),
+        "literal_span_report": statement("weekly_report", hours=4, with_report_sets=True),
+    }
+    return out

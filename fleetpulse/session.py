@@ -53,3 +53,20 @@ def ensure_utc(spark: SparkSession) -> None:
     """Date formatting and parsing below assume a UTC session."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df, label: str = "stage"):
+    """Write df once to a fresh folder under the checkpoint dir and read it back.
+
+    Used where one intermediate feeds many branches: every branch then scans
+    the same durable files, the intermediate is computed exactly once, and
+    a lost executor costs a re-read rather than a recomputation from the raw
+    feed. The folder is new for each call, so nothing existing is replaced.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    root = checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/fleetpulse-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
