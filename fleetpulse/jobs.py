@@ -236,3 +236,123 @@ def weekly_report_range(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAS
 def literal_span_report(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The report over only the 4 hours before the report end."""
     return weekly_report(spark, base, report_end, cfg=cfg.with_(hours=4))
+
+
+# ---------------------------------------------------------------- history and requests
+
+
+def _history_text(spark, base):
+    from fleetpulse.sources.history import with_storage_order
+    from fleetpulse.sources.samples import read_history_text
+
+    return with_storage_order(read_history_text(spark, base))
+
+
+def _clean_history(spark, base) -> DataFrame:
+    from fleetpulse.sources.history import latest_per_date, typed_history
+
+    return latest_per_date(typed_history(_history_text(spark, base)))
+
+
+def history_clean(spark, base) -> DataFrame:
+    """The kept history text as typed report rows, every stored row kept."""
+    from fleetpulse.sources.history import typed_history
+
+    return typed_history(_history_text(spark, base)).drop("_stored")
+
+
+def history_preview(spark, base, n: int = 5) -> DataFrame:
+    """The n most recent reports in history (one row per date, the later copy winning)."""
+    return _clean_history(spark, base).orderBy(F.col("Date").desc()).limit(n)
+
+
+def history_export(spark, base) -> DataFrame:
+    """The dashboard CSV extract of the history as numbered lines, header first."""
+    from fleetpulse.sources.history import export_lines
+
+    return export_lines(_clean_history(spark, base))
+
+
+def history_merge(spark, base, report_end=DEFAULT_END, history_path=None, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """History with the weekly report for report_end upserted by Date.
+
+    With history_path the merged history is written there as a new snapshot
+    (the kept history seeds a table that does not exist yet) and returned
+    from the written files.
+    """
+    from fleetpulse.sources.history import report_rows_as_history, save_report, upsert
+
+    row = _drop_end(weekly_report_rows(spark, base, _one_end(report_end), cfg))
+    old = _clean_history(spark, base)
+    if history_path:
+        return save_report(spark, row, history_path, seed_history=old)
+    return upsert(old, report_rows_as_history(row))
+
+
+def report_request_parse(spark, base) -> DataFrame:
+    """Raw run requests to (request_id, report_end, valid, save)."""
+    from fleetpulse.sources.requests import parse_requests
+    from fleetpulse.sources.samples import read_requests
+
+    return parse_requests(read_requests(spark, base)).drop("reason")
+
+
+def report_backfill(spark, base, history_path=None, extract_path=None, max_dates: int = 1040,
+                    cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly reports for every valid requested date, saved ones upserted into history.
+
+    Each distinct valid date is computed once, all of them in one job. A date
+    is saved when any valid request for it asks to save. Invalid requests are
+    left out with their reason (see parse_requests). Returns the history
+    after the run; with history_path it is also written as a new snapshot and
+    the extract at extract_path is refreshed.
+    """
+    from fleetpulse.sources.history import publish_extract, report_rows_as_history, save_report, upsert
+    from fleetpulse.sources.requests import parse_requests
+    from fleetpulse.sources.samples import read_requests
+
+    parsed = parse_requests(read_requests(spark, base)).filter("valid")
+    dates = parsed.groupBy("report_end").agg(F.bool_or("save").alias("save"))
+    # The requested dates are job parameters: one per distinct report end,
+    # bounded by max_dates (twenty years of weeks) and checked here.
+    plan = dates.limit(max_dates + 1).collect()
+    if len(plan) > max_dates:
+        raise ValueError(f"more than {max_dates} distinct report dates requested")
+    ends = sorted(utc_micros(r["report_end"]) for r in plan)
+    saved_ends = [utc_micros(r["report_end"]) for r in plan if r["save"]]
+    old = _clean_history(spark, base)
+    if not saved_ends:
+        return old
+    rows = weekly_report_rows(spark, base, ends, cfg).filter(F.col(R.E).isin(saved_ends))
+    rows = _drop_end(rows)
+    if history_path:
+        saved = save_report(spark, rows, history_path, seed_history=old)
+        if extract_path:
+            publish_extract(saved, extract_path)
+        return saved
+    return upsert(old, report_rows_as_history(rows))
+
+
+def week_over_week_changes(spark, base) -> DataFrame:
+    """Each report figure beside its value in the previous report, with change and ratio."""
+    from fleetpulse.config import FIGURE_COLUMNS
+
+    hist = _clean_history(spark, base)
+    ranked = spark.createDataFrame(
+        hist.orderBy("Date").rdd.zipWithIndex().map(lambda p: (p[1],) + tuple(p[0])),
+        "rank long, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in hist.schema.fields),
+    )
+    stack = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in FIGURE_COLUMNS])
+    )
+    longf = ranked.select("rank", "Date", stack.alias("m")).select("rank", "Date", "m.measure", "m.value")
+    prev = longf.select((F.col("rank") + 1).alias("rank"), "measure", F.col("value").alias("previous"))
+    out = longf.join(prev, ["rank", "measure"], "left")
+    return out.select(
+        "Date",
+        "measure",
+        "value",
+        "previous",
+        (F.col("value") - F.col("previous")).alias("change"),
+        F.when(F.col("previous") != 0, F.col("value") / F.col("previous")).alias("ratio"),
+    )

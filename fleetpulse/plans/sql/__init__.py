@@ -44,5 +44,9 @@ def statements() -> dict[str, str]:
         "hourly_gauges": _measure_sql("SELECT measure, hour, _id, value FROM gauges"),
         "weekly_report": statement("weekly_report", with_report_sets=True),
         "literal_span_report": statement("weekly_report", hours=4, with_report_sets=True),
+        "history_clean": load("history_typed") + load("history_clean"),
+        "history_preview": load("history_typed") + load("history_latest") + load("history_preview"),
+        "week_over_week_changes": load("history_typed") + load("history_latest") + load("week_over_week_changes"),
+        "report_request_parse": load("report_request_parse"),
     }
     return out
