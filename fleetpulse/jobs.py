@@ -77,16 +77,15 @@ def hourly_gauges(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAU
 
 def point_measures(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The ten measures read at one instant per hour, in the long layout."""
-    m = MS.point_measures(read_samples(spark, base), _one_end(report_end), cfg)
-    return _drop_end(m.to_long()).distinct()
+    return _drop_end(MS.point_measures_long(read_samples(spark, base), _one_end(report_end), cfg))
 
 
 def measure_gap_fill(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Windowed measures, with point readings only for wholly empty (measure, hour) slices."""
     samples = read_samples(spark, base)
     ends = _one_end(report_end)
-    window = MS.hourly_measures(samples, ends, cfg).to_long()
-    point = MS.point_measures(samples, ends, cfg).to_long().distinct()
+    window = MS.hourly_measures_long(samples, ends, cfg)
+    point = MS.point_measures_long(samples, ends, cfg)
     return _drop_end(MS.gap_fill(window, point))
 
 
@@ -356,3 +355,185 @@ def week_over_week_changes(spark, base) -> DataFrame:
         (F.col("value") - F.col("previous")).alias("change"),
         F.when(F.col("previous") != 0, F.col("value") / F.col("previous")).alias("ratio"),
     )
+
+
+# ---------------------------------------------------------------- step-level analyses
+
+
+def _analysis(fn, spark, base, report_end, cfg, **kw):
+    return fn(read_samples(spark, base), utc_micros(report_end), cfg, **kw)
+
+
+def subscriptions_by_domain(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """External subscription series per domain in the 3 hours before each hourly instant."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.subscriptions_by_domain, spark, base, report_end, cfg)
+
+
+def adopters_by_domain(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Subscription series per domain on clusters with a healthy platform and package, 3-hour windows."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.adopters_by_domain, spark, base, report_end, cfg)
+
+
+def installs_by_domain(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Clusters per (domain, package name) running it healthy and unretired on the platform, 3-hour windows."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.installs_by_domain, spark, base, report_end, cfg)
+
+
+def platform_components_by_cluster(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Healthy, unretired platform component names per cluster, hourly."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.platform_components_by_cluster, spark, base, report_end, cfg)
+
+
+def packages_by_cluster(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Healthy, unretired package names per platform cluster, hourly."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.packages_by_cluster, spark, base, report_end, cfg)
+
+
+def clusters_by_platform_version(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Clusters per healthy, unretired platform version, hourly."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.clusters_by_platform_version, spark, base, report_end, cfg)
+
+
+def _fleet_mean(spark, base, report_end, cfg, gauge, with_platform):
+    from fleetpulse.plans import analyses as A
+
+    return A.fleet_mean(read_samples(spark, base), utc_micros(report_end), gauge, with_platform, cfg)
+
+
+def platform_mean_cpu_capacity(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean CPU capacity per series on clusters running the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "cpu_capacity", True)
+
+
+def platform_mean_nodes(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean node count per node series on clusters running the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "nodes", True)
+
+
+def platform_mean_ram(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean memory in use (GiB) per series on clusters running the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "ram", True)
+
+
+def no_platform_mean_cpu_capacity(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean CPU capacity per series on clusters without the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "cpu_capacity", False)
+
+
+def no_platform_mean_nodes(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean node count per node series on clusters without the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "nodes", False)
+
+
+def no_platform_mean_ram(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Hourly fleet mean memory in use (GiB) per series on clusters without the platform."""
+    return _fleet_mean(spark, base, report_end, cfg, "ram", False)
+
+
+def instant_variants(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The domain, adoption, install, component, version and capacity analyses at single instants."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.instant_variants, spark, base, report_end, cfg)
+
+
+def coarse_step_variants(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The platform and no-platform fleet means on a 30-minute step grid."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.coarse_step_variants, spark, base, report_end, cfg)
+
+
+def presence_variants(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """One-hour presence counts of domains, platform and package series, and platform version steps."""
+    from fleetpulse.plans import analyses as A
+
+    return _analysis(A.presence_variants, spark, base, report_end, cfg)
+
+
+# ---------------------------------------------------------------- series operators
+
+DEFAULT_START = "2024-01-01"
+
+
+def step_grid(spark, base, start=DEFAULT_START, end=DEFAULT_END, step: int = 300, lookback: int = 300) -> DataFrame:
+    """Every series resampled onto the step grid in (start, end]."""
+    from fleetpulse.operators.grid import step_grid as grid
+
+    return grid(read_samples(spark, base), start, end, step, lookback)
+
+
+def instant_read(spark, base, t=DEFAULT_END, offset: int = 0, lookback: int = 300) -> DataFrame:
+    """Each series' latest sample at instant t, shifted back by offset seconds."""
+    from fleetpulse.operators.grid import instant_read as read
+
+    return read(read_samples(spark, base), t, offset, lookback)
+
+
+def series_unless(spark, base, left_metric="csv_succeeded", right_metric="csv_abnormal", on=("_id", "name"),
+                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Left-metric series at each step without a right-metric series matching on the `on` labels."""
+    from fleetpulse.operators.vector import series_unless as unless
+
+    return unless(read_samples(spark, base), left_metric, right_metric, start, end, on=list(on) if on else None)
+
+
+def group_left_match(spark, base, left_metric="cluster:capacity_cpu_cores:sum",
+                     right_metric="cluster:cpu_usage_cores:sum", carry=("prometheus",), start=DEFAULT_START,
+                     end=DEFAULT_END) -> DataFrame:
+    """Each left series plus its cluster's single right series at every step, carrying labels."""
+    from fleetpulse.operators.vector import group_left_match as match
+
+    return match(read_samples(spark, base), left_metric, right_metric, start, end, carry=list(carry))
+
+
+def fleet_mean_per_step(spark, base, metric="cluster:capacity_cpu_cores:sum", start=DEFAULT_START,
+                        end=DEFAULT_END) -> DataFrame:
+    """Mean of all series of a metric at each step, with the series count."""
+    from fleetpulse.operators.vector import fleet_mean_per_step as mean
+
+    return mean(read_samples(spark, base), metric, start, end)
+
+
+def label_match_filter(spark, base, metric="subscription_labels", label="email_domain",
+                       pattern=DEFAULT.internal_domains, negate: bool = True, start=DEFAULT_START,
+                       end=DEFAULT_END) -> DataFrame:
+    """Sample rows whose label fully matches (or, negated, does not match) a pattern."""
+    from fleetpulse.operators.vector import label_match_filter as lmf
+
+    return lmf(read_samples(spark, base), metric, label, pattern, start, end, negate)
+
+
+def topk_series(spark, base, metric="csv_succeeded", name_pattern=".*", k: int = 1, start=DEFAULT_START,
+                end=DEFAULT_END) -> DataFrame:
+    """Per step and cluster, the k highest-valued series of a metric among names matching a pattern."""
+    from fleetpulse.operators.vector import topk_series as topk
+
+    return topk(read_samples(spark, base), metric, name_pattern, start, end, k)
+
+
+def package_name_versions(spark, base) -> DataFrame:
+    """Distinct component names split into package and version, flagged when the platform."""
+    from fleetpulse import config as C
+    from fleetpulse.functions import full_match, label_value, package_name, split_version
+
+    s = read_samples(spark, base).filter(F.col("metric").isin(C.CSV_SUCCEEDED, C.CSV_ABNORMAL))
+    names = s.select(label_value("name").alias("name")).filter(F.col("name").isNotNull()).distinct()
+    return names.select(
+        "name",
+        package_name("name").alias("package"),
+        split_version("name").alias("version"),
+        full_match("name", DEFAULT.platform_names).alias("platform"),
+    )

@@ -240,8 +240,8 @@ def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfi
     return measures_from_grid(report_grid(samples, ends_us, cfg), cfg)
 
 
-def point_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> Measures:
-    """The same measures read at a single instant per hour, as fallback readings.
+def point_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Each series' reading at the single instant of every hour, as fallback readings.
 
     The instant of hour x is T - 1s for x = 0 and T - x hours otherwise; each
     series contributes its latest sample in (instant - lookback, instant].
@@ -278,30 +278,7 @@ def point_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig
             ((F.col("report_end_us") - t) / F.lit(HOUR_US)).cast("int")
         )
     )
-    g = with_label_columns(g)
-    k = ["report_end_us", "hour", "_id"]
-    sub = g.filter((F.col("metric") == C.SUBSCRIPTION) & is_external(cfg))
-    succ = g.filter(F.col("metric") == C.CSV_SUCCEEDED)
-    abn = g.filter((F.col("metric") == C.CSV_ABNORMAL) & is_retired(cfg))
-    metric_to_measure = F.create_map(*[x for meas, (m, _) in GAUGES.items() for x in (F.lit(m), F.lit(meas))])
-    divisor = F.create_map(*[x for meas, (_, d) in GAUGES.items() for x in (F.lit(meas), F.lit(d))])
-    gz = (
-        g.filter(F.col("metric").isin([m for m, _ in GAUGES.values()]))
-        .groupBy("report_end_us", "metric", "hour", "_id")
-        .agg(F.sum("value").alias("v"))
-    )
-    measure = metric_to_measure[F.col("metric")]
-    value = F.col("v") / divisor[measure]
-    gauges = gz.select("report_end_us", measure.alias("measure"), "hour", "_id",
-                       F.when(~F.isnan(value), value).alias("value"))
-    return Measures(
-        m1=sub.select(*k, "email_domain").distinct(),
-        m2=succ.filter(is_platform(cfg) & healthy()).select(*k, "name", "version").distinct(),
-        m3=abn.filter(is_platform(cfg)).select(*k, "name", "version").distinct(),
-        m4=succ.filter(is_package(cfg) & healthy()).select(*k, "name").distinct(),
-        m5=abn.select(*k, "name").distinct(),
-        gauges=gauges,
-    )
+    return with_label_columns(g)
 
 
 def gap_fill(window_long: DataFrame, point_long: DataFrame) -> DataFrame:
@@ -322,3 +299,12 @@ def series_presence(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFAULT
     df = prepare_samples(samples, None, lo - cfg.lookback * MICROS, hi)
     g = assign_hours(latest_per_step(df, ["metric", "labels"], cfg.step, cfg.lookback), [end_us], cfg.hours)
     return g.groupBy("metric", "labels", "hour").agg(F.count("*").alias("steps"))
+
+
+def point_measures_long(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The ten measures from the instant readings, in the long layout.
+
+    The same tagging and aggregation as the windowed measures: with one
+    instant per hour, a gauge's hourly value is the cluster's summed reading.
+    """
+    return measures_long(point_grid(samples, ends_us, cfg), cfg)
