@@ -145,7 +145,7 @@ def installs_by_domain(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFA
                 (F.col("t_us") == F.col("_d_t")) & F.col("_id").eqNullSafe(F.col("_d_id")), "inner")
     rows = j.select("q", "_id", "name", "email_domain").distinct()
     inst = to_instants(rows, window_h, hours).select("x", "email_domain", "name", "_id").distinct()
-    return inst.groupBy("x", "email_domain", "name").agg(F.count("*").alias("clusters"))
+    return inst.groupBy("x", "email_domain", "name").agg(F.count_distinct("_id").alias("clusters"))
 
 
 # ---------------------------------------------------------------- cluster analyses
@@ -192,7 +192,9 @@ def clusters_by_platform_version(samples: DataFrame, end_us: int, cfg: ReportCon
     )
     live = semi(live, retired, ["t_us", "_id", "version"], "left_anti")
     rows = to_instants(live.select("q", "_id", "version").distinct(), window_h, hours)
-    return rows.select("x", "version", "_id").distinct().groupBy("x", "version").agg(F.count("*").alias("clusters"))
+    return rows.select("x", "version", "_id").distinct().groupBy("x", "version").agg(
+        F.count_distinct("_id").alias("clusters")
+    )
 
 
 # ---------------------------------------------------------------- fleet means

@@ -33,6 +33,31 @@ def _measure_sql(final: str, report_end="2024-01-08", hours: int = 168) -> str:
     return statement(None, report_end, hours, final=final)
 
 
+HOUR_US = 3_600_000_000
+report_end_default = "2024-01-08"
+
+
+def grid_statement(name: str, lo_us: int, hi_us: int, report_end="2024-01-08", hours: int = 168,
+                   step: int = 300, lookback: int = 300, **subs) -> str:
+    """Statement `name` after the step-grid CTEs over (lo_us, hi_us]."""
+    text = load("step_grid_cte") + load(name)
+    values = {"LO_US": lo_us, "HI_US": hi_us, "STEP_US": step * 1_000_000, "LOOK_US": lookback * 1_000_000,
+              "T_US": utc_micros(report_end), "HOURS": hours, **subs}
+    for k, v in values.items():
+        text = text.replace("{" + k + "}", str(v))
+    return text
+
+
+def _analysis(name: str, window_h: int, report_end="2024-01-08", hours: int = 168, **subs) -> str:
+    t = utc_micros(report_end)
+    return grid_statement(name, t - (hours - 1 + window_h) * HOUR_US, t, report_end, hours, **subs)
+
+
+def _fleet(metric: str, divisor: str, with_platform: bool) -> str:
+    return _analysis("fleet_mean", 1, METRIC=metric, DIV=divisor, NOT="" if with_platform else "NOT",
+                     WITH="with" if with_platform else "without")
+
+
 def statements() -> dict[str, str]:
     """Every query that has a SQL definition, by query name."""
     out = {
@@ -49,4 +74,21 @@ def statements() -> dict[str, str]:
         "week_over_week_changes": load("history_typed") + load("history_latest") + load("week_over_week_changes"),
         "report_request_parse": load("report_request_parse"),
     }
+    for name in ["customer_counts", "unique_operators", "cohort_cluster_counts", "hourly_cohorts",
+                 "cohort_resource_means", "cohort_utilization", "operator_versions", "latest_version_share",
+                 "packages_per_cluster_buckets", "platform_versions", "package_version_counts"]:
+        out[name] = statement(name, with_report_sets=True)
+    for name in ["subscriptions_by_domain", "adopters_by_domain", "installs_by_domain"]:
+        out[name] = _analysis(name, 3)
+    for name in ["platform_components_by_cluster", "packages_by_cluster", "clusters_by_platform_version",
+                 "step_grid", "series_presence", "fleet_mean_per_step", "series_unless", "topk_series",
+                 "label_match_filter"]:
+        out[name] = _analysis(name, 1)
+    out["platform_mean_cpu_capacity"] = _fleet("cluster:capacity_cpu_cores:sum", "1.0", True)
+    out["platform_mean_nodes"] = _fleet("cluster:node_instance_type_count:sum", "1.0", True)
+    out["platform_mean_ram"] = _fleet("cluster:memory_usage_bytes:sum", "1073741824.0", True)
+    out["no_platform_mean_cpu_capacity"] = _fleet("cluster:capacity_cpu_cores:sum", "1.0", False)
+    out["no_platform_mean_nodes"] = _fleet("cluster:node_instance_type_count:sum", "1.0", False)
+    out["no_platform_mean_ram"] = _fleet("cluster:memory_usage_bytes:sum", "1073741824.0", False)
+    out["instant_read"] = load("instant_read").replace("{T_US}", str(utc_micros(report_end_default)))
     return out
