@@ -537,3 +537,25 @@ def package_name_versions(spark, base) -> DataFrame:
         split_version("name").alias("version"),
         full_match("name", DEFAULT.platform_names).alias("platform"),
     )
+
+
+# ---------------------------------------------------------------- saved responses
+
+
+def response_decode(spark, base) -> DataFrame:
+    """Result rows of every valid, successful saved response body."""
+    from fleetpulse.sources.responses import decode_responses
+    from fleetpulse.sources.samples import read_responses
+
+    return decode_responses(read_responses(spark, base)).rows.select(
+        "measure", "report_end", "hour", "kind", "attempt", "eval_ts", "_id", "email_domain", "name", "version",
+        "reason", "value_text", "value",
+    )
+
+
+def response_measures(spark, base) -> DataFrame:
+    """Hourly measures from the last successful range response, else the point response."""
+    from fleetpulse.sources.responses import response_measures as measures
+    from fleetpulse.sources.samples import read_responses
+
+    return measures(read_responses(spark, base))
