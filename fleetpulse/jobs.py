@@ -559,3 +559,90 @@ def response_measures(spark, base) -> DataFrame:
     from fleetpulse.sources.samples import read_responses
 
     return measures(read_responses(spark, base))
+
+
+# ---------------------------------------------------------------- feed landing and fleet views
+
+
+def sample_landing(spark, base, path=None, quarantine_path=None) -> DataFrame:
+    """The raw feed as clean, deduplicated rows partitioned by metric and day.
+
+    With `path`, the rows are written there (a new table; existing data is
+    never replaced) and read back; rejected rows go to quarantine_path.
+    """
+    from fleetpulse.sources.landing import land_samples, write_landed
+
+    landed = land_samples(read_samples(spark, base))
+    if path:
+        write_landed(landed.rows, path)
+        if quarantine_path:
+            landed.rejected.write.parquet(quarantine_path)
+        from fleetpulse.sources.landing import LANDED_COLUMNS
+
+        return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    return landed.rows
+
+
+def sample_quality_summary(spark, base) -> DataFrame:
+    """Raw rows and counts of each kind of dirt, per metric and day."""
+    from fleetpulse.plans.fleet import sample_quality_summary as summary
+
+    return summary(read_samples(spark, base))
+
+
+def cluster_lifetimes(spark, base) -> DataFrame:
+    """First and last sample time of each cluster, and how much it reported."""
+    from fleetpulse.plans.fleet import cluster_lifetimes as lifetimes
+
+    return lifetimes(read_samples(spark, base))
+
+
+def approx_series_cardinality(spark, base) -> DataFrame:
+    """Approximate distinct series per metric and day."""
+    from fleetpulse.plans.fleet import approx_series_cardinality as card
+
+    return card(read_samples(spark, base))
+
+
+def domain_cluster_counts(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                          cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Clusters per external customer domain for each weekly report end, in one job."""
+    from fleetpulse.plans.fleet import domain_cluster_counts as counts
+
+    m = MS.hourly_measures(read_samples(spark, base), weekly_ends(first_end, last_end), cfg)
+    out = counts(m.m1)
+    return out.select(F.timestamp_micros(R.E).alias("report_end"), "email_domain", "clusters")
+
+
+def package_adoption_trend(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                           cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Clusters running each package week by week, and those on its greatest version."""
+    from fleetpulse.plans.fleet import package_adoption_trend as trend
+
+    long = materialize(MS.hourly_measures_long(read_samples(spark, base), weekly_ends(first_end, last_end), cfg),
+                       "hourly-measures")
+    ov = R.operator_versions(R.ReportSets(long), cfg)
+    return trend(ov).select(F.timestamp_micros(R.E).alias("report_end"), "package", "clusters", "latest_clusters")
+
+
+def approx_customer_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Approximate customer and cohort counts for a report end."""
+    from fleetpulse.plans.fleet import approx_customer_counts as approx
+
+    cols = ["total_customers", "olm_customers", "olm_clusters", "optional_clusters"]
+    return _single_row(spark, approx(_long(spark, base, report_end, cfg)), report_end, cols, cols)
+
+
+def usage_anomalies(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Cluster-hours whose CPU or memory use departs sharply from the cluster's usual level."""
+    from fleetpulse.plans.fleet import usage_anomalies as anomalies
+
+    g = _measures(spark, base, report_end, cfg).gauges
+    return anomalies(g).drop(R.E)
+
+
+def adoption_forecast(spark, base, horizon: int = 4) -> DataFrame:
+    """Linear-trend forecast of customer, cluster and package figures from the history."""
+    from fleetpulse.plans.fleet import adoption_forecast as forecast
+
+    return forecast(_clean_history(spark, base), horizon)

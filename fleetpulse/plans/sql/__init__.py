@@ -91,6 +91,9 @@ def statements() -> dict[str, str]:
     out["no_platform_mean_nodes"] = _fleet("cluster:node_instance_type_count:sum", "1.0", False)
     out["no_platform_mean_ram"] = _fleet("cluster:memory_usage_bytes:sum", "1073741824.0", False)
     out["instant_read"] = load("instant_read").replace("{T_US}", str(utc_micros(report_end_default)))
+    for name in ["sample_landing", "sample_quality_summary", "cluster_lifetimes"]:
+        out[name] = load(name)
+    out["platform_version_counts"] = statement("platform_version_counts", with_report_sets=True)
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
     return out
