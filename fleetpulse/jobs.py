@@ -646,3 +646,83 @@ def adoption_forecast(spark, base, horizon: int = 4) -> DataFrame:
     from fleetpulse.plans.fleet import adoption_forecast as forecast
 
     return forecast(_clean_history(spark, base), horizon)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_folder(spark, label: str) -> str:
+    import uuid
+
+    from fleetpulse.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/fleetpulse-{label}-{uuid.uuid4().hex}"
+
+
+def sample_stream_landing(spark, base, work_path=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the sample feed continuously (run here until the available files are done).
+
+    work_path (default: a new folder under the checkpoint dir) holds the
+    landed table, quarantine and stream checkpoint; rerunning with the same
+    work_path resumes without loss or duplicates.
+    """
+    from fleetpulse.sources.landing import LANDED_COLUMNS
+    from fleetpulse.streaming.landing import read_landed, run_landing_stream
+
+    work = (work_path or _run_folder(spark, "landing")).rstrip("/")
+    run_landing_stream(spark, base, f"{work}/landed", f"{work}/checkpoint", f"{work}/quarantine",
+                       file_glob="samples.parquet", max_files_per_trigger=max_files_per_trigger)
+    return read_landed(spark, f"{work}/landed").select(*LANDED_COLUMNS)
+
+
+def stream_hourly_measures(spark, base, report_end=DEFAULT_END, work_path=None, cfg: ReportConfig = DEFAULT,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly measures for report_end kept current by a stream of samples."""
+    from fleetpulse.streaming.measures import current_measures, run_measures_stream
+
+    work = (work_path or _run_folder(spark, "measures")).rstrip("/")
+    run_measures_stream(spark, base, work, _one_end(report_end), cfg, file_glob="samples.parquet",
+                        max_files_per_trigger=max_files_per_trigger)
+    return _drop_end(current_measures(spark, f"{work}/measures"))
+
+
+def stream_weekly_report(spark, base, report_ends=(DEFAULT_END, "2024-01-15", "2024-01-22", DEFAULT_LAST_END),
+                         work_path=None, history_path=None, extract_path=None, cfg: ReportConfig = DEFAULT,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weekly report rows for the listed report ends, kept current by a stream of samples.
+
+    Each batch upserts the rows of the weeks it changed into the history
+    table (default: inside work_path); the result is those rows as stored.
+    """
+    from fleetpulse.sources.history import read_history_table, save_report
+    from fleetpulse.streaming.measures import current_measures, run_measures_stream
+
+    work = (work_path or _run_folder(spark, "report")).rstrip("/")
+    history = history_path or f"{work}/history"
+    ends = sorted(utc_micros(e) for e in report_ends)
+    run_measures_stream(spark, base, work, ends, cfg, file_glob="samples.parquet",
+                        max_files_per_trigger=max_files_per_trigger, history_path=history,
+                        extract_path=extract_path)
+    # Weeks no batch touched still get their (empty) row.
+    stored = read_history_table(spark, history)
+    have = set() if stored is None else {utc_micros(r["Date"]) for r in stored.select("Date").collect()}
+    missing = [e for e in ends if e not in have]
+    if missing:
+        cur = current_measures(spark, f"{work}/measures") if _exists(spark, f"{work}/measures/rows") else None
+        if cur is None:
+            cur = spark.createDataFrame([], "report_end_us long, measure string, hour int, _id string, "
+                                            "email_domain string, name string, version string, value double")
+        save_report(spark, R.report_from_long(spark, cur, missing, cfg).drop(R.E), history, extract_path)
+    saved = read_history_table(spark, history)
+    wanted = spark.createDataFrame([(e,) for e in ends], "e long")
+    out = saved.join(wanted, F.unix_date("Date").cast("long") * F.lit(DAY_US) == F.col("e"), "left_semi")
+    from fleetpulse.config import REPORT_COLUMNS
+
+    cols = [F.date_format("Date", "M/d/yyyy").alias("Date")] + [F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS[1:]]
+    return out.select(*cols)
+
+
+def _exists(spark, path) -> bool:
+    from fleetpulse.streaming.landing import exists
+
+    return exists(spark, path)

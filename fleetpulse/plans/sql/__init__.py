@@ -94,6 +94,13 @@ def statements() -> dict[str, str]:
     for name in ["sample_landing", "sample_quality_summary", "cluster_lifetimes"]:
         out[name] = load(name)
     out["platform_version_counts"] = statement("platform_version_counts", with_report_sets=True)
+    out["sample_stream_landing"] = out["sample_landing"]
+    out["stream_hourly_measures"] = statement("measures_long")
+    weeks = ["2024-01-08", "2024-01-15", "2024-01-22", "2024-01-29"]
+    out["weekly_report_range"] = " UNION ALL ".join(
+        f"SELECT * FROM ({statement('weekly_report', w, with_report_sets=True)})" for w in weeks
+    )
+    out["stream_weekly_report"] = out["weekly_report_range"]
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
     return out
