@@ -33,7 +33,7 @@ m1 AS (
 m2 AS (
   SELECT DISTINCT hour, _id, name, version FROM grid
   WHERE metric = 'csv_succeeded' AND regexp_full_match(coalesce(name, ''), '(?s)packageserver.*')
-    AND value > 0 AND NOT isnan(value)
+    AND value > 0 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 ),
 m3 AS (
   SELECT DISTINCT hour, _id, name, version FROM grid
@@ -44,7 +44,7 @@ m4 AS (
   SELECT DISTINCT hour, _id, name FROM grid
   WHERE metric = 'csv_succeeded' AND name IS NOT NULL
     AND NOT regexp_full_match(name, '(?s)packageserver.*')
-    AND value > 0 AND NOT isnan(value)
+    AND value > 0 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 ),
 m5 AS (
   SELECT DISTINCT hour, _id, name FROM grid
@@ -69,5 +69,5 @@ gauge_hours AS (
   FROM gauge_steps GROUP BY metric, hour, _id
 ),
 gauges AS (
-  SELECT measure, hour, _id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM gauge_hours
+  SELECT measure, hour, _id, CASE WHEN (CAST(value AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE value END AS value FROM gauge_hours
 )

@@ -1,7 +1,7 @@
 -- Clusters per (domain, package name) with the package healthy and unretired on a platform cluster.
 , top_domain AS (
   SELECT t_us, _id, email_domain FROM external_sub
-  QUALIFY row_number() OVER (PARTITION BY t_us, _id ORDER BY isnan(value), value DESC, label_text) = 1
+  QUALIFY row_number() OVER (PARTITION BY t_us, _id ORDER BY (CAST(value AS VARCHAR) ILIKE '%nan%'), value DESC, label_text) = 1
 ),
 installs AS (
   SELECT DISTINCT k.t_us, k.q, k._id, k.name FROM healthy_package k

@@ -8,7 +8,7 @@ WITH base AS (
 ),
 per_sample AS (
   SELECT metric, day, labels, ts, value, count(*) AS n,
-         sum(CASE WHEN isnan(value) THEN 1 ELSE 0 END) AS nan,
+         sum(CASE WHEN (CAST(value AS VARCHAR) ILIKE '%nan%') THEN 1 ELSE 0 END) AS nan,
          sum(CASE WHEN value < 0 THEN 1 ELSE 0 END) AS neg,
          sum(CASE WHEN epoch_us(received) - epoch_us(ts) > 3600000000 THEN 1 ELSE 0 END) AS late,
          sum(CASE WHEN ts > received THEN 1 ELSE 0 END) AS future,

@@ -36,7 +36,7 @@ external_sub AS (
 healthy_platform AS (
   SELECT * FROM grid
   WHERE metric = 'csv_succeeded' AND regexp_full_match(coalesce(name, ''), '(?s)packageserver.*')
-    AND value > 0 AND NOT isnan(value)
+    AND value > 0 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 ),
 any_platform AS (
   SELECT DISTINCT t_us, _id FROM grid
@@ -45,7 +45,7 @@ any_platform AS (
 healthy_package AS (
   SELECT * FROM grid
   WHERE metric = 'csv_succeeded' AND name IS NOT NULL
-    AND NOT regexp_full_match(name, '(?s)packageserver.*') AND value > 0 AND NOT isnan(value)
+    AND NOT regexp_full_match(name, '(?s)packageserver.*') AND value > 0 AND NOT (CAST(value AS VARCHAR) ILIKE '%nan%')
 ),
 retired AS (
   SELECT * FROM grid
