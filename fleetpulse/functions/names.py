@@ -25,14 +25,17 @@ def split_version(name: Column | str) -> Column:
 def numeric_version_key(version: Column | str) -> Column:
     """Sort key ordering versions by their digit runs read as integers.
 
-    The key is struct(digit runs as array<decimal(38,0)>, original text):
-    arrays compare element by element and a proper prefix sorts first, and
-    equal digit lists fall back to plain text order. Null stays null, so it
-    loses to every version in max().
+    Each maximal digit run becomes (digits without leading zeros: their
+    count, then the digits), which orders runs of any length as integers.
+    The key is struct(runs, original text): arrays compare element by element
+    with a proper prefix first, and equal run lists fall back to plain text
+    order. Null stays null, so it loses to every version in max().
     """
     c = F.col(version) if isinstance(version, str) else version
-    runs = F.transform(
-        F.regexp_extract_all(c, F.lit(r"(\d+)"), 1),
-        lambda d: d.cast("decimal(38,0)"),
-    )
+
+    def as_number(d):
+        digits = F.regexp_replace(d, r"^0+", "")
+        return F.struct(F.length(digits).alias("len"), digits.alias("digits"))
+
+    runs = F.transform(F.regexp_extract_all(c, F.lit(r"(\d+)"), 1), as_number)
     return F.when(c.isNotNull(), F.struct(runs.alias("runs"), c.alias("text")))

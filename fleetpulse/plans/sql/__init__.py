@@ -101,6 +101,13 @@ def statements() -> dict[str, str]:
         f"SELECT * FROM ({statement('weekly_report', w, with_report_sets=True)})" for w in weeks
     )
     out["stream_weekly_report"] = out["weekly_report_range"]
+    out["package_name_versions"] = load("package_name_versions")
+    out["resource_means_fold"] = statement("resource_means_fold", with_report_sets=True)
+    out["latest_version_numeric"] = statement("latest_version_numeric", with_report_sets=True)
+    for name in ["domain_cluster_counts", "package_adoption_trend"]:
+        out[name] = " UNION ALL ".join(
+            f"SELECT * FROM ({statement(name, w, with_report_sets=True)})" for w in weeks
+        )
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
     return out
