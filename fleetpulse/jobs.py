@@ -336,11 +336,11 @@ def week_over_week_changes(spark, base) -> DataFrame:
     """Each report figure beside its value in the previous report, with change and ratio."""
     from fleetpulse.config import FIGURE_COLUMNS
 
+    from pyspark.sql import Window
+
     hist = _clean_history(spark, base)
-    ranked = spark.createDataFrame(
-        hist.orderBy("Date").rdd.zipWithIndex().map(lambda p: (p[1],) + tuple(p[0])),
-        "rank long, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in hist.schema.fields),
-    )
+    # One row per report week: a window over the whole history is small, bounded work.
+    ranked = hist.withColumn("rank", F.row_number().over(Window.orderBy("Date")))
     stack = F.explode(
         F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in FIGURE_COLUMNS])
     )
