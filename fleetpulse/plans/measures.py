@@ -192,19 +192,17 @@ def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     abn = (metric == C.CSV_ABNORMAL) & is_retired(cfg)
     metric_to_measure = F.create_map(*[x for meas, (m, _) in GAUGES.items() for x in (F.lit(m), F.lit(meas))])
     divisor = F.create_map(*[x for meas, (_, d) in GAUGES.items() for x in (F.lit(meas), F.lit(d))])
-    tags = F.filter(
-        F.array(
-            F.when(sub & is_external(cfg), F.lit("email_clusters")),
-            F.when(succ & is_platform(cfg) & healthy(), F.lit("olm_operators")),
-            F.when(abn & is_platform(cfg), F.lit("olm_retired")),
-            F.when(succ & is_package(cfg) & healthy(), F.lit("csv_operators")),
-            F.when(abn, F.lit("retired_operators")),
-            metric_to_measure[metric],
-        ),
-        lambda x: x.isNotNull(),
+    tags = F.array(
+        F.when(sub & is_external(cfg), F.lit("email_clusters")),
+        F.when(succ & is_platform(cfg) & healthy(), F.lit("olm_operators")),
+        F.when(abn & is_platform(cfg), F.lit("olm_retired")),
+        F.when(succ & is_package(cfg) & healthy(), F.lit("csv_operators")),
+        F.when(abn, F.lit("retired_operators")),
+        metric_to_measure[metric],
     )
+    # A plain explode followed by a null filter stays inside generated code.
     tagged = grid.select("report_end_us", "hour", "_id", "email_domain", "name", "version", "t_us", "value",
-                         F.explode(tags).alias("measure"))
+                         F.explode(tags).alias("measure")).filter(F.col("measure").isNotNull())
     meas = F.col("measure")
     gauge = meas.isin(list(GAUGES))
     keyed = tagged.select(

@@ -108,6 +108,12 @@ def statements() -> dict[str, str]:
         out[name] = " UNION ALL ".join(
             f"SELECT * FROM ({statement(name, w, with_report_sets=True)})" for w in weeks
         )
+    point = load("point_sets").replace("{T_US}", str(utc_micros(report_end_default))).replace("{HOURS}", "168")
+    out["point_measures"] = point + load("measures_long")
+    out["measure_gap_fill"] = (
+        f"WITH window_long AS ({statement('measures_long')}), "
+        f"point_long AS ({point + load('measures_long')}),\n" + load("measure_gap_fill")
+    )
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
     return out
