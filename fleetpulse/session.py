@@ -37,12 +37,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from spark.checkpoint.dir.
 
-    Only when the session names none (a local run or a test) is a fresh
-    private folder created and registered.
+    Only a local session without one (a local run or a test) gets a fresh
+    private folder; on a cluster the setting is required, since executors
+    cannot share a machine-local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (e.g. on HDFS or S3)")
     path = tempfile.mkdtemp(prefix="fleetpulse-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)
