@@ -726,3 +726,18 @@ def _exists(spark, path) -> bool:
     from fleetpulse.streaming.landing import exists
 
     return exists(spark, path)
+
+
+def cohort_membership_changes(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                              cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Clusters entering, leaving and staying in each cohort from one week to the next.
+
+    The week before first_end is computed too, so the first listed week is
+    compared with real data.
+    """
+    week = 7 * DAY_US
+    ends = weekly_ends(utc_micros(first_end) - week, last_end)
+    long = materialize(MS.hourly_measures_long(read_samples(spark, base), ends, cfg), "hourly-measures")
+    out = R.cohort_membership_changes(R.ReportSets(long), week).filter(F.col(R.E).isin(ends[1:]))
+    return out.select(F.timestamp_micros(R.E).alias("report_end"), "cohort", "clusters", "entered", "left",
+                      "stayed")

@@ -345,3 +345,27 @@ def weekly_reports(
     """
     long = materialize(hourly_measures_long(samples, ends_us, cfg), "hourly-measures")
     return report_from_long(spark, long, ends_us, cfg)
+
+
+def cohort_membership_changes(rs: ReportSets, week_us: int) -> DataFrame:
+    """Per report end and cohort: clusters, and how many entered, left or stayed.
+
+    A cluster is in a cohort for a week when it is in it in any hour of that
+    week. Each week's member set is full-outer-joined with the previous
+    week's (report_end_us shifted by one week) on (cohort, _id), so the
+    comparison is a single keyed join rather than a per-week loop.
+    """
+    c = rs.clusters
+    members = c.filter("platform").select(E, F.lit("platform").alias("cohort"), "_id").unionByName(
+        c.filter("optional").select(E, F.lit("optional").alias("cohort"), "_id")
+    ).distinct()
+    cur = members.withColumn("cur", F.lit(True))
+    prev = members.select((F.col(E) + F.lit(week_us)).alias(E), "cohort", "_id").withColumn("prev", F.lit(True))
+    j = cur.join(prev, [E, "cohort", "_id"], "full")
+    now, before = F.coalesce(F.col("cur"), F.lit(False)), F.coalesce(F.col("prev"), F.lit(False))
+    return j.groupBy(E, "cohort").agg(
+        F.count_if(now).alias("clusters"),
+        F.count_if(now & ~before).alias("entered"),
+        F.count_if(before & ~now).alias("left"),
+        F.count_if(now & before).alias("stayed"),
+    )

@@ -98,3 +98,17 @@ def test_response_decode_quarantines_bad_bodies(spark):
 def test_variants_run(spark, small, name):
     df = getattr(jobs, name)(spark, small)
     assert df.count() > 0
+
+
+def test_cohort_membership_changes_against_weekly_sets(spark, small):
+    out = {(r.report_end, r.cohort): r for r in jobs.cohort_membership_changes(spark, small).collect()}
+    weeks = sorted({k[0] for k in out})
+    members = {}
+    for w in [weeks[0] - dt.timedelta(days=7)] + weeks:
+        rows = jobs.hourly_cohorts(spark, small, report_end=w).collect()
+        for cohort in ("platform", "optional"):
+            members[(w, cohort)] = {r._id for r in rows if r.cohort == cohort}
+    for (w, cohort), r in out.items():
+        now, before = members[(w, cohort)], members[(w - dt.timedelta(days=7), cohort)]
+        assert (r.clusters, r.entered, r.left, r.stayed) == (
+            len(now), len(now - before), len(before - now), len(now & before)), (w, cohort)
