@@ -741,3 +741,8 @@ def cohort_membership_changes(spark, base, first_end=DEFAULT_END, last_end=DEFAU
     out = R.cohort_membership_changes(R.ReportSets(long), week).filter(F.col(R.E).isin(ends[1:]))
     return out.select(F.timestamp_micros(R.E).alias("report_end"), "cohort", "clusters", "entered", "left",
                       "stayed")
+
+
+def package_upgrades(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Package upgrades seen in the week: a retired old version beside an active new one."""
+    return _drop_end(R.package_upgrades(_sets(spark, base, report_end, cfg)))

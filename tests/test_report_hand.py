@@ -90,3 +90,15 @@ def test_range_report_equals_single_weeks(spark):
             assert rows["1/8/2024"][k] == pytest.approx(single[k]), k
         else:
             assert rows["1/8/2024"][k] == single[k], k
+
+
+def test_package_upgrades_on_hand_fleet(spark):
+    from fixtures import labels, sample, HOUR0
+    from fleetpulse.sources.samples import SAMPLES_SCHEMA
+
+    # c3 retires mq.v0.5.0; give it an active mq.v0.6.0 in hour 0 only.
+    extra = spark.createDataFrame([sample("csv_succeeded", labels(_id="c3", name="mq.v0.6.0"), HOUR0, 1)],
+                                  SAMPLES_SCHEMA)
+    long = MS.hourly_measures_long(hand_samples(spark).unionByName(extra), [utc_micros(T)])
+    got = [tuple(r) for r in R.package_upgrades(R.ReportSets(long)).drop(R.E).collect()]
+    assert got == [("c3", "mq", "v0.5.0", "v0.6.0", 0, 0, 1)]
