@@ -147,26 +147,21 @@ def cohorts_from_sets(rs: ReportSets) -> DataFrame:
     )
 
 
-def count_distinct_with_null(col: str) -> Column:
-    """Distinct values of col, a null counting as one more value."""
-    return F.count_distinct(F.col(col)) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
-
-
 def customer_counts(rs: ReportSets) -> DataFrame:
-    """total_customers and olm_customers per report end (ends without rows are absent)."""
-    total = rs.m1.select(E, "email_domain").distinct().groupBy(E).agg(
-        count_distinct_with_null("email_domain").cast("long").alias("total_customers")
+    """total_customers and olm_customers per report end (ends without rows are absent).
+
+    M1 rows are left-joined to their cluster-hour flags once, and both counts
+    come from the same aggregate.
+    """
+    flags = rs.clusters.select(*HK, (F.col("has_m2") & F.col("has_m4")).alias("_both"))
+    m1 = rs.m1.join(flags, HK, "left").select(
+        E, "email_domain", F.coalesce(F.col("_both"), F.lit(False)).alias("_both")
     )
-    both = rs.clusters.filter(F.col("has_m2") & F.col("has_m4")).select(*HK)
-    olm = (
-        rs.m1.filter(F.col("email_domain").isNotNull())
-        .join(both, HK, "left_semi")
-        .select(E, "email_domain")
-        .distinct()
-        .groupBy(E)
-        .agg(F.count("*").alias("olm_customers"))
+    per_domain = m1.groupBy(E, "email_domain").agg(F.bool_or("_both").alias("_both"))
+    return per_domain.groupBy(E).agg(
+        F.count("*").cast("long").alias("total_customers"),
+        F.count_if(F.col("_both") & F.col("email_domain").isNotNull()).alias("olm_customers"),
     )
-    return total.join(olm, E, "full")
 
 
 def unique_operators(rs: ReportSets) -> DataFrame:
@@ -178,11 +173,7 @@ def unique_operators(rs: ReportSets) -> DataFrame:
 
 def cohort_cluster_counts(rs: ReportSets) -> DataFrame:
     """olm_clusters and optional_clusters: clusters ever in each cohort."""
-    c = rs.clusters.filter(F.col("platform") | F.col("optional"))
-    return c.groupBy(E).agg(
-        F.count_distinct(F.when(F.col("platform"), F.col("_id"))).alias("olm_clusters"),
-        F.count_distinct(F.when(F.col("optional"), F.col("_id"))).alias("optional_clusters"),
-    )
+    return cohort_means(rs).select(E, "olm_clusters", "optional_clusters")
 
 
 def _member_value(cohort: str, gauge: str) -> Column:
@@ -228,9 +219,16 @@ def cohort_means(rs: ReportSets, cfg: ReportConfig = DEFAULT) -> DataFrame:
         "optional_utilization_ram": _ratio("optional", "workload_ram", "clusters_ram"),
     }
     per_cols += [F.avg(v).alias(k) for k, v in ratios.items()]
+    per_cols += [F.bool_or("platform").alias("_in_platform"), F.bool_or("optional").alias("_in_optional")]
     per = c.groupBy(E, "_id").agg(*per_cols)
     out = MEAN_COLUMNS + UTILIZATION_COLUMNS
-    return per.groupBy(E).agg(*[F.avg(k).alias(k) for k in out])
+    # A cluster is ever in a cohort exactly when its per-cluster row says so;
+    # _id is never null here, so these counts equal distinct _id counts.
+    return per.groupBy(E).agg(
+        *[F.avg(k).alias(k) for k in out],
+        F.count_if("_in_platform").alias("olm_clusters"),
+        F.count_if("_in_optional").alias("optional_clusters"),
+    )
 
 
 def _max_version(col: str, cfg: ReportConfig) -> Column:
@@ -317,7 +315,6 @@ def report_from_long(
     parts = [
         customer_counts(rs),
         unique_operators(rs),
-        cohort_cluster_counts(rs),
         cohort_means(rs, cfg),
         packages_per_cluster_buckets(ov, cfg),
         latest_version_share(ov, cfg),
