@@ -1,18 +1,25 @@
 """The ten hourly measures per cluster, for one or many report ends.
 
-One aggregation turns the raw samples of all eight metrics into the step
-grid (one row per series and step); every measure is then a filter and a
-narrow distinct or aggregate over that grid, which Spark reads through a
-single reused shuffle. Rows carry report_end_us and hour, so several weeks
-come out of one job.
+One aggregation turns the raw samples into the step grid (one row per series
+and step). From there two shapes are offered:
 
-Layouts:
+* hourly_measures_long: every grid row is tagged with the measures it feeds
+  and all ten come out of one chain of aggregations. Report jobs use this,
+  so the feed is scanned and shuffled once however many metrics they read.
+* hourly_measures: one DataFrame per set, each filtering the grid on its own
+  metric, so a query that needs a single measure reads only that metric's
+  rows from the scan.
+
+Rows carry report_end_us and hour, so several weeks come out of one job.
+
+Layouts of the sets:
   email_clusters     (M1) report_end_us, hour, _id, email_domain
   olm_operators      (M2) report_end_us, hour, _id, name, version
   olm_retired        (M3) report_end_us, hour, _id, name, version
   csv_operators      (M4) report_end_us, hour, _id, name
   retired_operators  (M5) report_end_us, hour, _id, name
   gauges                  report_end_us, measure, hour, _id, value
+The long layout is report_end_us plus LONG_COLUMNS.
 """
 
 from __future__ import annotations
@@ -92,49 +99,6 @@ class Measures:
     m5: DataFrame
     gauges: DataFrame
 
-    def to_long(self) -> DataFrame:
-        """All ten measures in one table: report_end_us plus LONG_COLUMNS."""
-        k = ["report_end_us"]
-        null_s = F.lit(None).cast("string")
-        null_d = F.lit(None).cast("double")
-        parts = [
-            self.m1.select(*k, F.lit("email_clusters").alias("measure"), "hour", "_id", "email_domain",
-                           null_s.alias("name"), null_s.alias("version"), null_d.alias("value")),
-            self.m2.select(*k, F.lit("olm_operators").alias("measure"), "hour", "_id", null_s.alias("email_domain"),
-                           "name", "version", null_d.alias("value")),
-            self.m3.select(*k, F.lit("olm_retired").alias("measure"), "hour", "_id", null_s.alias("email_domain"),
-                           "name", "version", null_d.alias("value")),
-            self.m4.select(*k, F.lit("csv_operators").alias("measure"), "hour", "_id", null_s.alias("email_domain"),
-                           "name", null_s.alias("version"), null_d.alias("value")),
-            self.m5.select(*k, F.lit("retired_operators").alias("measure"), "hour", "_id",
-                           null_s.alias("email_domain"), "name", null_s.alias("version"), null_d.alias("value")),
-            self.gauges.select(*k, "measure", "hour", "_id", null_s.alias("email_domain"), null_s.alias("name"),
-                               null_s.alias("version"), "value"),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    @staticmethod
-    def from_long(df: DataFrame) -> "Measures":
-        """Split a long measures table (report_end_us plus LONG_COLUMNS) back into sets."""
-        k = ["report_end_us", "hour", "_id"]
-
-        def pick(name, cols):
-            return df.filter(F.col("measure") == name).select(*k, *cols)
-
-        return Measures(
-            m1=pick("email_clusters", ["email_domain"]),
-            m2=pick("olm_operators", ["name", "version"]),
-            m3=pick("olm_retired", ["name", "version"]),
-            m4=pick("csv_operators", ["name"]),
-            m5=pick("retired_operators", ["name"]),
-            gauges=df.filter(F.col("measure").isin(list(GAUGES))).select(
-                "report_end_us", "measure", "hour", "_id", "value"
-            ),
-        )
-
 
 def gauge_means(grid: DataFrame) -> DataFrame:
     """Hourly mean of each cluster's per-step sum, for the five gauges.
