@@ -492,11 +492,17 @@ def series_unless(spark, base, left_metric="csv_succeeded", right_metric="csv_ab
 
 def group_left_match(spark, base, left_metric="cluster:capacity_cpu_cores:sum",
                      right_metric="cluster:cpu_usage_cores:sum", carry=("prometheus",), start=DEFAULT_START,
-                     end=DEFAULT_END) -> DataFrame:
-    """Each left series plus its cluster's single right series at every step, carrying labels."""
+                     end=DEFAULT_END, right_top1: bool = True) -> DataFrame:
+    """Each left series plus its cluster's single right series at every step, carrying labels.
+
+    The feed promises nothing about one series per cluster, so by default the
+    right side is reduced to its top series per cluster and step first;
+    right_top1=False gives the strict form, which fails on an ambiguous match.
+    """
     from fleetpulse.operators.vector import group_left_match as match
 
-    return match(read_samples(spark, base), left_metric, right_metric, start, end, carry=list(carry))
+    return match(read_samples(spark, base), left_metric, right_metric, start, end, carry=list(carry),
+                 right_top1=right_top1)
 
 
 def fleet_mean_per_step(spark, base, metric="cluster:capacity_cpu_cores:sum", start=DEFAULT_START,

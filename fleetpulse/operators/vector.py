@@ -57,17 +57,27 @@ def series_unless(samples: DataFrame, left_metric: str, right_metric: str, start
 
 def group_left_match(samples: DataFrame, left_metric: str, right_metric: str, start, end,
                      carry: Sequence[str] = (), step: int = 300, lookback: int = 300,
-                     on: str = "_id") -> DataFrame:
+                     on: str = "_id", right_top1: bool = False) -> DataFrame:
     """Each left series plus its cluster's single right series at every step.
 
     Output labels are the left labels with the `carry` labels taken from the
     right series (removed when the right series lacks them); unmatched left
     series drop out. A cluster with two right series at one step is an
-    error, raised while the job runs.
+    error, raised while the job runs. With right_top1 the right side is
+    first reduced to its highest-valued series per cluster and step (NaN
+    lowest, ties to the smaller label text), the usual way to make the
+    match unique.
     """
+    from pyspark.sql import Window
+
     g = _grid(samples, [left_metric, right_metric], start, end, step, lookback)
     left = g.filter(F.col("metric") == left_metric).withColumn("_key", label_value(on))
     right = g.filter(F.col("metric") == right_metric).withColumn("_key", label_value(on))
+    if right_top1:
+        w = Window.partitionBy("t_us", "_key").orderBy(
+            F.isnan("value").asc(), F.col("value").desc(), labels_text("labels").asc()
+        )
+        right = right.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
     carried = F.filter(F.col("labels"), lambda x: x["name"].isin(list(carry))) if carry else F.array().cast(
         "array<struct<name:string,value:string>>"
     )

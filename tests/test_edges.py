@@ -165,3 +165,23 @@ def test_request_parsing(spark):
         "request_id long, requested_at timestamp, date_arg string, save_arg string")
     got = {r.request_id: (r.valid, r.save) for r in parse_requests(df).collect()}
     assert got == {1: (True, True), 2: (False, True), 3: (False, False), 4: (False, False), 5: (True, False)}
+
+
+def test_group_left_match_strict_and_top1(spark):
+    from pyspark.errors import PySparkException
+
+    from fleetpulse.operators.vector import group_left_match
+
+    # Made-up cluster with one left series and two right series at the same step.
+    ts = T - dt.timedelta(minutes=2)
+    rows = [sample("left", labels(_id="c1", k="a"), ts, 1),
+            sample("right", labels(_id="c1", prometheus="p1"), ts, 10),
+            sample("right", labels(_id="c1", prometheus="p2"), ts, 20),
+            sample("left", labels(_id="c2"), ts, 1)]
+    df = spark.createDataFrame(rows, SAMPLES_SCHEMA)
+    start, end = T - dt.timedelta(hours=1), T
+    with pytest.raises(PySparkException):
+        group_left_match(df, "left", "right", start, end, carry=["prometheus"]).collect()
+    got = group_left_match(df, "left", "right", start, end, carry=["prometheus"], right_top1=True).collect()
+    assert [(sorted((x.name, x.value) for x in r.labels), r.value) for r in got] == [
+        ([("_id", "c1"), ("k", "a"), ("prometheus", "p2")], 21.0)]
