@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import label_value, labels_text
 from fleetpulse.functions.patterns import full_match
-from fleetpulse.functions.timefmt import utc_datetime, utc_micros
+from fleetpulse.functions.timefmt import utc_micros
 from fleetpulse.operators.grid import grid_us
 
 
@@ -114,8 +114,9 @@ def label_match_filter(samples: DataFrame, metric: str, label: str, pattern: str
     An absent label is matched as the empty string. Rows are returned as
     stored, repeats included, for ts in (start, end].
     """
-    lo, hi = utc_datetime(utc_micros(start)), utc_datetime(utc_micros(end))
-    df = samples.filter((F.col("metric") == metric) & (F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+    from fleetpulse.sources.samples import scan_metric
+
+    df = scan_metric(samples, metric, start, end)
     m = full_match(label_value(label), pattern)
     return df.filter(~m if negate else m).select("metric", "labels", "ts", "value", "received")
 

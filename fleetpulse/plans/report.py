@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT, REPORT_COLUMNS, ReportConfig
 from fleetpulse.functions.names import numeric_version_key, package_name, split_version
 from fleetpulse.functions.timefmt import format_report_date
+from fleetpulse.operators.fold import reaveraging_fold
 from fleetpulse.plans.measures import hourly_measures_long
 from fleetpulse.session import materialize
 
@@ -191,11 +192,7 @@ def _ratio(cohort: str, num: str, den: str) -> Column:
 
 def _fold(value: Column) -> Column:
     """Legacy re-averaging over a cluster's hours, newest (hour 0) first."""
-    pts = F.array_sort(F.collect_list(F.when(value.isNotNull(), F.struct(F.col("hour"), value.alias("v")))))
-    return F.when(
-        F.size(pts) > 0,
-        F.aggregate(F.slice(pts, 2, 1_000_000), pts[0]["v"], lambda acc, p: (acc + p["v"]) / F.lit(2.0)),
-    )
+    return reaveraging_fold(value, F.col("hour"))
 
 
 def cohort_means(rs: ReportSets, cfg: ReportConfig = DEFAULT) -> DataFrame:

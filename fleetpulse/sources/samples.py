@@ -75,3 +75,13 @@ def read_history_text(spark: SparkSession, base: str) -> DataFrame:
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_NAMES])
     return spark.read.schema(schema).parquet(table_path(base, "report_history"))
+
+
+def scan_metric(samples: DataFrame, metric: str, start, end) -> DataFrame:
+    """Samples of one metric with start < ts <= end, as plain predicates the scan can push down."""
+    from pyspark.sql import functions as F
+
+    from fleetpulse.functions.timefmt import utc_datetime, utc_micros
+
+    lo, hi = utc_datetime(utc_micros(start)), utc_datetime(utc_micros(end))
+    return samples.filter((F.col("metric") == metric) & (F.col("ts") > F.lit(lo)) & (F.col("ts") <= F.lit(hi)))

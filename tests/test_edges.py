@@ -185,3 +185,12 @@ def test_group_left_match_strict_and_top1(spark):
     got = group_left_match(df, "left", "right", start, end, carry=["prometheus"], right_top1=True).collect()
     assert [(sorted((x.name, x.value) for x in r.labels), r.value) for r in got] == [
         ([("_id", "c1"), ("k", "a"), ("prometheus", "p2")], 21.0)]
+
+
+def test_weighted_fold(spark):
+    from fleetpulse.operators.fold import reaveraging_fold
+
+    df = spark.createDataFrame([(h, v) for h, v in enumerate([10.0, 20.0, 30.0, 40.0])], "hour int, v double")
+    plain = df.agg(reaveraging_fold(F.col("v"), F.col("hour")).alias("f")).collect()[0].f
+    weighted = df.agg(reaveraging_fold(F.col("v"), F.col("hour"), F.lit(3)).alias("f")).collect()[0].f
+    assert plain == pytest.approx(31.25) and weighted == pytest.approx(36.71875)
