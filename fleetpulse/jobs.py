@@ -220,9 +220,15 @@ def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, histo
     """
     row = _drop_end(weekly_report_rows(spark, base, _one_end(report_end), cfg))
     if save:
+        from fleetpulse.config import REPORT_COLUMNS
         from fleetpulse.sources.history import save_report
 
-        save_report(spark, row, history_path, extract_path)
+        saved = save_report(spark, row, history_path, extract_path)
+        day = F.to_date(F.timestamp_micros(F.lit(utc_micros(report_end))))
+        cols = [F.date_format("Date", "M/d/yyyy").alias("Date")] + [
+            F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS[1:]
+        ]
+        return saved.filter(F.col("Date") == day).select(*cols)
     return row
 
 

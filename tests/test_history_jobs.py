@@ -56,3 +56,19 @@ def test_backfill_saves_only_requested_saves(spark, small, scratch):
     dates = {r.Date for r in out.collect()}
     old = {r.Date for r in jobs._clean_history(spark, small).collect()}
     assert dates == old | saved
+
+
+def test_weekly_report_saves_only_when_asked(spark, small, scratch):
+    import os
+
+    row = jobs.weekly_report(spark, small, save=False, history_path=f"{scratch}/h", extract_path=f"{scratch}/x")
+    assert row.count() == 1 and not os.path.exists(f"{scratch}/h") and not os.path.exists(f"{scratch}/x")
+    jobs.weekly_report(spark, small, save=True, history_path=f"{scratch}/h", extract_path=f"{scratch}/x")
+    from fleetpulse.sources.history import read_history_table
+
+    saved = read_history_table(spark, f"{scratch}/h").collect()
+    assert [str(r.Date) for r in saved] == ["2024-01-08"]
+    (extract,) = os.listdir(f"{scratch}/x")
+    (part,) = [f for f in os.listdir(f"{scratch}/x/{extract}") if f.startswith("part-")]
+    lines = open(f"{scratch}/x/{extract}/{part}").read().splitlines()
+    assert lines[0].startswith("Date,total_customers") and lines[1].startswith("1/8/2024,")
