@@ -1,4 +1,4 @@
-"""Report configuration: windows, label patterns and output column contract.
+"""Report configuration: windows, label patterns and the layout of the output columns.
 
 Everything a weekly run can vary lives in one frozen dataclass so that a job
 is fully described by (samples, report ends, config).
