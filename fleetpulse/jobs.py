@@ -232,6 +232,19 @@ def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, histo
     return row
 
 
+def weekly_report_from_landed(spark, landed_path, first_end=DEFAULT_END, last_end=None,
+                              cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Weekly reports read from a landed sample table (see sample_landing).
+
+    The landed table is partitioned by metric and day, so the scan reads only
+    the partitions of the report metrics and the weeks asked for.
+    """
+    from fleetpulse.streaming.landing import read_landed
+
+    ends = weekly_ends(first_end, last_end or first_end)
+    return _drop_end(R.weekly_reports(spark, read_landed(spark, landed_path), ends, cfg))
+
+
 def weekly_report_range(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
                         cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The weekly report for every report end from first_end to last_end, in one job."""

@@ -55,11 +55,15 @@ def prepare_samples(samples: DataFrame, metrics: Sequence[str] | None, lo_us: in
     """Samples of the given metrics with lo_us < ts <= hi_us; labels cleaned.
 
     The metric and time filters are plain column predicates so they reach the
-    Parquet scan as pushed filters.
+    Parquet scan as pushed filters; on a landed table (partitioned by metric and
+    day) they also prune partitions.
     """
     df = samples
     if metrics is not None:
         df = df.filter(F.col("metric").isin(list(metrics)))
+    if "day" in df.columns:
+        # A landed table is partitioned by UTC day of ts: prune to the span's days.
+        df = df.filter(F.col("day").between(F.lit(utc_datetime(lo_us).date()), F.lit(utc_datetime(hi_us).date())))
     df = df.filter((F.col("ts") > F.lit(utc_datetime(lo_us))) & (F.col("ts") <= F.lit(utc_datetime(hi_us))))
     return df.select(
         "metric",

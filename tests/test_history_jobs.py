@@ -72,3 +72,22 @@ def test_weekly_report_saves_only_when_asked(spark, small, scratch):
     (part,) = [f for f in os.listdir(f"{scratch}/x/{extract}") if f.startswith("part-")]
     lines = open(f"{scratch}/x/{extract}/{part}").read().splitlines()
     assert lines[0].startswith("Date,total_customers") and lines[1].startswith("1/8/2024,")
+
+
+def test_report_from_landed_table_prunes_and_matches(spark, small, scratch):
+    from compare import same, spark_rows
+    from fleetpulse.sources.landing import land_samples, write_landed
+
+    write_landed(land_samples(jobs.read_samples(spark, small)).rows, f"{scratch}/landed")
+    from fleetpulse.functions.timefmt import utc_micros
+    from fleetpulse.plans.measures import hourly_measures_long
+    from fleetpulse.streaming.landing import read_landed
+
+    grid = hourly_measures_long(read_landed(spark, f"{scratch}/landed"), [utc_micros("2024-01-08")])
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = [seg.split("]")[0] for seg in plan.split("PartitionFilters: [")[1:]]
+    assert any("day" in f and "metric" in f for f in filters), filters
+    landed = jobs.weekly_report_from_landed(spark, f"{scratch}/landed")
+    assert same(spark_rows(landed), spark_rows(jobs.weekly_report(spark, small)))
