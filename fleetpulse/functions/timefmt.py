@@ -49,6 +49,13 @@ def utc_datetime(value) -> _dt.datetime:
     return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=us)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    us = F.unix_micros(c)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(DAY_US))) / F.lit(DAY_US)).cast("int"))
+
+
 def parse_report_date(text: Column | str) -> Column:
     """Exactly eight digits MMDDYYYY naming a real date, to that midnight UTC.
 

@@ -224,7 +224,7 @@ def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, histo
         from fleetpulse.sources.history import save_report
 
         saved = save_report(spark, row, history_path, extract_path)
-        day = F.to_date(F.timestamp_micros(F.lit(utc_micros(report_end))))
+        day = F.date_from_unix_date(F.lit(utc_micros(report_end) // DAY_US))
         cols = [F.date_format("Date", "M/d/yyyy").alias("Date")] + [
             F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS[1:]
         ]

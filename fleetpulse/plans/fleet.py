@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.labels import clean_labels, label_value
+from fleetpulse.functions.timefmt import utc_day
 
 E = "report_end_us"
 
@@ -32,7 +33,7 @@ def sample_quality_summary(samples: DataFrame, late_after_s: int = 3600) -> Data
         "ts",
         "value",
         "received",
-        F.to_date("ts").alias("day"),
+        utc_day("ts").alias("day"),
         label_value("_id").alias("_id"),
     )
     flags = base.select(
@@ -98,7 +99,7 @@ def approx_series_cardinality(samples: DataFrame, rsd: float = 0.01) -> DataFram
     The sketch merges partially on every task, so the cost is one small
     buffer per (metric, day) whatever the number of series.
     """
-    base = samples.select("metric", F.to_date("ts").alias("day"), clean_labels("labels").alias("labels"))
+    base = samples.select("metric", utc_day("ts").alias("day"), clean_labels("labels").alias("labels"))
     return base.groupBy("metric", "day").agg(
         F.approx_count_distinct(F.xxhash64("labels"), rsd).alias("series")
     )

@@ -6,6 +6,6 @@ WITH cleaned AS (
          ts, value, received
   FROM samples
 )
-SELECT metric, _id, labels, ts, value, min(received) AS received, CAST(ts AS DATE) AS day
+SELECT metric, _id, labels, ts, value, min(received) AS received, CAST(timezone('UTC', ts) AS DATE) AS day
 FROM cleaned WHERE _id IS NOT NULL
 GROUP BY metric, _id, labels, ts, value

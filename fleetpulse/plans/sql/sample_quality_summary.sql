@@ -1,6 +1,6 @@
 -- Raw rows and kinds of dirt per metric and UTC day.
 WITH base AS (
-  SELECT metric, CAST(ts AS DATE) AS day,
+  SELECT metric, CAST(timezone('UTC', ts) AS DATE) AS day,
          list_sort(list_filter(labels, lambda x: x.value IS NOT NULL AND x.value <> '')) AS labels,
          ts, value, received,
          NULLIF(list_filter(labels, lambda x: x.name = '_id')[1].value, '') AS _id

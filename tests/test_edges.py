@@ -194,3 +194,18 @@ def test_weighted_fold(spark):
     plain = df.agg(reaveraging_fold(F.col("v"), F.col("hour")).alias("f")).collect()[0].f
     weighted = df.agg(reaveraging_fold(F.col("v"), F.col("hour"), F.lit(3)).alias("f")).collect()[0].f
     assert plain == pytest.approx(31.25) and weighted == pytest.approx(36.71875)
+
+
+def test_days_and_dates_ignore_session_time_zone(spark):
+    from fleetpulse.functions.timefmt import format_report_date, parse_report_date, utc_day
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 7, 23, 30, tzinfo=dt.timezone.utc), "01082024")],
+                               "ts timestamp, arg string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        r = df.select(utc_day("ts").alias("d"), format_report_date(parse_report_date("arg")).alias("f"),
+                      F.unix_micros(parse_report_date("arg")).alias("us")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.d == dt.date(2024, 1, 7) and r.f == "1/8/2024" and r.us == utc_micros("2024-01-08")
