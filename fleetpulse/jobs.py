@@ -2,8 +2,9 @@
 
 Every job reads the Parquet tables it needs from `base` (samples.parquet,
 responses.parquet, report_history.parquet, report_requests.parquet) and
-returns a lazy DataFrame. Report ends default to the first weekly report end
-of the feed and can be passed as a date, datetime or ISO text (midnight UTC).
+returns a lazy DataFrame. Report ends are midnight UTC, passed as a date,
+datetime or ISO text; they default to DEFAULT_END (and ranges to DEFAULT_END ..
+DEFAULT_LAST_END), so each job also runs with no arguments beyond the folder.
 """
 
 from __future__ import annotations
