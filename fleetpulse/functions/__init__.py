@@ -5,7 +5,7 @@ inside whole-stage code generation and needs no Python at run time.
 """
 
 from fleetpulse.functions.labels import clean_labels, label_value, labels_text
-from fleetpulse.functions.patterns import full_match
+from fleetpulse.functions.patterns import full_match, label_equals
 from fleetpulse.functions.names import package_name, split_version, numeric_version_key
 from fleetpulse.functions.timefmt import (
     to_micros,
@@ -21,6 +21,7 @@ __all__ = [
     "label_value",
     "labels_text",
     "full_match",
+    "label_equals",
     "package_name",
     "split_version",
     "numeric_version_key",

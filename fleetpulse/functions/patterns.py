@@ -21,3 +21,9 @@ def full_match(col: Column | str, pattern: str) -> Column:
     """True when the value, or "" when it is null, fully matches `pattern`."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit("")).rlike(anchored(pattern))
+
+
+def label_equals(col: Column | str, value: str) -> Column:
+    """Literal label match; an absent label equals the empty string."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c, F.lit("")) == F.lit(value)

@@ -209,3 +209,12 @@ def test_days_and_dates_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.d == dt.date(2024, 1, 7) and r.f == "1/8/2024" and r.us == utc_micros("2024-01-08")
+
+
+def test_label_matching_treats_absent_as_empty(spark):
+    from fleetpulse.functions import full_match, label_equals
+
+    df = spark.createDataFrame([("packageserver-v2",), ("xpackageserver",), (None,)], "name string")
+    got = df.select(full_match("name", "packageserver.*").alias("m"), full_match("name", "|packageserver.*").alias("e"),
+                    label_equals("name", "").alias("q")).collect()
+    assert [(r.m, r.e, r.q) for r in got] == [(True, True, False), (False, False, False), (False, True, True)]
