@@ -114,6 +114,12 @@ def statements() -> dict[str, str]:
         f"WITH window_long AS ({statement('measures_long')}), "
         f"point_long AS ({point + load('measures_long')}),\n" + load("measure_gap_fill")
     )
+    history = load("history_typed") + load("history_latest") + "SELECT * FROM latest"
+    out["history_merge"] = (
+        f"SELECT * FROM ({history}) h WHERE h.\"Date\" <> DATE '{report_end_default}'\nUNION ALL\n"
+        f"SELECT CAST(strptime(w.\"Date\", '%m/%d/%Y') AS DATE) AS \"Date\", w.* EXCLUDE (\"Date\") "
+        f"FROM ({statement('weekly_report', with_report_sets=True)}) w"
+    )
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
     return out
