@@ -82,7 +82,7 @@ def statements() -> dict[str, str]:
         out[name] = _analysis(name, 3)
     for name in ["platform_components_by_cluster", "packages_by_cluster", "clusters_by_platform_version",
                  "step_grid", "series_presence", "fleet_mean_per_step", "series_unless", "topk_series",
-                 "label_match_filter"]:
+                 "label_match_filter", "group_left_match"]:
         out[name] = _analysis(name, 1)
     out["platform_mean_cpu_capacity"] = _fleet("cluster:capacity_cpu_cores:sum", "1.0", True)
     out["platform_mean_nodes"] = _fleet("cluster:node_instance_type_count:sum", "1.0", True)
