@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, language, pii, quality, url_filter
+from fleetpulse.llm import bpe, language, pii, quality, simhash, url_filter
 
 URL_ENTRIES = [
     ("net", "/", "block"),
@@ -70,3 +70,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.score(docs, trees, out="score").select(
         "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprints of three-word shingles, and the groups that links of two bits or fewer make."""
+    found = simhash.near_duplicates(_read(spark, base, "documents"), shingle=3, distance=2)
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
+    )
