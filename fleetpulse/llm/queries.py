@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, language, pii, quality, simhash, url_filter
+from fleetpulse.llm import bpe, language, mixing, pii, quality, simhash, url_filter
 
 URL_ENTRIES = [
     ("net", "/", "block"),
@@ -78,3 +78,12 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, with weights 1, 2 and 3 in turn."""
+    documents, parts = mixing.mix(_read(spark, base, "documents"))
+    taken = parts.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
