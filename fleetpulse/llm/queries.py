@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, language, mixing, pii, quality, simhash, url_filter
+from fleetpulse.llm import bpe, language, mixing, pii, quality, simhash, suffix_dedup, url_filter, winnowing
 
 URL_ENTRIES = [
     ("net", "/", "block"),
@@ -87,3 +87,39 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     return documents.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's fingerprint beside that of an edited text, whose last quarter comes from the next document."""
+    docs = _read(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    laid, following = winnowing.followed(docs, "doc_id", ["text"])
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
+    texts = laid.withColumn("next_text", F.coalesce(following("text"), F.lit(""))).select(
+        "doc_id", "text", "range", "is_copy", n.cast("long").alias("n_chars"), edited.alias("edited")
+    )
+    kept = texts.withColumns({"kept": winnowing.winnow(F.col("text")), "edited_kept": winnowing.winnow(F.col("edited"))})
+    hashes = kept.withColumns({"hashes": winnowing.kept_hashes(F.col("kept"))}).withColumn("next_hashes", following("hashes"))
+    return hashes.where(~F.col("is_copy")).select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        winnowing.as_text(F.col("kept")).alias("fingerprint"),
+        winnowing.as_text(F.col("edited_kept")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("hashes"), winnowing.kept_hashes(F.col("edited_kept"))).alias("near_edited"),
+        winnowing.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    left = suffix_dedup.remove_repeats(_read(spark, base, "documents"), length=400)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
