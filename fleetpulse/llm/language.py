@@ -128,7 +128,7 @@ def predict(batch: list[str], model: LanguageModel) -> tuple[list[str], list[flo
     """Language, confidence and whether the text is rejected."""
     names = sorted(set(model.languages))
     if not names:
-        return [UNKNOWN] * len(batch), [0.0] * len(batch), [True] * len(batch)
+        return [UNKNOWN] * len(batch), [0.0] * len(batch), [not has_letter(t) for t in batch]
     points, sizes = vectors(batch, model.idf)
     near = points @ model.centroids.T
     best = np.stack([near[:, [x == name for x in model.languages]].max(axis=1) for name in names], axis=1)
@@ -147,7 +147,8 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
     """Add lang_pred, lang_score (0 to 1) and lang_rejected.
 
     A text that is null or has no letter is UNKNOWN, scores 0 and is rejected. A
-    rejected text still names its nearest language. Other columns pass through;
+    rejected text still names its nearest language. A model without languages calls
+    every text UNKNOWN and rejects only those without a letter. Other columns pass through;
     columns of these names are replaced.
     """
     names = ["lang_pred", "lang_score", "lang_rejected"]

@@ -206,11 +206,11 @@ def mixed_texts(docs: DataFrame, parts: DataFrame, key: str = "doc_id", text: st
     be unique.
     """
     taken = parts.groupBy(key, "round").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"), F.sum("n_words").alias("taken")
+        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"), F.sum("n_words").alias("_taken")
     )
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.array_join(
-        F.flatten(F.transform("spans", lambda s: F.slice("words", s["first_word"].cast("int") + 1, s["n_words"].cast("int")))), " "
+        F.flatten(F.transform("_spans", lambda s: F.slice("_words", s["first_word"].cast("int") + 1, s["n_words"].cast("int")))), " "
     )
-    joined = docs.join(taken, key).withColumn("words", F.when(F.col("taken") < word_count(F.col(text)), words))
-    return joined.withColumn(text, F.when(F.col("words").isNull(), F.col(text)).otherwise(cut)).select(*docs.columns)
+    joined = docs.join(taken.drop("round"), key).withColumn("_words", F.when(F.col("_taken") < word_count(F.col(text)), words))
+    return joined.withColumn(text, F.when(F.col("_words").isNull(), F.col(text)).otherwise(cut)).select(*docs.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, language, mixing, pii, quality, simhash, suffix_dedup, url_filter, winnowing
+from fleetpulse.llm import bpe, language, mixing, neighbours, pii, quality, simhash, suffix_dedup, url_filter, winnowing
 
 URL_ENTRIES = [
     ("net", "/", "block"),
@@ -123,3 +123,9 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    rows = _read(spark, base, "embeddings")
+    return neighbours.search(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
