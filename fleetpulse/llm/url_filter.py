@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # A block is a run of words of 32 bits; a key sets one bit in each word of its block.
 WORDS = 8
-_MULTIPLIERS = [(0x9E3779B1 * (2 * i + 1)) % 2**31 | 1 for i in range(WORDS)]
+_MULTIPLIERS = [pow(0x9E3779B1, i + 1, 2**31) for i in range(WORDS)]
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
