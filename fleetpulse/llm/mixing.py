@@ -158,7 +158,8 @@ def mix(
         .select("source", "block", "key", "first_word", "n_words")
     )
     slots = _slots(spark, sources, shard_slots, seed)
-    parts = slots.join(pieces, ["source", "block"]).select("shard", "slot", "round", F.col("key").alias(key), "first_word", "n_words")
+    # The planner sees only the shards, which are few, and would broadcast their many slots.
+    parts = slots.hint("merge").join(pieces, ["source", "block"]).select("shard", "slot", "round", F.col("key").alias(key), "first_word", "n_words")
     return documents, parts
 
 
@@ -195,7 +196,9 @@ def _slots(spark, sources: list[Source], shard_slots: int, seed: int) -> DataFra
     numbered = drawn.withColumns(
         {"first": F.coalesce(F.sum("drawn").over(by_source), F.lit(0)), "slot": F.coalesce(F.sum("drawn").over(by_shard), F.lit(0))}
     )
-    return numbered.mapInArrow(run, "shard long, slot long, source long, round long, block long")
+    # A few rows a shard become all its slots, so they are dealt out before.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shards // 16)
+    return numbered.repartition(tasks, "shard", "source").mapInArrow(run, "shard long, slot long, source long, round long, block long")
 
 
 def mixed_texts(docs: DataFrame, parts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
