@@ -216,7 +216,8 @@ def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, histo
     """The 26-column weekly report for one report end.
 
     With save=True the row is upserted by Date into the history table at
-    history_path and the dashboard extract at extract_path is rewritten;
+    history_path (which the kept history seeds at first) and the dashboard
+    extract at extract_path is rewritten;
     otherwise nothing is written.
     """
     row = _drop_end(weekly_report_rows(spark, base, _one_end(report_end), cfg))
@@ -224,7 +225,7 @@ def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, histo
         from fleetpulse.config import REPORT_COLUMNS
         from fleetpulse.sources.history import save_report
 
-        saved = save_report(spark, row, history_path, extract_path)
+        saved = save_report(spark, row, history_path, extract_path, seed_history=_clean_history(spark, base))
         day = F.date_from_unix_date(F.lit(utc_micros(report_end) // DAY_US))
         cols = [F.date_format("Date", "M/d/yyyy").alias("Date")] + [
             F.col(c).cast(t).alias(c) for c, t in REPORT_COLUMNS[1:]
@@ -285,9 +286,12 @@ def history_preview(spark, base, n: int = 5) -> DataFrame:
     return _clean_history(spark, base).orderBy(F.col("Date").desc()).limit(n)
 
 
-def history_export(spark, base) -> DataFrame:
-    """The dashboard CSV extract of the history as numbered lines, header first."""
-    from fleetpulse.sources.history import export_lines
+def history_export(spark, base, extract_path=None) -> DataFrame:
+    """The dashboard CSV extract of the history as numbered lines, header first; written to extract_path if given."""
+    from fleetpulse.sources.history import export_lines, publish_extract
+
+    if extract_path:
+        publish_extract(_clean_history(spark, base), extract_path)
 
     return export_lines(_clean_history(spark, base))
 
@@ -316,34 +320,30 @@ def report_request_parse(spark, base) -> DataFrame:
     return parse_requests(read_requests(spark, base)).drop("reason")
 
 
-def report_backfill(spark, base, history_path=None, extract_path=None, max_dates: int = 1040,
+def report_backfill(spark, base, history_path=None, extract_path=None, rejected_path=None,
                     cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Weekly reports for every valid requested date, saved ones upserted into history.
 
-    Each distinct valid date is computed once, all of them in one job. A date
-    is saved when any valid request for it asks to save. Invalid requests are
-    left out with their reason (see parse_requests). Returns the history
-    after the run; with history_path it is also written as a new snapshot and
-    the extract at extract_path is refreshed.
+    Each distinct date that any valid request asks to save is computed once,
+    all of them in one job. Invalid requests are added to rejected_path with the
+    reason, if it is given. Returns the history after the run; with history_path
+    it is also written as a new snapshot and the extract at extract_path is
+    refreshed.
     """
-    from fleetpulse.sources.history import publish_extract, report_rows_as_history, save_report, upsert
+    from fleetpulse.sources.history import publish_extract, read_history_table, report_rows_as_history, save_report, upsert
     from fleetpulse.sources.requests import parse_requests
     from fleetpulse.sources.samples import read_requests
 
-    parsed = parse_requests(read_requests(spark, base)).filter("valid")
-    dates = parsed.groupBy("report_end").agg(F.bool_or("save").alias("save"))
-    # The requested dates are job parameters: one per distinct report end,
-    # bounded by max_dates (twenty years of weeks) and checked here.
-    plan = dates.limit(max_dates + 1).collect()
-    if len(plan) > max_dates:
-        raise ValueError(f"more than {max_dates} distinct report dates requested")
-    ends = sorted(utc_micros(r["report_end"]) for r in plan)
-    saved_ends = [utc_micros(r["report_end"]) for r in plan if r["save"]]
+    parsed = parse_requests(read_requests(spark, base))
+    if rejected_path:
+        parsed.filter(~F.col("valid")).write.mode("append").parquet(rejected_path)
+    # One row for each day of the calendar that was asked for: job parameters, not data.
+    ends = sorted(utc_micros(r[0]) for r in parsed.filter("valid AND save").select("report_end").distinct().collect())
     old = _clean_history(spark, base)
-    if not saved_ends:
-        return old
-    rows = weekly_report_rows(spark, base, ends, cfg).filter(F.col(R.E).isin(saved_ends))
-    rows = _drop_end(rows)
+    if not ends:
+        kept = read_history_table(spark, history_path) if history_path else None
+        return old if kept is None else kept
+    rows = _drop_end(weekly_report_rows(spark, base, ends, cfg))
     if history_path:
         saved = save_report(spark, rows, history_path, seed_history=old)
         if extract_path:
@@ -512,12 +512,11 @@ def series_unless(spark, base, left_metric="csv_succeeded", right_metric="csv_ab
 
 def group_left_match(spark, base, left_metric="cluster:capacity_cpu_cores:sum",
                      right_metric="cluster:cpu_usage_cores:sum", carry=("prometheus",), start=DEFAULT_START,
-                     end=DEFAULT_END, right_top1: bool = True) -> DataFrame:
+                     end=DEFAULT_END, right_top1: bool = False) -> DataFrame:
     """Each left series plus its cluster's single right series at every step, carrying labels.
 
-    The feed promises nothing about one series per cluster, so by default the
-    right side is reduced to its top series per cluster and step first;
-    right_top1=False gives the strict form, which fails on an ambiguous match.
+    The job fails if a cluster has two right series at one step. With
+    right_top1 the right side is first reduced to its top series per cluster and step.
     """
     from fleetpulse.operators.vector import group_left_match as match
 
@@ -534,7 +533,7 @@ def fleet_mean_per_step(spark, base, metric="cluster:capacity_cpu_cores:sum", st
 
 
 def label_match_filter(spark, base, metric="subscription_labels", label="email_domain",
-                       pattern=DEFAULT.internal_domains, negate: bool = True, start=DEFAULT_START,
+                       pattern=DEFAULT.internal_domains, negate: bool = False, start=DEFAULT_START,
                        end=DEFAULT_END) -> DataFrame:
     """Sample rows whose label fully matches (or, negated, does not match) a pattern."""
     from fleetpulse.operators.vector import label_match_filter as lmf
@@ -593,16 +592,18 @@ def response_measures(spark, base) -> DataFrame:
 def sample_landing(spark, base, path=None, quarantine_path=None) -> DataFrame:
     """The raw feed as clean, deduplicated rows partitioned by metric and day.
 
-    With `path`, the rows are written there (a new table; existing data is
-    never replaced) and read back; rejected rows go to quarantine_path.
+    With `path`, the rows that the table there lacks are added to it, so a
+    rerun, also after a run that stopped half-way, gives the same table; it is
+    then read back. Rejected rows go to quarantine_path.
     """
     from fleetpulse.sources.landing import land_samples, write_landed
+    from fleetpulse.streaming.landing import LandingSink
 
     landed = land_samples(read_samples(spark, base))
     if path:
-        write_landed(landed.rows, path)
+        write_landed(LandingSink(path, "").new_rows(spark, landed.rows), path)
         if quarantine_path:
-            landed.rejected.write.parquet(quarantine_path)
+            landed.rejected.write.mode("append").parquet(quarantine_path)
         from fleetpulse.sources.landing import LANDED_COLUMNS
 
         return spark.read.parquet(path).select(*LANDED_COLUMNS)

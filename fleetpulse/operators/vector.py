@@ -86,12 +86,9 @@ def group_left_match(samples: DataFrame, left_metric: str, right_metric: str, st
         F.first("value").alias("_rv"),
         F.first(carried).alias("_carry"),
     )
-    r = r.withColumn(
-        "_rv",
-        F.when(F.col("_n") == 1, F.col("_rv")).otherwise(
-            F.raise_error(F.concat(F.lit("many-to-one match found several right series for "), F.coalesce(F.col("_key"), F.lit("<absent>"))))
-        ),
-    )
+    # In a filter, the check runs whichever columns are read, for a plain count as well.
+    several = F.concat(F.lit("many-to-one match found several right series for "), F.coalesce(F.col("_key"), F.lit("<absent>")))
+    r = r.filter(F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(several).cast("boolean")))
     j = left.join(r, (left["t_us"] == r["t_us"]) & left["_key"].eqNullSafe(r["_key"]), "inner")
     labels = F.sort_array(F.concat(_without(left["labels"], list(carry)), F.col("_carry")))
     return j.select(F.timestamp_micros(left["t_us"]).alias("t"), labels.alias("labels"),

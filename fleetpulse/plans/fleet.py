@@ -145,24 +145,24 @@ def approx_customer_counts(long: DataFrame, rsd: float = 0.01) -> DataFrame:
     return total.join(olm, E, "full").join(coh, E, "full")
 
 
-def usage_anomalies(gauges: DataFrame, threshold: float = 3.0, min_hours: int = 6) -> DataFrame:
+def usage_anomalies(gauges: DataFrame, threshold: float = 3.0, least_spread: float = 0.05) -> DataFrame:
     """Cluster-hours whose CPU or memory use departs sharply from the cluster's own level.
 
     A cluster's usual level is its median and its spread the median absolute
     deviation over the span (both per cluster and gauge, from a per-cluster
     percentile aggregate, not a global sort). An hour is flagged when
-    |value - median| > threshold * 1.4826 * MAD, with at least min_hours of
-    history; a zero MAD flags any hour that differs from the median.
+    |value - median| > threshold * spread, where spread is 1.4826 * MAD but at
+    least `least_spread` of the median, so a nearly constant cluster isn't
+    flagged for small changes. Clusters of any lifetime are judged; one whose
+    median and MAD are zero is flagged for every hour with any use.
     """
     g = gauges.filter(F.col("measure").isin("clusters_cpu", "clusters_ram") & F.col("value").isNotNull())
     keys = [E, "measure", "_id"]
-    med = g.groupBy(*keys).agg(
-        F.percentile("value", 0.5).alias("median"), F.count("*").alias("hours")
-    )
+    med = g.groupBy(*keys).agg(F.percentile("value", 0.5).alias("median"))
     dev = g.join(med, keys).withColumn("absdev", F.abs(F.col("value") - F.col("median")))
     mad = dev.groupBy(*keys).agg(F.percentile("absdev", 0.5).alias("mad"))
-    scored = dev.join(mad, keys).filter(F.col("hours") >= min_hours)
-    scale = F.lit(1.4826) * F.col("mad")
+    scored = dev.join(mad, keys)
+    scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(least_spread) * F.abs("median"))
     score = F.when(scale > 0, (F.col("value") - F.col("median")) / scale)
     flagged = scored.filter(
         F.when(scale > 0, F.abs(score) > F.lit(threshold)).otherwise(F.col("absdev") > 0)

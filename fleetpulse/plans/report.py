@@ -370,18 +370,20 @@ def package_upgrades(rs: ReportSets) -> DataFrame:
 
     Per (report end, hour, cluster, package) the active side is reduced to its
     highest version first, so each retired row meets one row: a many-to-one
-    join, never all pairs of a group. Output per (report_end_us, _id,
+    join, never all pairs of a group. Versions compare by number, and only a
+    lower retired version counts: a rollback is no upgrade. Output per (report_end_us, _id,
     package, old_version, new_version): the hours at which both were seen.
     """
     named = rs.names.select(*HK, package_name("name").alias("package"), split_version("name").alias("version"),
                             "in_m4", "in_m5")
     active = named.filter(F.col("in_m4") & ~F.col("in_m5")).groupBy(*HK, "package").agg(
-        F.max("version").alias("new_version")
+        F.max(numeric_version_key("version")).alias("new_key")
     )
     retired = named.filter(F.col("in_m5") & F.col("version").isNotNull()).select(
         *HK, "package", F.col("version").alias("old_version")
     ).distinct()
-    pairs = retired.join(active, HK + ["package"], "inner").filter(F.col("old_version") != F.col("new_version"))
+    pairs = retired.join(active, HK + ["package"], "inner").filter(numeric_version_key("old_version") < F.col("new_key"))
+    pairs = pairs.withColumn("new_version", F.col("new_key.text"))
     return pairs.groupBy(E, "_id", "package", "old_version", "new_version").agg(
         F.max("hour").alias("first_hour"), F.min("hour").alias("last_hour"), F.count("*").alias("hours")
     )

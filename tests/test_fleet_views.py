@@ -45,19 +45,19 @@ def test_usage_anomalies_brute_force(spark):
     rows = [(0, "clusters_cpu", "c1", h, 10.0 + (h % 3)) for h in range(20)] + [(0, "clusters_cpu", "c1", 20, 100.0)]
     rows += [(0, "clusters_cpu", "c2", h, 5.0) for h in range(10)]
     rows += [(0, "clusters_cpu", "c3", h, 1.0 + h) for h in range(3)]
+    rows += [(0, "clusters_cpu", "steady", h, 8.0 if h else 8.1) for h in range(9)]
+    rows += [(0, "clusters_cpu", "short", h, 40.0 if h == 2 else 4.0) for h in range(4)]
     df = spark.createDataFrame(rows, "report_end_us long, measure string, _id string, hour int, value double")
     got = {(r._id, r.hour) for r in usage_anomalies(df).collect()}
     pdf = pd.DataFrame(rows, columns=["e", "measure", "_id", "hour", "value"])
     want = set()
     for cid, g in pdf.groupby("_id"):
-        if len(g) < 6:
-            continue
         med = g.value.median()
         mad = (g.value - med).abs().median()
         for _, r in g.iterrows():
-            if (mad > 0 and abs(r.value - med) / (1.4826 * mad) > 3) or (mad == 0 and r.value != med):
+            if abs(r.value - med) > 3 * max(1.4826 * mad, 0.05 * med):
                 want.add((cid, r.hour))
-    assert got == want == {("c1", 20)}
+    assert got == want == {("c1", 20), ("short", 2)}
 
 
 def test_forecast_recovers_a_line(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
+
 from fleetpulse import jobs
 from fleetpulse.config import COUNT_COLUMNS, REPORT_NAMES
 
@@ -67,11 +69,36 @@ def test_weekly_report_saves_only_when_asked(spark, small, scratch):
     from fleetpulse.sources.history import read_history_table
 
     saved = read_history_table(spark, f"{scratch}/h").collect()
-    assert [str(r.Date) for r in saved] == ["2024-01-08"]
-    (extract,) = os.listdir(f"{scratch}/x")
-    (part,) = [f for f in os.listdir(f"{scratch}/x/{extract}") if f.startswith("part-")]
-    lines = open(f"{scratch}/x/{extract}/{part}").read().splitlines()
-    assert lines[0].startswith("Date,total_customers") and lines[1].startswith("1/8/2024,")
+    old = {str(r.Date) for r in jobs._clean_history(spark, small).collect()}
+    assert sorted(str(r.Date) for r in saved) == sorted(old | {"2024-01-08"})
+    jobs.weekly_report(spark, small, "2024-01-15", save=True, history_path=f"{scratch}/h", extract_path=f"{scratch}/x")
+    lines = [r.value for r in spark.read.text(f"{scratch}/x").collect()]
+    assert lines[0].startswith("Date,total_customers") and sum(x.startswith("Date") for x in lines) == 1
+    assert [x.split(",")[0] for x in lines[-2:]] == ["1/8/2024", "1/15/2024"] and len(lines) == len(old) + 3
+
+
+def test_landing_twice_gives_the_same_table(spark, small, scratch):
+    first = jobs.sample_landing(spark, small, path=f"{scratch}/landed").count()
+    assert jobs.sample_landing(spark, small, path=f"{scratch}/landed").count() == first > 0
+
+
+def test_a_replayed_batch_counts_once(spark, small, scratch, monkeypatch):
+    from fleetpulse.functions.timefmt import utc_micros
+    from fleetpulse.streaming import measures as M
+    from fleetpulse.streaming.landing import LandingSink
+
+    batch = jobs.read_samples(spark, small).filter("ts > '2024-01-06' AND ts < '2024-01-07'")
+    sink = M.MeasuresSink(LandingSink(f"{scratch}/landed", f"{scratch}/bad"), f"{scratch}/measures", [utc_micros("2024-01-08")])
+
+    def stop(spark, path):
+        raise RuntimeError("stopped before the batch was marked as done")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(M, "touch", stop)
+        sink(batch, 0)
+    before = M.current_measures(spark, f"{scratch}/measures").count()
+    sink(batch, 0)
+    assert M.current_measures(spark, f"{scratch}/measures").count() == before > 0
 
 
 def test_report_from_landed_table_prunes_and_matches(spark, small, scratch):

@@ -102,3 +102,12 @@ def test_package_upgrades_on_hand_fleet(spark):
     long = MS.hourly_measures_long(hand_samples(spark).unionByName(extra), [utc_micros(T)])
     got = [tuple(r) for r in R.package_upgrades(R.ReportSets(long)).drop(R.E).collect()]
     assert got == [("c3", "mq", "v0.5.0", "v0.6.0", 0, 0, 1)]
+
+
+def test_a_rollback_is_no_upgrade(spark):
+    from fixtures import labels, sample, HOUR0
+    from fleetpulse.sources.samples import SAMPLES_SCHEMA
+
+    extra = spark.createDataFrame([sample("csv_succeeded", labels(_id="c3", name="mq.v0.4.0"), HOUR0, 1)], SAMPLES_SCHEMA)
+    long = MS.hourly_measures_long(hand_samples(spark).unionByName(extra), [utc_micros(T)])
+    assert R.package_upgrades(R.ReportSets(long)).count() == 0
