@@ -12,7 +12,10 @@ that start at anchors:
 2. Stretches that share an anchor's bytes with a different one may be repeated in
    part. Each task sorts one suffix of each kind, from the anchor on, and sends it
    front-coded: the length of the prefix shared with the one before, and the rest.
-3. Loser trees merge these runs. They know how much of a suffix equals the last one
+3. An anchor with more different stretches than one task should merge is split first:
+   by where strings start before it, and by the bytes that all strings starting
+   there have in common.
+4. Loser trees merge these runs. They know how much of a suffix equals the last one
    put out, so known prefixes are never compared again. From the common prefixes to
    the right of the anchors, and those to the left, follow exactly the strings that
    occur twice.
@@ -256,6 +259,57 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, f"key {key}, print long, first long, last long")
 
 
+_STRETCH = ["key", "print", "first", "last", "anchor", "gram"]
+
+
+def _same_text(docs: DataFrame, other: DataFrame) -> DataFrame:
+    """docs joined with other by key and print; a null key is a key like any other."""
+    same = docs["key"].eqNullSafe(other["key"]) & (docs["print"] == other["print"])
+    return docs.join(other, same).drop(other["key"], other["print"])
+
+
+def _split_crowded(docs: DataFrame, stretches: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """(stretches, repeated): no anchor is left with more than ``most`` stretches.
+
+    Strings that start lo to hi bytes before an anchor all hold the bytes from lo
+    before it to length - hi after it. So a crowded anchor's strings are halved by
+    their start, and each half is parted by these bytes, until few enough are
+    left together. On the way, what is equal in all its bytes is repeated as a
+    whole, and one of it goes on. With lo = hi these bytes are the string itself,
+    so it ends after about log2(length) rounds.
+    """
+    crowded = materialize(stretches.groupBy("gram").count().where(F.col("count") > most).select("gram"), "crowded-anchors")
+    if crowded.isEmpty():
+        return stretches, None
+    few, repeated = stretches.join(crowded, "gram", "left_anti").select(*_STRETCH), None
+    around = F.substring("raw", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + length).cast("int"))
+    left = _same_text(docs, stretches.join(crowded, "gram")).select(
+        *_STRETCH, F.lit(0).alias("lo"), F.lit(length - GRAM).alias("hi"), around.alias("around")
+    )
+    while not left.isEmpty():
+        middle = F.floor((F.col("lo") + F.col("hi")) / 2).cast("int")
+        halves = F.array(F.struct("lo", middle.alias("hi")), F.struct((middle + 1).alias("lo"), "hi"))
+        part = (
+            left.withColumn("half", F.explode(halves))
+            .withColumns({"lo": F.col("half.lo"), "hi": F.col("half.hi"), "from": F.col("first")})
+            .withColumns({"first": F.greatest("first", F.col("anchor") - F.col("hi")), "last": F.least("last", F.col("anchor") - F.col("lo"))})
+            .where("first <= last")
+            .withColumn("around", F.expr(f"substring(around, int(first - from + 1), int(last - first + {length}))"))
+            .withColumn("gram", F.expr(f"xxhash64(gram, lo, substring(around, int(anchor - lo - first + 1), {length} - hi + lo))"))
+            .select(*_STRETCH, "lo", "hi", "around", F.md5("around").alias("kind"))
+        )
+        part = materialize(part, "halved-anchors")
+        one = F.struct(*(c for c in part.columns if c not in ("gram", "kind")))
+        kinds = part.groupBy("gram", "kind").agg(F.count("*").alias("n"), F.min(one).alias("one"))
+        equal = part.join(kinds.where("n > 1").select("gram", "kind"), ["gram", "kind"]).select("key", "print", "first", "last")
+        repeated = equal if repeated is None else repeated.union(equal)
+        sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        kinds = materialize(kinds.join(sizes, "gram").select("gram", "kinds", "one.*"), "halved-kinds")
+        on = (F.col("kinds") > most) & (F.col("lo") < F.col("hi"))
+        few, left = few.union(kinds.where(~on).select(*_STRETCH)), kinds.where(on)
+    return few, repeated
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """Return key, n_bytes, removed and kept of every row.
 
@@ -283,8 +337,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     open_ = materialize(kinds.join(mixed, "gram").select("one.*"), "open-stretches")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), open_.count() * 2 * length // MERGED_BYTES)
+    open_, equal = _split_crowded(docs, open_, length, MERGED_BYTES // (2 * length))
+    whole = whole if equal is None else whole.union(equal)
     by_text = open_.groupBy("key", "print").agg(F.collect_list(F.struct("first", "last", "anchor", "gram")).alias("open"))
-    partly = _merged(_sorted_runs(docs.join(by_text, ["key", "print"]), length, parts), length)
+    partly = _merged(_sorted_runs(_same_text(docs, by_text), length, parts), length)
 
     found = whole.union(partly).groupBy("key", "print").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("found"))
     same = docs["key"].eqNullSafe(found["key"]) & docs["print"].eqNullSafe(found["print"])

@@ -62,7 +62,10 @@ def test_merge_of_runs():
         assert all(suffix_dedup.common_prefix(a[3], b[3]) == b[2] for a, b in zip(merged, merged[1:]))
 
 
-def test_repeats_against_all_strings(spark):
+@pytest.mark.parametrize("merged_bytes", [suffix_dedup.MERGED_BYTES, 5000])
+def test_repeats_against_all_strings(spark, monkeypatch, merged_bytes):
+    """The smaller size splits all anchors with more than 19 different stretches."""
+    monkeypatch.setattr(suffix_dedup, "MERGED_BYTES", merged_bytes)
     length, rnd = 130, random.Random(2)
     passages = [bytes(rnd.choice(b"abcdefgh ") for _ in range(700)) for _ in range(6)]
     texts = [b"a" * 500, b"ab" * 300, b"", b"q" * 129, b"abc" * 100]
@@ -72,7 +75,7 @@ def test_repeats_against_all_strings(spark):
             start = rnd.randint(0, 600)
             text += rnd.choice(passages)[start : start + rnd.randint(60, 400)] + bytes(rnd.choice(b"xyz") for _ in range(rnd.randint(0, 40)))
         texts.append(text)
-    texts.append(texts[7])
+    texts += [texts[7], *(bytes(rnd.choice(b"xyz") for _ in range(90)) + passages[0][200:420] + bytes(rnd.choice(b"xyz") for _ in range(90)) for _ in range(60))]
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     df = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
     for row in suffix_dedup.remove_repeats(df.repartition(5), length=length).collect():
@@ -82,6 +85,12 @@ def test_repeats_against_all_strings(spark):
         assert bytes(row.kept) == bytes(c for i, c in enumerate(text) if i not in gone)
 
 
+def test_repeats_in_a_document_without_key(spark):
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=500))
+    df = spark.createDataFrame([(None, f"ONE{passage}TWO"), (1, f"SIX{passage}ELF")], "doc_id long, text string")
+    assert {bytes(r.kept) for r in suffix_dedup.remove_repeats(df).collect()} == {b"ONETWO", b"SIXELF"}
+
+
 def test_repeats_of_odd_rows(spark, docs):
     rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     assert len(rows) == 8 and bytes(rows[7].kept) == b"" and bytes(rows[3].kept) == b""
