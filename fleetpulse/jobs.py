@@ -16,6 +16,7 @@ from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.timefmt import DAY_US, utc_micros
 from fleetpulse.plans import measures as MS
 from fleetpulse.plans import report as R
+from fleetpulse.plans.measures import PRESENCE_METRICS, REPORT_METRICS
 from fleetpulse.session import materialize
 from fleetpulse.sources.samples import read_samples
 
@@ -95,14 +96,17 @@ def series_presence(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEF
     return MS.series_presence(read_samples(spark, base), utc_micros(report_end), cfg)
 
 
-def _long(spark, base, report_end, cfg):
-    """Hourly measures of one report end, written once for the many branches that read them."""
-    return materialize(MS.hourly_measures_long(read_samples(spark, base), _one_end(report_end), cfg),
-                       "hourly-measures")
+def _written_measures(spark, base, ends_us, cfg, metrics=PRESENCE_METRICS) -> DataFrame:
+    """Hourly measures written once for the many branches that read them; without the gauges unless asked for."""
+    return materialize(MS.hourly_measures_long(read_samples(spark, base), ends_us, cfg, metrics), "hourly-measures")
 
 
-def _sets(spark, base, report_end, cfg) -> R.ReportSets:
-    return R.ReportSets(_long(spark, base, report_end, cfg))
+def _long(spark, base, report_end, cfg, metrics=PRESENCE_METRICS) -> DataFrame:
+    return _written_measures(spark, base, _one_end(report_end), cfg, metrics)
+
+
+def _sets(spark, base, report_end, cfg, metrics=PRESENCE_METRICS) -> R.ReportSets:
+    return R.ReportSets(_long(spark, base, report_end, cfg, metrics))
 
 
 def hourly_cohorts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -141,7 +145,7 @@ def cohort_cluster_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig
 
 def cohort_resource_means(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Cohort means of CPU, nodes, memory, workload CPU and workload memory."""
-    means = R.cohort_means(_sets(spark, base, report_end, cfg), cfg)
+    means = R.cohort_means(_sets(spark, base, report_end, cfg, REPORT_METRICS), cfg)
     return _single_row(spark, means, report_end, R.MEAN_COLUMNS)
 
 
@@ -152,7 +156,7 @@ def resource_means_fold(spark, base, report_end=DEFAULT_END, cfg: ReportConfig =
 
 def cohort_utilization(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Mean share of cluster CPU and memory used by workloads, per cohort."""
-    means = R.cohort_means(_sets(spark, base, report_end, cfg), cfg)
+    means = R.cohort_means(_sets(spark, base, report_end, cfg, REPORT_METRICS), cfg)
     return _single_row(spark, means, report_end, R.UTILIZATION_COLUMNS)
 
 
@@ -567,12 +571,21 @@ def package_name_versions(spark, base) -> DataFrame:
 # ---------------------------------------------------------------- saved responses
 
 
-def response_decode(spark, base) -> DataFrame:
-    """Result rows of every valid, successful saved response body."""
+def response_decode(spark, base, quarantine_path=None, counts_path=None) -> DataFrame:
+    """Result rows of every valid, successful saved response body.
+
+    Responses whose body is not valid JSON are written to quarantine_path, and
+    the number of bodies per status to counts_path. Both must be new folders.
+    """
     from fleetpulse.sources.responses import decode_responses
     from fleetpulse.sources.samples import read_responses
 
-    return decode_responses(read_responses(spark, base)).rows.select(
+    decoded = decode_responses(read_responses(spark, base))
+    if quarantine_path:
+        decoded.quarantine.write.parquet(quarantine_path)
+    if counts_path:
+        decoded.status_counts.write.parquet(counts_path)
+    return decoded.rows.select(
         "measure", "report_end", "hour", "kind", "attempt", "eval_ts", "_id", "email_domain", "name", "version",
         "reason", "value_text", "value",
     )
@@ -646,8 +659,7 @@ def package_adoption_trend(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_
     """Clusters running each package week by week, and those on its greatest version."""
     from fleetpulse.plans.fleet import package_adoption_trend as trend
 
-    long = materialize(MS.hourly_measures_long(read_samples(spark, base), weekly_ends(first_end, last_end), cfg),
-                       "hourly-measures")
+    long = _written_measures(spark, base, weekly_ends(first_end, last_end), cfg)
     ov = R.operator_versions(R.ReportSets(long), cfg)
     return trend(ov).select(F.timestamp_micros(R.E).alias("report_end"), "package", "clusters", "latest_clusters")
 
@@ -764,7 +776,7 @@ def cohort_membership_changes(spark, base, first_end=DEFAULT_END, last_end=DEFAU
     """
     week = 7 * DAY_US
     ends = weekly_ends(utc_micros(first_end) - week, last_end)
-    long = materialize(MS.hourly_measures_long(read_samples(spark, base), ends, cfg), "hourly-measures")
+    long = _written_measures(spark, base, ends, cfg)
     out = R.cohort_membership_changes(R.ReportSets(long), week).filter(F.col(R.E).isin(ends[1:]))
     return out.select(F.timestamp_micros(R.E).alias("report_end"), "cohort", "clusters", "entered", "left",
                       "stayed")

@@ -37,7 +37,9 @@ from fleetpulse.functions.patterns import full_match
 from fleetpulse.functions.timefmt import HOUR_US, MICROS
 from fleetpulse.operators.grid import assign_hours, latest_by_ts, latest_per_step, prepare_samples, span_bounds
 
-REPORT_METRICS = [C.SUBSCRIPTION, C.CSV_SUCCEEDED, C.CSV_ABNORMAL] + [m for m, _ in GAUGES.values()]
+# What tells which clusters and components exist; the other report metrics are gauges.
+PRESENCE_METRICS = [C.SUBSCRIPTION, C.CSV_SUCCEEDED, C.CSV_ABNORMAL]
+REPORT_METRICS = PRESENCE_METRICS + [m for m, _ in GAUGES.values()]
 
 LONG_COLUMNS = ["measure", "hour", "_id", "email_domain", "name", "version", "value"]
 
@@ -188,9 +190,14 @@ def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return hourly.select(*keys, F.when(~F.isnan(value), value).alias("value"))
 
 
-def hourly_measures_long(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The ten windowed hourly measures for each report end, in the long layout."""
-    return measures_long(report_grid(samples, ends_us, cfg), cfg)
+def hourly_measures_long(
+    samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT, metrics: Sequence[str] | None = None
+) -> DataFrame:
+    """The ten windowed hourly measures for each report end, in the long layout.
+
+    With ``metrics``, only those are read, and only the measures that they feed have rows.
+    """
+    return measures_long(report_grid(samples, ends_us, cfg, metrics), cfg)
 
 
 def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> Measures:

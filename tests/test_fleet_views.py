@@ -93,6 +93,14 @@ def test_response_decode_quarantines_bad_bodies(spark):
     assert {r.status: r.bodies for r in d.status_counts.collect()} == {"success": 2, "error": 1, "invalid": 1}
 
 
+def test_response_decode_writes_what_it_rejects(spark, small, scratch):
+    rows = jobs.response_decode(spark, small, f"{scratch}/rejected", f"{scratch}/counts")
+    counts = {r.status: r.bodies for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    assert sum(counts.values()) == spark.read.parquet(f"{small}/responses.parquet").count()
+    assert spark.read.parquet(f"{scratch}/rejected").count() == counts["invalid"] > 0
+    assert rows.count() > 0
+
+
 @pytest.mark.parametrize("name", ["instant_variants", "coarse_step_variants", "presence_variants",
                                   "group_left_match", "point_measures", "measure_gap_fill"])
 def test_variants_run(spark, small, name):

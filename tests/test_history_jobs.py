@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse import jobs
 from fleetpulse.config import COUNT_COLUMNS, REPORT_NAMES
@@ -48,6 +49,24 @@ def test_merge_is_idempotent(spark, small, scratch):
     assert key
 
 
+def test_save_merges_again_after_another_save(spark, small, scratch, monkeypatch):
+    from fleetpulse.sources import history
+
+    old = jobs._clean_history(spark, small)
+    week = lambda day: old.limit(1).withColumn("Date", F.to_date(F.lit(day)))
+    path, write, raced = f"{scratch}/history", history.write_snapshot, []
+
+    def write_late(df, table_path, based_on):
+        if not raced:  # another writer commits after this one has read the table
+            raced.append(write(history.upsert(old, week("2030-01-07")), table_path, based_on))
+        return write(df, table_path, based_on)
+
+    monkeypatch.setattr(history, "write_snapshot", write_late)
+    monkeypatch.setattr(history, "report_rows_as_history", lambda rows: rows)
+    saved = history.save_report(spark, week("2030-01-14"), path, seed_history=old)
+    assert raced[0] and saved.count() == old.count() + 2
+
+
 def test_backfill_saves_only_requested_saves(spark, small, scratch):
     from fleetpulse.sources.requests import parse_requests
     from fleetpulse.sources.samples import read_requests

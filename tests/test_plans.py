@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.config import DEFAULT
+from fleetpulse.config import DEFAULT, GAUGES
 from fleetpulse.functions.timefmt import utc_micros
 from fleetpulse.plans import measures as MS
 from fleetpulse.plans import report as R
@@ -45,3 +45,11 @@ def test_plan_size_does_not_grow_with_hours(spark, small):
     assert _nodes(short) == _nodes(week)
     rs_short, rs_week = R.ReportSets(short), R.ReportSets(week)
     assert _nodes(R.cohort_means(rs_short)) == _nodes(R.cohort_means(rs_week))
+
+
+def test_counts_and_versions_read_no_gauges(spark, small):
+    long = MS.hourly_measures_long(read_samples(spark, small), [utc_micros("2024-01-08")], metrics=MS.PRESENCE_METRICS)
+    scan = next(line for line in _plan(long).splitlines() if "PushedFilters" in line)
+    assert "csv_succeeded" in scan and "cpu" not in scan.split("PushedFilters")[1]
+    written = {r.measure for r in jobs._long(spark, small, "2024-01-08", DEFAULT).select("measure").distinct().collect()}
+    assert "email_clusters" in written and not written & set(GAUGES)
