@@ -300,11 +300,11 @@ def _split_crowded(docs: DataFrame, stretches: DataFrame, length: int, most: int
         )
         part = materialize(part, "halved-anchors")
         one = F.struct(*(c for c in part.columns if c not in ("gram", "kind")))
-        kinds = part.groupBy("gram", "kind").agg(F.count("*").alias("n"), F.min(one).alias("one"))
+        kinds = materialize(part.groupBy("gram", "kind").agg(F.count("*").alias("n"), F.min(one).alias("one")), "halved-kinds")
         equal = part.join(kinds.where("n > 1").select("gram", "kind"), ["gram", "kind"]).select("key", "print", "first", "last")
         repeated = equal if repeated is None else repeated.union(equal)
-        sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        kinds = materialize(kinds.join(sizes, "gram").select("gram", "kinds", "one.*"), "halved-kinds")
+        sizes = materialize(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "halved-sizes")
+        kinds = kinds.join(sizes, "gram").select("gram", "kinds", "one.*")
         on = (F.col("kinds") > most) & (F.col("lo") < F.col("hi"))
         few, left = few.union(kinds.where(~on).select(*_STRETCH)), kinds.where(on)
     return few, repeated
@@ -326,7 +326,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     docs = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("print"), raw.alias("raw"))
     spark = docs.sparkSession
     stretches = materialize(_stretches(docs, length), "stretches")
-    again = stretches.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # What a very common anchor is joined with is written first: Spark splits a skewed join only where no aggregate is part of it.
+    again = materialize(stretches.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     stretches = materialize(stretches.join(again, "gram"), "shared-anchors")
 
     # Stretches equal in all bytes are repeated as a whole. One of each kind stands for them against other kinds.
@@ -334,7 +335,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         F.count("*").alias("n"), F.min(F.struct("key", "print", "first", "last", "anchor", "gram")).alias("one")
     )
     whole = stretches.join(kinds.where("n > 1").select("low", "high"), ["low", "high"]).select("key", "print", "first", "last")
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
+    mixed = materialize(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram"), "mixed-anchors")
     open_ = materialize(kinds.join(mixed, "gram").select("one.*"), "open-stretches")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), open_.count() * 2 * length // MERGED_BYTES)
     open_, equal = _split_crowded(docs, open_, length, MERGED_BYTES // (2 * length))
