@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse import config as C
 from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.timefmt import DAY_US, utc_micros
 from fleetpulse.plans import measures as MS
@@ -356,6 +357,36 @@ def report_backfill(spark, base, history_path=None, extract_path=None, rejected_
     return upsert(old, report_rows_as_history(rows))
 
 
+def report_run_outcomes(spark, base, rejected_path=None, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """What becomes of each run request: rejected and why, computed only or saved, and how much of its week has data.
+
+    Rejected requests are added to rejected_path with the reason, if it is given.
+    """
+    from fleetpulse.plans.audit import run_outcomes
+    from fleetpulse.sources.requests import parse_requests
+    from fleetpulse.sources.samples import read_requests
+
+    parsed = parse_requests(read_requests(spark, base))
+    if rejected_path:
+        parsed.filter(~F.col("valid")).write.mode("append").parquet(rejected_path)
+    return run_outcomes(parsed, read_samples(spark, base), cfg.hours)
+
+
+def report_diff(spark, base, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Every figure of the saved reports beside the one recomputed from the samples, for all their dates in one job."""
+    from fleetpulse.plans.audit import report_diff as diff
+    from fleetpulse.sources.history import latest_per_date, report_rows_as_history, typed_history
+    from fleetpulse.sources.samples import read_saved_reports
+
+    # Of a date's rows, the one saved last counts.
+    saved = read_saved_reports(spark, base).withColumn("_stored", F.struct("saved_at", "report_id"))
+    stored = latest_per_date(typed_history(saved))
+    ends = sorted(utc_micros(r[0]) for r in stored.select("Date").collect())  # a report a week
+    if not ends:
+        return diff(stored, stored)
+    return diff(stored, report_rows_as_history(_drop_end(weekly_report_rows(spark, base, ends, cfg))))
+
+
 def week_over_week_changes(spark, base) -> DataFrame:
     """Each report figure beside its value in the previous report, with change and ratio."""
     from fleetpulse.config import FIGURE_COLUMNS
@@ -528,6 +559,14 @@ def group_left_match(spark, base, left_metric="cluster:capacity_cpu_cores:sum",
                  right_top1=right_top1)
 
 
+def series_window_read(spark, base, metric="csv_succeeded", t=DEFAULT_END, tests=(), window: int = 3600, step: int = 300,
+                       offset: int = 0) -> DataFrame:
+    """Mean of each series that passes all label tests over the window before t, shifted back by offset seconds."""
+    from fleetpulse.operators.vector import series_window_read as read
+
+    return read(read_samples(spark, base), metric, t, tests, window, step, offset)
+
+
 def fleet_mean_per_step(spark, base, metric="cluster:capacity_cpu_cores:sum", start=DEFAULT_START,
                         end=DEFAULT_END) -> DataFrame:
     """Mean of all series of a metric at each step, with the series count."""
@@ -555,7 +594,6 @@ def topk_series(spark, base, metric="csv_succeeded", name_pattern=".*", k: int =
 
 def package_name_versions(spark, base) -> DataFrame:
     """Distinct component names split into package and version, flagged when the platform."""
-    from fleetpulse import config as C
     from fleetpulse.functions import full_match, label_value, package_name, split_version
 
     s = read_samples(spark, base).filter(F.col("metric").isin(C.CSV_SUCCEEDED, C.CSV_ABNORMAL))
@@ -581,10 +619,7 @@ def response_decode(spark, base, quarantine_path=None, counts_path=None) -> Data
     from fleetpulse.sources.samples import read_responses
 
     decoded = decode_responses(read_responses(spark, base))
-    if quarantine_path:
-        decoded.quarantine.write.parquet(quarantine_path)
-    if counts_path:
-        decoded.status_counts.write.parquet(counts_path)
+    _write_bodies(decoded, quarantine_path, counts_path)
     return decoded.rows.select(
         "measure", "report_end", "hour", "kind", "attempt", "eval_ts", "_id", "email_domain", "name", "version",
         "reason", "value_text", "value",
@@ -599,6 +634,38 @@ def response_measures(spark, base) -> DataFrame:
     return measures(read_responses(spark, base))
 
 
+def _write_bodies(decoded, quarantine_path, counts_path) -> None:
+    if quarantine_path:
+        decoded.quarantine.write.parquet(quarantine_path)
+    if counts_path:
+        decoded.status_counts.write.parquet(counts_path)
+
+
+def response_outcomes(spark, base, quarantine_path=None, counts_path=None) -> DataFrame:
+    """Per weekly run, measure and hour: how the query attempts ended, and which response supplied the data.
+
+    Invalid bodies and the number of bodies per status are written as response_decode does, repeated rows once.
+    """
+    from fleetpulse.sources.responses import decode_responses, response_outcomes as outcomes
+    from fleetpulse.sources.samples import read_responses
+
+    responses = read_responses(spark, base)
+    _write_bodies(decode_responses(responses.distinct()), quarantine_path, counts_path)
+    return outcomes(responses)
+
+
+def response_weekly_report(spark, base, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The weekly report of every run in the saved responses, from the measures that these hold."""
+    from fleetpulse.sources.samples import read_responses
+
+    ends = read_responses(spark, base).select(F.unix_micros("report_end").alias(R.E)).distinct()
+    long = response_measures(spark, base).select(
+        F.unix_micros("report_end").alias(R.E), "measure", "hour", "_id", "email_domain", "name", "version",
+        F.nanvl("value", F.lit(None).cast("double")).alias("value"),
+    )
+    return _drop_end(R.report_rows(ends, materialize(long, "response-measures"), cfg))
+
+
 # ---------------------------------------------------------------- feed landing and fleet views
 
 
@@ -785,3 +852,27 @@ def cohort_membership_changes(spark, base, first_end=DEFAULT_END, last_end=DEFAU
 def package_upgrades(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Package upgrades seen in the week: a retired old version beside an active new one."""
     return _drop_end(R.package_upgrades(_sets(spark, base, report_end, cfg)))
+
+
+def customer_adoption_journey(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                              cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """When each external customer was first seen, first ran the platform and first ran a package beside it."""
+    from fleetpulse.plans.adoption import adoption_journey
+
+    ends = weekly_ends(first_end, last_end)
+    return adoption_journey(_written_measures(spark, base, ends, cfg, [C.SUBSCRIPTION, C.CSV_SUCCEEDED]))
+
+
+def version_rollout(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                    cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """How fast each package version spreads over customers' clusters, day by day from its first appearance."""
+    from fleetpulse.plans.adoption import version_rollout as rollout
+
+    return rollout(R.ReportSets(_written_measures(spark, base, weekly_ends(first_end, last_end), cfg)))
+
+
+def install_failures(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Components that fail to install: clusters affected per reason, for how long, and how many recovered."""
+    from fleetpulse.plans.adoption import install_failures as failures
+
+    return failures(read_samples(spark, base), utc_micros(report_end), cfg)

@@ -16,7 +16,9 @@ before the shuffle.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,3 +167,18 @@ def assign_hours(df: DataFrame, ends_us: Sequence[int], hours: int, t_col: str =
 def span_bounds(ends_us: Sequence[int], hours: int) -> tuple[int, int]:
     """Smallest and largest step bound over all report ends: (lo, hi]."""
     return min(ends_us) - hours * HOUR_US, max(ends_us)
+
+
+def within_spans(samples: DataFrame, ends_us: Sequence[int], span_us: int) -> DataFrame:
+    """Samples in the span before any report end, so that what lies between distant ones is never read or shuffled."""
+    runs: list[list[int]] = []
+    for end in sorted(set(ends_us)):
+        if runs and end - span_us <= runs[-1][1]:
+            runs[-1][1] = end
+        else:
+            runs.append([end - span_us, end])
+    if len(runs) < 2:
+        return samples
+    ts = F.col("ts")
+    inside = [(ts > F.lit(utc_datetime(a))) & (ts <= F.lit(utc_datetime(b))) for a, b in runs]
+    return samples.filter(reduce(operator.or_, inside))

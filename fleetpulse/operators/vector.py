@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import label_value, labels_text
-from fleetpulse.functions.patterns import full_match
-from fleetpulse.functions.timefmt import utc_micros
+from fleetpulse.functions.patterns import full_match, label_equals
+from fleetpulse.functions.timefmt import MICROS, utc_micros
 from fleetpulse.operators.grid import grid_us
 
 
@@ -136,3 +136,26 @@ def topk_series(samples: DataFrame, metric: str, name_pattern: str, start, end,
     )
     ranked = g.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
     return ranked.select(F.timestamp_micros("t_us").alias("t"), "_id", "labels", "value")
+
+
+LABEL_TESTS = {
+    "=": label_equals,
+    "!=": lambda value, text: ~label_equals(value, text),
+    "=~": full_match,
+    "!~": lambda value, text: ~full_match(value, text),
+}
+
+
+def series_window_read(samples: DataFrame, metric: str, t, tests: Sequence[tuple[str, str, str]] = (), window: int = 3600,
+                       step: int = 300, offset: int = 0, lookback: int = 300) -> DataFrame:
+    """Mean of each series over the steps in (t - offset - window, t - offset], with the number of steps.
+
+    tests are (label, op, text) and must all hold: = and != compare the text
+    literally, =~ and !~ match it as a pattern of the whole value. An absent
+    label is empty. Samples are tested before they are shuffled.
+    """
+    for label, op, text in tests:
+        samples = samples.filter(LABEL_TESTS[op](label_value(label), text))
+    end = utc_micros(t) - offset * MICROS
+    grid = grid_us(samples, end - window * MICROS, end, step, lookback, [metric])
+    return grid.groupBy("labels").agg(F.count("*").alias("steps"), F.avg("value").alias("mean"))

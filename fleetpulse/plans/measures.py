@@ -35,7 +35,7 @@ from fleetpulse.config import DEFAULT, GAUGES, ReportConfig
 from fleetpulse.functions.labels import label_value
 from fleetpulse.functions.patterns import full_match
 from fleetpulse.functions.timefmt import HOUR_US, MICROS
-from fleetpulse.operators.grid import assign_hours, latest_by_ts, latest_per_step, prepare_samples, span_bounds
+from fleetpulse.operators.grid import assign_hours, latest_by_ts, latest_per_step, prepare_samples, span_bounds, within_spans
 
 # What tells which clusters and components exist; the other report metrics are gauges.
 PRESENCE_METRICS = [C.SUBSCRIPTION, C.CSV_SUCCEEDED, C.CSV_ABNORMAL]
@@ -85,7 +85,8 @@ def report_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig =
     label columns of with_label_columns.
     """
     lo, hi = span_bounds(ends_us, cfg.hours)
-    df = prepare_samples(samples, metrics or REPORT_METRICS, lo - cfg.lookback * MICROS, hi)
+    near = within_spans(samples, ends_us, cfg.hours * HOUR_US + cfg.lookback * MICROS)
+    df = prepare_samples(near, metrics or REPORT_METRICS, lo - cfg.lookback * MICROS, hi)
     g = latest_per_step(df, ["metric", "labels"], cfg.step, cfg.lookback)
     return with_label_columns(assign_hours(g, ends_us, cfg.hours))
 

@@ -302,7 +302,12 @@ def ends_frame(spark: SparkSession, ends_us: Sequence[int]) -> DataFrame:
 def report_from_long(
     spark: SparkSession, long: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
-    """One report row per report end, in the 26-column order.
+    """One report row for each listed report end; see report_rows."""
+    return report_rows(ends_frame(spark, ends_us), long, cfg)
+
+
+def report_rows(ends: DataFrame, long: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """One report row per row of ends (report_end_us), in the 26-column order.
 
     The per-end aggregates are left-joined onto the list of ends, so a week
     without data still gets its row: counts 0, means null.
@@ -316,7 +321,7 @@ def report_from_long(
         packages_per_cluster_buckets(ov, cfg),
         latest_version_share(ov, cfg),
     ]
-    out = ends_frame(spark, ends_us)
+    out = ends
     for p in parts:
         out = out.join(p, E, "left")
     cols = []

@@ -122,4 +122,17 @@ def statements() -> dict[str, str]:
     )
     out["response_decode"] = load("response_rows") + load("response_decode")
     out["response_measures"] = load("response_rows") + load("response_measures")
+    out["response_outcomes"] = load("response_outcomes")
+    response_sets = load("response_sets").replace("{MEASURES}", out["response_measures"])
+    out["response_weekly_report"] = " UNION ALL ".join(
+        "SELECT * FROM (" + (response_sets + load("report_sets") + load("weekly_report")).replace("{T_US}", str(utc_micros(w))) + ")"
+        for w in weeks
+    )
+    out["report_run_outcomes"] = load("report_run_outcomes").replace("{REQUESTS}", load("report_request_parse"))
+    out["install_failures"] = statement("install_failures")
+    end = utc_micros(report_end_default)
+    out["series_window_read"] = grid_statement("series_window_read", end - HOUR_US, end)
+    for name, part in [("customer_adoption_journey", "customer_hours"), ("version_rollout", "active_days")]:
+        every = " UNION ALL ".join(f"SELECT * FROM ({statement(part, w, with_report_sets=True)})" for w in weeks)
+        out[name] = f"WITH {part} AS ({every})\n" + load(name)
     return out

@@ -9,7 +9,7 @@ from fleetpulse.functions.timefmt import parse_report_date
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """request_id, report_end, valid, save, reason (null when valid).
+    """request_id, report_end, valid, save, reason ('format' or 'calendar'; null when valid).
 
     A date is valid when, after trimming, it is exactly eight digits MMDDYYYY
     naming a real date; the report end is that midnight UTC. Saving needs the
@@ -18,9 +18,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     text = F.trim(F.col("date_arg"))
     end = parse_report_date(F.col("date_arg"))
     reason = (
-        F.when(F.col("date_arg").isNull(), F.lit("missing date"))
-        .when(~text.rlike(r"\A[0-9]{8}\z"), F.lit("not eight digits MMDDYYYY"))
-        .when(end.isNull(), F.lit("not a calendar date"))
+        F.when(~F.coalesce(text.rlike(r"\A[0-9]{8}\z"), F.lit(False)), "format")
+        .when(end.isNull(), "calendar")
     )
     return requests.select(
         "request_id",

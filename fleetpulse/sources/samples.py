@@ -77,6 +77,15 @@ def read_history_text(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base, "report_history"))
 
 
+def read_saved_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly report rows as they were saved: report_id, saved_at and the text cells."""
+    from fleetpulse.config import REPORT_NAMES
+
+    schema = T.StructType([T.StructField("report_id", T.LongType()), T.StructField("saved_at", T.TimestampType()),
+                           *[T.StructField(c, T.StringType()) for c in REPORT_NAMES]])
+    return spark.read.schema(schema).parquet(table_path(base, "saved_reports"))
+
+
 def scan_metric(samples: DataFrame, metric: str, start, end) -> DataFrame:
     """Samples of one metric with start < ts <= end, as plain predicates the scan can push down."""
     from pyspark.sql import functions as F

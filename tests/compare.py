@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["samples", "responses", "report_history", "report_requests"]
+TABLES = ["samples", "responses", "report_history", "report_requests", "saved_reports"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
