@@ -53,8 +53,8 @@ def idiv(num: Column, den: int) -> Column:
     return ((num - F.pmod(num, F.lit(den))) / F.lit(den)).cast("long")
 
 
-def prepare_samples(samples: DataFrame, metrics: Sequence[str] | None, lo_us: int, hi_us: int) -> DataFrame:
-    """Samples of the given metrics with lo_us < ts <= hi_us; labels cleaned.
+def samples_between(samples: DataFrame, metrics: Sequence[str] | None, lo_us: int, hi_us: int) -> DataFrame:
+    """Samples of the given metrics with lo_us < ts <= hi_us.
 
     The metric and time filters are plain column predicates so they reach the
     Parquet scan as pushed filters; on a landed table (partitioned by metric and
@@ -66,8 +66,12 @@ def prepare_samples(samples: DataFrame, metrics: Sequence[str] | None, lo_us: in
     if "day" in df.columns:
         # A landed table is partitioned by UTC day of ts: prune to the span's days.
         df = df.filter(F.col("day").between(F.lit(utc_datetime(lo_us).date()), F.lit(utc_datetime(hi_us).date())))
-    df = df.filter((F.col("ts") > F.lit(utc_datetime(lo_us))) & (F.col("ts") <= F.lit(utc_datetime(hi_us))))
-    return df.select(
+    return df.filter((F.col("ts") > F.lit(utc_datetime(lo_us))) & (F.col("ts") <= F.lit(utc_datetime(hi_us))))
+
+
+def prepare_samples(samples: DataFrame, metrics: Sequence[str] | None, lo_us: int, hi_us: int) -> DataFrame:
+    """As samples_between, with cleaned labels and the time in microseconds."""
+    return samples_between(samples, metrics, lo_us, hi_us).select(
         "metric",
         clean_labels("labels").alias("labels"),
         F.unix_micros("ts").alias("ts_us"),

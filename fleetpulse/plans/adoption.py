@@ -9,7 +9,7 @@ from fleetpulse import config as C
 from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.names import package_name, split_version
 from fleetpulse.functions.timefmt import HOUR_US, utc_day
-from fleetpulse.plans.measures import healthy, is_retired, report_grid
+from fleetpulse.plans.measures import healthy, is_retired, report_grid, steps_seen
 from fleetpulse.plans.report import HK, E, ReportSets
 
 
@@ -70,12 +70,13 @@ def install_failures(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFAUL
     A replaced component hasn't failed. A cluster has recovered if the component
     is healthy on it in an hour after its last failing one.
     """
-    grid = report_grid(samples, [end_us], cfg, [C.CSV_SUCCEEDED, C.CSV_ABNORMAL])
-    grid = grid.filter(F.col("_id").isNotNull() & F.col("name").isNotNull()).withColumn("component", package_name("name"))
-    failing = grid.filter((F.col("metric") == C.CSV_ABNORMAL) & ~is_retired(cfg)).select("component", "reason", "_id", "hour").distinct()
+    named = lambda steps: steps.filter("_id IS NOT NULL AND name IS NOT NULL").withColumn("component", package_name("name"))
+    abnormal = named(steps_seen(samples, [end_us], cfg, [C.CSV_ABNORMAL]))
+    failing = abnormal.filter(~is_retired(cfg)).select("component", "reason", "_id", "hour").distinct()
     # Hours count back from the report end, so the latest one is the smallest.
     failed = failing.groupBy("component", "reason", "_id").agg(F.count("*").alias("hours"), F.min("hour").alias("last_failed"))
-    well = grid.filter((F.col("metric") == C.CSV_SUCCEEDED) & healthy()).groupBy("component", "_id").agg(F.min("hour").alias("last_well"))
+    succeeded = named(report_grid(samples, [end_us], cfg, [C.CSV_SUCCEEDED]))
+    well = succeeded.filter(healthy()).groupBy("component", "_id").agg(F.min("hour").alias("last_well"))
     return failed.join(well, ["component", "_id"], "left").groupBy("component", "reason").agg(
         F.count("*").alias("clusters"),
         F.sum("hours").alias("cluster_hours"),

@@ -1,7 +1,7 @@
 """The ten hourly measures per cluster, for one or many report ends.
 
 One aggregation turns the raw samples into the step grid (one row per series
-and step). From there two shapes are offered:
+and step); metrics whose values don't matter skip it. From there two shapes are offered:
 
 * hourly_measures_long: every grid row is tagged with the measures it feeds
   and all ten come out of one chain of aggregations. Report jobs use this,
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,24 @@ from fleetpulse.config import DEFAULT, GAUGES, ReportConfig
 from fleetpulse.functions.labels import label_value
 from fleetpulse.functions.patterns import full_match
 from fleetpulse.functions.timefmt import HOUR_US, MICROS
-from fleetpulse.operators.grid import assign_hours, latest_by_ts, latest_per_step, prepare_samples, span_bounds, within_spans
+from fleetpulse.operators.grid import (
+    assign_hours,
+    latest_by_ts,
+    latest_per_step,
+    prepare_samples,
+    reach_steps,
+    samples_between,
+    span_bounds,
+    within_spans,
+)
 
 # What tells which clusters and components exist; the other report metrics are gauges.
 PRESENCE_METRICS = [C.SUBSCRIPTION, C.CSV_SUCCEEDED, C.CSV_ABNORMAL]
 REPORT_METRICS = PRESENCE_METRICS + [m for m, _ in GAUGES.values()]
 
+# Metrics of which only a sample's presence counts, whatever its value.
+VALUELESS = [C.SUBSCRIPTION, C.CSV_ABNORMAL]
+
 LONG_COLUMNS = ["measure", "hour", "_id", "email_domain", "name", "version", "value"]
 
 
@@ -91,6 +104,19 @@ def report_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig =
     return with_label_columns(assign_hours(g, ends_us, cfg.hours))
 
 
+def steps_seen(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT, metrics=VALUELESS) -> DataFrame:
+    """The steps that samples reach: as report_grid, but without values, and a step may come more than once.
+
+    A series has a value at a step exactly if some sample of it reaches the
+    step, so where the value doesn't matter nothing needs to be shuffled by series.
+    """
+    lo, hi = span_bounds(ends_us, cfg.hours)
+    look_us = cfg.lookback * MICROS
+    df = samples_between(within_spans(samples, ends_us, cfg.hours * HOUR_US + look_us), metrics, lo - look_us, hi)
+    stepped = df.select("metric", "labels", F.explode(reach_steps(F.unix_micros("ts"), cfg.step, cfg.lookback)).alias("t_us"))
+    return with_label_columns(assign_hours(stepped, ends_us, cfg.hours))
+
+
 @dataclass
 class Measures:
     """The hourly sets one report is built from."""
@@ -129,11 +155,11 @@ def gauge_means(grid: DataFrame) -> DataFrame:
     )
 
 
-def measures_from_grid(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> Measures:
+def measures_from_grid(grid: DataFrame, seen: DataFrame, cfg: ReportConfig = DEFAULT) -> Measures:
     k = ["report_end_us", "hour", "_id"]
-    sub = grid.filter((F.col("metric") == C.SUBSCRIPTION) & is_external(cfg))
+    sub = seen.filter((F.col("metric") == C.SUBSCRIPTION) & is_external(cfg))
     succ = grid.filter(F.col("metric") == C.CSV_SUCCEEDED)
-    abn = grid.filter((F.col("metric") == C.CSV_ABNORMAL) & is_retired(cfg))
+    abn = seen.filter((F.col("metric") == C.CSV_ABNORMAL) & is_retired(cfg))
     return Measures(
         m1=sub.select(*k, "email_domain").distinct(),
         m2=succ.filter(is_platform(cfg) & healthy()).select(*k, "name", "version").distinct(),
@@ -198,7 +224,14 @@ def hourly_measures_long(
 
     With ``metrics``, only those are read, and only the measures that they feed have rows.
     """
-    return measures_long(report_grid(samples, ends_us, cfg, metrics), cfg)
+    metrics = list(metrics or REPORT_METRICS)
+    columns = ["report_end_us", "hour", "metric", "_id", "email_domain", "name", "version", "reason", "t_us"]
+    parts = []
+    if valued := [m for m in metrics if m not in VALUELESS]:
+        parts.append(report_grid(samples, ends_us, cfg, valued).select(*columns, "value"))
+    if valueless := [m for m in metrics if m in VALUELESS]:
+        parts.append(steps_seen(samples, ends_us, cfg, valueless).select(*columns, F.lit(None).cast("double").alias("value")))
+    return measures_long(reduce(DataFrame.unionByName, parts), cfg)
 
 
 def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> Measures:
@@ -207,7 +240,7 @@ def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfi
     Each set filters the grid on its own metric, so a query that needs one
     set reads only that metric's rows from the scan.
     """
-    return measures_from_grid(report_grid(samples, ends_us, cfg), cfg)
+    return measures_from_grid(report_grid(samples, ends_us, cfg), steps_seen(samples, ends_us, cfg), cfg)
 
 
 def point_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -132,6 +132,11 @@ class ReportSets:
         self.names, self.clusters = _long_sets(long)
         self.m1 = long.filter(F.col("measure") == "email_clusters").select(*HK, "email_domain")
 
+    def written(self) -> ReportSets:
+        """The same sets with the tables written once, for a report whose many figures all read them."""
+        self.names, self.clusters = materialize(self.names, "names"), materialize(self.clusters, "cluster-hours")
+        return self
+
     def active(self) -> DataFrame:
         """Active package rows: report_end_us, hour, _id, name."""
         return self.names.filter(F.col("in_m4") & ~F.col("in_m5")).select(*HK, "name")
@@ -312,8 +317,8 @@ def report_rows(ends: DataFrame, long: DataFrame, cfg: ReportConfig = DEFAULT) -
     The per-end aggregates are left-joined onto the list of ends, so a week
     without data still gets its row: counts 0, means null.
     """
-    rs = ReportSets(long)
-    ov = operator_versions(rs, cfg)
+    rs = ReportSets(long).written()
+    ov = materialize(operator_versions(rs, cfg), "package-versions")
     parts = [
         customer_counts(rs),
         unique_operators(rs),
