@@ -35,7 +35,7 @@ LOOKALIKES = {
     "Ѕ": "S", "Т": "T", "Х": "X", "У": "Y",
     "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "γ": "y",
     "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P",
-    "Τ": "T", "Υ": "Y", "Χ": "X", "ı": "i", "ɑ": "a", "ɡ": "g", "\u2024": ".", "\u3002": ".", "\u2010": "-", "\u2011": "-",
+    "Τ": "T", "Υ": "Y", "Χ": "X", "ı": "i", "İ": "I", "ɑ": "a", "ɡ": "g", "\u2024": ".", "\u3002": ".", "\u2010": "-", "\u2011": "-",
     "\u2013": "-", "\u2212": "-", "\u00a0": " ", "\u2007": " ", "\u2009": " ", "\u202f": " ",
 }
 # Digits as words, in the languages of the corpus.
@@ -69,23 +69,10 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _BRACKETED = re.compile(rf"{_OPEN}(?:{_AT}|{_DOT}|@|\.){_CLOSE}", re.IGNORECASE)
-_SPELLED_RUN = re.compile(rf"\b(?:{_DIGIT})(?:[\s.,-]+(?:{_DIGIT}|[0-9]+)\b){{3}}")
-# Words too common in running text to hint at a spelled number by themselves.
-_RARE_DIGITS = frozenset(SPELLED_DIGITS) - {"un", "oh", "null"}
-_APART = str.maketrans(",.-", "   ")
-_LATIN = frozenset(map(chr, range(0x250))) - set(LOOKALIKES) - set("\u00ad\u00b2\u00b3\u00b9")
-
-
-def disguised(text: str) -> bool:
-    """Whether a text holds anything that the transducer could rewrite into an identifier."""
-    if not text.isascii() and not _LATIN.issuperset(text):
-        return True
-    low = text.lower()
-    if any(word in low for word in (*DOT_WORDS, " @", "@ ")):
-        return True
-    if any(bracket in low for bracket in "([{<") and _BRACKETED.search(low):
-        return True
-    return not _RARE_DIGITS.isdisjoint(low.translate(_APART).split()) and bool(_SPELLED_RUN.search(low))
+# A spelled digit beside another digit with nothing between that an identifier can't hold, or "plus" before a digit.
+_SPELLED_NUMBER = re.compile(
+    rf"\b(?:{_DIGIT})[\s().+-]+(?:(?:{_DIGIT})\b|[0-9])|[0-9][\s().+-]+(?:{_DIGIT})\b|\bplus\s(?:(?:{_DIGIT})\b|[0-9])"
+)
 
 
 def _plain_char(char: str) -> str:
@@ -99,6 +86,22 @@ def _plain_char(char: str) -> str:
     return wide if len(wide) == 1 and wide.isascii() else char
 
 
+# Latin characters that stand for themselves.
+_LATIN = frozenset(c for c in map(chr, range(0x250)) if _plain_char(c) == c) - {"\u00ad"}
+
+
+def disguised(text: str) -> bool:
+    """Whether a text may hold an identifier that only the transducer brings out; if not, there is none."""
+    if not text.isascii() and not _LATIN.issuperset(text):
+        return True
+    low = text.lower()
+    if "@" in low or any(word in low for word in DOT_WORDS):
+        return True
+    if any(bracket in low for bracket in "([{<") and _BRACKETED.search(low):
+        return True
+    return bool(_SPELLED_NUMBER.search(low))
+
+
 def _luhn(digits: str) -> bool:
     odd = sum(map(int, digits[-1::-2]))
     return (odd + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0

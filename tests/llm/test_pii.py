@@ -42,6 +42,9 @@ def test_plain_spans(text):
         ("an jоhn@ехample.com an", "email", "jоhn@ехample.com"),
         ("call plus one four eight seven five five five one two one two", "phone", "plus one four eight seven five five five one two one two"),
         ("four five three two 0151 1283 0366", "card", "four five three two 0151 1283 0366"),
+        ("plus 49 151 23456789", "phone", "plus 49 151 23456789"),
+        ("4111 1111 1111 11 one one", "card", "4111 1111 1111 11 one one"),
+        ("joe@examplº.com", "email", "joe@examplº.com"),
         ("at one nine two dot one six eight dot one dot one", "ip", "one nine two dot one six eight dot one dot one"),
     ],
 )
@@ -51,6 +54,21 @@ def test_disguises(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in hidden] == [(kind, found)]
 
 
+PIECES = [
+    *"  @.-+()[1", "49", "1234", "192.168", "one", "Two", "fİve", "fünf", "un", "plus", "at", "dot", "joe", "com", "º", "\n", "\u200b",
+    " one two three", " 4111 1111", "plus 4", " (at) ", " dot ", " nine.", ", ",
+]
+
+
+@settings(max_examples=5000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
+def test_texts_passed_over_hold_nothing_in_disguise(text):
+    found = pii.find(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pii, "disguised", lambda _: True)
+        assert pii.find(text) == found
+
+
 @pytest.mark.parametrize("text", ["look at example.com for more", "one or two at most, dot the i", "un deux trois quatre", "(a) at [b]"])
 def test_clean_texts_stay(text):
     assert pii.find(text) == ([], [])
