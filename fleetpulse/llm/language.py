@@ -4,8 +4,7 @@ A text becomes a vector of hashed byte trigrams, weighted by TF-IDF and scaled t
 length one. Each language is described by a few centroids, found by clustering
 labelled texts, since one language holds several registers. A text takes the
 language of its nearest centroid by cosine. It is rejected where even that one
-is further away than nearly all texts of its length that the centroids were
-learnt from.
+is much further away than the language's own texts of that length usually are.
 """
 
 from __future__ import annotations
@@ -33,11 +32,14 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    nearness: float  # the least cosine, for a text of SETTLED trigrams or more
+    nearness: list[float]  # the least cosine to each centroid, for a text of SETTLED trigrams or more
 
 
 # A text's cosine grows with its length up to about so many trigrams.
 SETTLED = 200
+# A text may be this much less near than all but a twentieth of its language's texts. A few odd labelled texts
+# hardly move that quantile; the margin keeps clean texts of unusual content.
+MARGIN = 3
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -72,6 +74,15 @@ def cluster(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def nearness(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each point's cosine to the nearest centroid, where its own doesn't count the point itself."""
+    cosines = points @ centroids.T
+    own = cosines.argmax(axis=1)
+    others = np.stack([points[own == i].sum(axis=0) for i in range(len(centroids))])[own] - points
+    cosines[np.arange(len(points)), own] = (points * others).sum(axis=1) / np.maximum(np.linalg.norm(others, axis=1), 1e-3)
+    return cosines.max(axis=1)
+
+
 def fit(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 500, clusters: int = 4
 ) -> LanguageModel:
@@ -103,8 +114,8 @@ def fit(
         if not len(points):
             return pd.DataFrame({"lang": [], "centroid": [], "nearness": []})
         found = cluster(points, clusters)
-        near = (points @ found.T).max(axis=1) / np.minimum(1, np.sqrt(sizes / SETTLED))
-        return pd.DataFrame({"lang": group[lang].iloc[0], "centroid": list(found), "nearness": float(np.quantile(near, 0.001))})
+        near = nearness(points, found) / np.minimum(1, np.sqrt(sizes / SETTLED))
+        return pd.DataFrame({"lang": group[lang].iloc[0], "centroid": list(found), "nearness": float(np.quantile(near, 0.05)) / MARGIN})
 
     shares = F.broadcast(labelled.groupBy(lang).agg((F.lit(per_language) / F.count("*")).alias("share")))
     picked = (F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000) < F.col("share")
@@ -120,7 +131,7 @@ def fit(
         idf,
         np.array([r.centroid for r in rows], np.float32).reshape(-1, DIMENSIONS),
         [r.lang for r in rows],
-        min((r.nearness for r in rows), default=0.0) / 2,
+        [r.nearness for r in rows],
     )
 
 
@@ -134,7 +145,8 @@ def predict(batch: list[str], model: LanguageModel) -> tuple[list[str], list[flo
     best = np.stack([near[:, [x == name for x in model.languages]].max(axis=1) for name in names], axis=1)
     odds = np.exp(20 * (best - best.max(axis=1, keepdims=True)))
     score, top = 1 / odds.sum(axis=1), best.argmax(axis=1)
-    far = best.max(axis=1) < model.nearness * np.minimum(1, np.sqrt(sizes / SETTLED))
+    least = np.array([model.nearness[model.languages.index(name)] for name in names])
+    far = best.max(axis=1) < least[top] * np.minimum(1, np.sqrt(sizes / SETTLED))
     known = [has_letter(t) for t in batch]
     return (
         [names[i] if ok else UNKNOWN for i, ok in zip(top, known, strict=True)],
