@@ -5,10 +5,14 @@ Every function takes (spark, base), where base is the folder of the tables.
 
 from __future__ import annotations
 
+import os
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, language, mixing, neighbours, pii, quality, simhash, suffix_dedup, url_filter, winnowing
+from fleetpulse.llm import bpe, language, lexical_search, manifest, mixing, neighbours, packing, pii, quality, simhash, suffix_dedup, url_filter, winnowing
+from fleetpulse.session import materialize
 
 URL_ENTRIES = [
     ("net", "/", "block"),
@@ -129,3 +133,38 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     rows = _read(spark, base, "embeddings")
     return neighbours.search(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their words."""
+    return lexical_search.search(_read(spark, base, "documents"), _read(spark, base, "benchmark"), k=20)
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle proof of each document, tried on a copy in which a third of the texts are lower-cased."""
+    docs = _read(spark, base, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(_fold("doc_id", 3) == 0, lowered).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "lang", manifest.leaf(*map(F.col, fields)).alias("leaf"), manifest.leaf(*map(F.col, fields[:-1]), changed).alias("copy_leaf")
+    )
+    proven = manifest.manifest(leaves, group="lang", order=["doc_id"])
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("copy_leaf"), F.col("path")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2,048 tokens."""
+    vocabulary = packing.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pieces(_read(spark, base, "documents").select("doc_id", "text"), vocabulary, length=2048)
+    sizes = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(sizes, length=2048)
