@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from fleetpulse import config as C
 from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.timefmt import DAY_US, utc_micros
+from fleetpulse.operators.grid import Ends, ends_table
 from fleetpulse.plans import measures as MS
 from fleetpulse.plans import report as R
 from fleetpulse.plans.measures import PRESENCE_METRICS, REPORT_METRICS
-from fleetpulse.session import materialize
+from fleetpulse.session import add_missing, materialize, run_folder
 from fleetpulse.sources.samples import read_samples
 
 DEFAULT_END = "2024-01-08"
@@ -97,9 +98,9 @@ def series_presence(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEF
     return MS.series_presence(read_samples(spark, base), utc_micros(report_end), cfg)
 
 
-def _written_measures(spark, base, ends_us, cfg, metrics=PRESENCE_METRICS) -> DataFrame:
+def _written_measures(spark, base, ends: Ends, cfg, metrics=PRESENCE_METRICS) -> DataFrame:
     """Hourly measures written once for the many branches that read them; without the gauges unless asked for."""
-    return materialize(MS.hourly_measures_long(read_samples(spark, base), ends_us, cfg, metrics), "hourly-measures")
+    return materialize(MS.hourly_measures_long(read_samples(spark, base), ends, cfg, metrics), "hourly-measures")
 
 
 def _long(spark, base, report_end, cfg, metrics=PRESENCE_METRICS) -> DataFrame:
@@ -120,7 +121,7 @@ def hourly_cohorts(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFA
 
 def _single_row(spark, df: DataFrame, report_end, cols, counts=()) -> DataFrame:
     """Left-join a per-end aggregate onto its one report end, zero-filling counts."""
-    ends = R.ends_frame(spark, _one_end(report_end))
+    ends = ends_table(spark, _one_end(report_end))
     out = ends.join(df, R.E, "left")
     sel = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c in counts else F.col(c) for c in cols]
     return out.select(*sel)
@@ -212,8 +213,8 @@ def platform_version_counts(spark, base, report_end=DEFAULT_END, cfg: ReportConf
 # ---------------------------------------------------------------- weekly report
 
 
-def weekly_report_rows(spark, base, ends_us, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return R.weekly_reports(spark, read_samples(spark, base), ends_us, cfg)
+def weekly_report_rows(spark, base, ends: Ends, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return R.weekly_reports(spark, read_samples(spark, base), ends, cfg)
 
 
 def weekly_report(spark, base, report_end=DEFAULT_END, save: bool = False, history_path=None,
@@ -330,45 +331,34 @@ def report_backfill(spark, base, history_path=None, extract_path=None, rejected_
     """Weekly reports for every valid requested date, saved ones upserted into history.
 
     Each distinct date that any valid request asks to save is computed once,
-    all of them in one job. Invalid requests are added to rejected_path with the
-    reason, if it is given. Returns the history after the run; with history_path
-    it is also written as a new snapshot and the extract at extract_path is
-    refreshed.
+    all of them in one job. The history table at history_path gets the new rows,
+    the extract at extract_path is refreshed, and invalid requests are added to
+    rejected_path with the reason. Each defaults to a new folder under the
+    checkpoint folder. Returns the history after the run.
     """
-    from fleetpulse.sources.history import publish_extract, read_history_table, report_rows_as_history, save_report, upsert
+    from fleetpulse.sources.history import save_report
     from fleetpulse.sources.requests import parse_requests
     from fleetpulse.sources.samples import read_requests
 
     parsed = parse_requests(read_requests(spark, base))
-    if rejected_path:
-        parsed.filter(~F.col("valid")).write.mode("append").parquet(rejected_path)
-    # One row for each day of the calendar that was asked for: job parameters, not data.
-    ends = sorted(utc_micros(r[0]) for r in parsed.filter("valid AND save").select("report_end").distinct().collect())
-    old = _clean_history(spark, base)
-    if not ends:
-        kept = read_history_table(spark, history_path) if history_path else None
-        return old if kept is None else kept
+    add_missing(parsed.filter(~F.col("valid")), rejected_path or run_folder(spark, "rejected-requests"))
+    ends = parsed.filter("valid AND save").select(F.unix_micros("report_end").alias(R.E)).distinct()
     rows = _drop_end(weekly_report_rows(spark, base, ends, cfg))
-    if history_path:
-        saved = save_report(spark, rows, history_path, seed_history=old)
-        if extract_path:
-            publish_extract(saved, extract_path)
-        return saved
-    return upsert(old, report_rows_as_history(rows))
+    history_path, extract_path = history_path or run_folder(spark, "history"), extract_path or run_folder(spark, "extract")
+    return save_report(spark, rows, history_path, extract_path, seed_history=_clean_history(spark, base))
 
 
 def report_run_outcomes(spark, base, rejected_path=None, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """What becomes of each run request: rejected and why, computed only or saved, and how much of its week has data.
 
-    Rejected requests are added to rejected_path with the reason, if it is given.
+    Rejected requests are added to rejected_path, by default a new folder under the checkpoint folder, with the reason.
     """
     from fleetpulse.plans.audit import run_outcomes
     from fleetpulse.sources.requests import parse_requests
     from fleetpulse.sources.samples import read_requests
 
     parsed = parse_requests(read_requests(spark, base))
-    if rejected_path:
-        parsed.filter(~F.col("valid")).write.mode("append").parquet(rejected_path)
+    add_missing(parsed.filter(~F.col("valid")), rejected_path or run_folder(spark, "rejected-requests"))
     return run_outcomes(parsed, read_samples(spark, base), cfg.hours)
 
 
@@ -381,9 +371,7 @@ def report_diff(spark, base, cfg: ReportConfig = DEFAULT) -> DataFrame:
     # Of a date's rows, the one saved last counts.
     saved = read_saved_reports(spark, base).withColumn("_stored", F.struct("saved_at", "report_id"))
     stored = latest_per_date(typed_history(saved))
-    ends = sorted(utc_micros(r[0]) for r in stored.select("Date").collect())  # a report a week
-    if not ends:
-        return diff(stored, stored)
+    ends = stored.select((F.unix_date("Date").cast("long") * F.lit(DAY_US)).alias(R.E))
     return diff(stored, report_rows_as_history(_drop_end(weekly_report_rows(spark, base, ends, cfg))))
 
 
@@ -612,14 +600,15 @@ def package_name_versions(spark, base) -> DataFrame:
 def response_decode(spark, base, quarantine_path=None, counts_path=None) -> DataFrame:
     """Result rows of every valid, successful saved response body.
 
-    Responses whose body is not valid JSON are written to quarantine_path, and
-    the number of bodies per status to counts_path. Both must be new folders.
+    Responses whose body is not valid JSON are added to quarantine_path, and the
+    number of bodies per status to counts_path; a rerun adds nothing. Both default
+    to new folders under the checkpoint folder.
     """
     from fleetpulse.sources.responses import decode_responses
     from fleetpulse.sources.samples import read_responses
 
     decoded = decode_responses(read_responses(spark, base))
-    _write_bodies(decoded, quarantine_path, counts_path)
+    _write_bodies(spark, decoded, quarantine_path, counts_path)
     return decoded.rows.select(
         "measure", "report_end", "hour", "kind", "attempt", "eval_ts", "_id", "email_domain", "name", "version",
         "reason", "value_text", "value",
@@ -634,11 +623,9 @@ def response_measures(spark, base) -> DataFrame:
     return measures(read_responses(spark, base))
 
 
-def _write_bodies(decoded, quarantine_path, counts_path) -> None:
-    if quarantine_path:
-        decoded.quarantine.write.parquet(quarantine_path)
-    if counts_path:
-        decoded.status_counts.write.parquet(counts_path)
+def _write_bodies(spark, decoded, quarantine_path, counts_path) -> None:
+    add_missing(decoded.quarantine, quarantine_path or run_folder(spark, "invalid-responses"))
+    add_missing(decoded.status_counts, counts_path or run_folder(spark, "response-counts"))
 
 
 def response_outcomes(spark, base, quarantine_path=None, counts_path=None) -> DataFrame:
@@ -650,7 +637,7 @@ def response_outcomes(spark, base, quarantine_path=None, counts_path=None) -> Da
     from fleetpulse.sources.samples import read_responses
 
     responses = read_responses(spark, base)
-    _write_bodies(decode_responses(responses.distinct()), quarantine_path, counts_path)
+    _write_bodies(spark, decode_responses(responses.distinct()), quarantine_path, counts_path)
     return outcomes(responses)
 
 
@@ -663,7 +650,7 @@ def response_weekly_report(spark, base, cfg: ReportConfig = DEFAULT) -> DataFram
         F.unix_micros("report_end").alias(R.E), "measure", "hour", "_id", "email_domain", "name", "version",
         F.nanvl("value", F.lit(None).cast("double")).alias("value"),
     )
-    return _drop_end(R.report_rows(ends, materialize(long, "response-measures"), cfg))
+    return _drop_end(R.report_rows(ends, long, cfg))
 
 
 # ---------------------------------------------------------------- feed landing and fleet views
@@ -672,22 +659,19 @@ def response_weekly_report(spark, base, cfg: ReportConfig = DEFAULT) -> DataFram
 def sample_landing(spark, base, path=None, quarantine_path=None) -> DataFrame:
     """The raw feed as clean, deduplicated rows partitioned by metric and day.
 
-    With `path`, the rows that the table there lacks are added to it, so a
-    rerun, also after a run that stopped half-way, gives the same table; it is
-    then read back. Rejected rows go to quarantine_path.
+    The rows that the table at path lacks are added to it, so a rerun, also after a
+    run that stopped half-way or on a grown feed, gives one row per sample; it is
+    then read back. Rejected rows are added to quarantine_path. Both default to
+    new folders under the checkpoint folder.
     """
     from fleetpulse.sources.landing import land_samples, write_landed
-    from fleetpulse.streaming.landing import LandingSink
+    from fleetpulse.streaming.landing import LandingSink, read_landed
 
     landed = land_samples(read_samples(spark, base))
-    if path:
-        write_landed(LandingSink(path, "").new_rows(spark, landed.rows), path)
-        if quarantine_path:
-            landed.rejected.write.mode("append").parquet(quarantine_path)
-        from fleetpulse.sources.landing import LANDED_COLUMNS
-
-        return spark.read.parquet(path).select(*LANDED_COLUMNS)
-    return landed.rows
+    path = path or run_folder(spark, "landed")
+    write_landed(LandingSink(path, "").new_rows(spark, landed.rows), path)
+    add_missing(landed.rejected, quarantine_path or run_folder(spark, "rejected-samples"))
+    return read_landed(spark, path)
 
 
 def sample_quality_summary(spark, base) -> DataFrame:
@@ -757,14 +741,6 @@ def adoption_forecast(spark, base, horizon: int = 4) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _run_folder(spark, label: str) -> str:
-    import uuid
-
-    from fleetpulse.session import checkpoint_dir
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/fleetpulse-{label}-{uuid.uuid4().hex}"
-
-
 def sample_stream_landing(spark, base, work_path=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the sample feed continuously (run here until the available files are done).
 
@@ -775,7 +751,7 @@ def sample_stream_landing(spark, base, work_path=None, max_files_per_trigger: in
     from fleetpulse.sources.landing import LANDED_COLUMNS
     from fleetpulse.streaming.landing import read_landed, run_landing_stream
 
-    work = (work_path or _run_folder(spark, "landing")).rstrip("/")
+    work = (work_path or run_folder(spark, "landing")).rstrip("/")
     run_landing_stream(spark, base, f"{work}/landed", f"{work}/checkpoint", f"{work}/quarantine",
                        file_glob="samples.parquet", max_files_per_trigger=max_files_per_trigger)
     return read_landed(spark, f"{work}/landed").select(*LANDED_COLUMNS)
@@ -786,7 +762,7 @@ def stream_hourly_measures(spark, base, report_end=DEFAULT_END, work_path=None,
     """Hourly measures for report_end kept current by a stream of samples."""
     from fleetpulse.streaming.measures import current_measures, run_measures_stream
 
-    work = (work_path or _run_folder(spark, "measures")).rstrip("/")
+    work = (work_path or run_folder(spark, "measures")).rstrip("/")
     run_measures_stream(spark, base, work, _one_end(report_end), cfg, file_glob="samples.parquet",
                         max_files_per_trigger=max_files_per_trigger)
     return _drop_end(current_measures(spark, f"{work}/measures"))
@@ -803,12 +779,12 @@ def stream_weekly_report(spark, base, report_ends=(DEFAULT_END, "2024-01-15", "2
     from fleetpulse.sources.history import read_history_table, save_report
     from fleetpulse.streaming.measures import current_measures, run_measures_stream
 
-    work = (work_path or _run_folder(spark, "report")).rstrip("/")
+    work = (work_path or run_folder(spark, "report")).rstrip("/")
     history = history_path or f"{work}/history"
     ends = sorted(utc_micros(e) for e in report_ends)
     run_measures_stream(spark, base, work, ends, cfg, file_glob="samples.parquet",
                         max_files_per_trigger=max_files_per_trigger, history_path=history,
-                        extract_path=extract_path)
+                        extract_path=extract_path, seed=lambda session: _clean_history(session, base))
     # Weeks no batch touched still get their (empty) row.
     stored = read_history_table(spark, history)
     have = set() if stored is None else {utc_micros(r["Date"]) for r in stored.select("Date").collect()}
@@ -818,7 +794,8 @@ def stream_weekly_report(spark, base, report_ends=(DEFAULT_END, "2024-01-15", "2
         if cur is None:
             cur = spark.createDataFrame([], "report_end_us long, measure string, hour int, _id string, "
                                             "email_domain string, name string, version string, value double")
-        save_report(spark, R.report_from_long(spark, cur, missing, cfg).drop(R.E), history, extract_path)
+        save_report(spark, R.report_rows(ends_table(spark, missing), cur, cfg).drop(R.E), history, extract_path,
+                    seed_history=_clean_history(spark, base))
     saved = read_history_table(spark, history)
     wanted = spark.createDataFrame([(e,) for e in ends], "e long")
     out = saved.join(wanted, F.unix_date("Date").cast("long") * F.lit(DAY_US) == F.col("e"), "left_semi")

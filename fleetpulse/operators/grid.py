@@ -16,15 +16,16 @@ before the shuffle.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.labels import clean_labels
-from fleetpulse.functions.timefmt import HOUR_US, MICROS, utc_datetime, utc_micros
+from fleetpulse.functions.timefmt import DAY_US, HOUR_US, MICROS, utc_datetime, utc_day, utc_micros
+
+# Report ends, each a midnight UTC: as epoch microseconds, or as a table of report_end_us.
+Ends = Sequence[int] | DataFrame
 
 
 def reach_steps(ts_us: Column, step: int, lookback: int) -> Column:
@@ -145,44 +146,62 @@ def instant_read(samples: DataFrame, t, offset: int = 0, lookback: int = 300, me
     return r.select("metric", "labels", F.timestamp_micros("ts_us").alias("ts"), "value")
 
 
-def ends_array(ends_us: Sequence[int]) -> Column:
-    return F.array(*[F.lit(int(e)).cast("long") for e in ends_us])
+def ends_table(spark: SparkSession, ends: Ends) -> DataFrame:
+    """The distinct report ends as a table of report_end_us."""
+    if not isinstance(ends, DataFrame):
+        ends = spark.createDataFrame([(int(e),) for e in ends], "report_end_us long")
+    return ends.select("report_end_us").distinct()
+
+
+def covered_days(ends: DataFrame, span_us: int) -> DataFrame:
+    """(day, report_end_us) for every UTC day that the span before a report end touches.
+
+    Report ends are midnights, so the calendar bounds this table: a few rows for
+    each day, small enough to send to every task.
+    """
+    end = F.col("report_end_us")
+    days = F.sequence(idiv(end - F.lit(span_us), DAY_US), idiv(end, DAY_US))
+    return F.broadcast(ends.select(end, F.explode(days).alias("day")).withColumn("day", F.date_from_unix_date(F.col("day").cast("int"))))
 
 
-def assign_hours(df: DataFrame, ends_us: Sequence[int], hours: int, t_col: str = "t_us") -> DataFrame:
+def assign_hours(df: DataFrame, ends: Ends, hours: int, t_col: str = "t_us") -> DataFrame:
     """Attach report_end_us and hour to each step row.
 
     Hour x of report end T holds the steps t with T - (x+1)h < t <= T - xh.
-    A step belongs to every listed report end whose span covers it, so
-    overlapping report ends are each complete; the list is a small literal
-    array, so this is a per-row generator and not a join.
+    A step belongs to every report end whose span covers it, so overlapping
+    report ends are each complete. Many report ends are joined by the day, whatever their number.
     """
     span = hours * HOUR_US
-    t = F.col(t_col)
-    if len(ends_us) == 1:
-        e = int(ends_us[0])
+    t, end = F.col(t_col), F.col("report_end_us")
+    if not isinstance(ends, DataFrame) and len(ends) == 1:
+        e = int(ends[0])
         out = df.filter((t > F.lit(e - span)) & (t <= F.lit(e))).withColumn("report_end_us", F.lit(e).cast("long"))
     else:
-        hits = F.filter(ends_array(ends_us), lambda e: (t > e - F.lit(span)) & (t <= e))
-        out = df.withColumn("report_end_us", F.explode(hits))
-    return out.withColumn("hour", idiv(F.col("report_end_us") - t, HOUR_US).cast("int"))
-
-
-def span_bounds(ends_us: Sequence[int], hours: int) -> tuple[int, int]:
-    """Smallest and largest step bound over all report ends: (lo, hi]."""
-    return min(ends_us) - hours * HOUR_US, max(ends_us)
-
-
-def within_spans(samples: DataFrame, ends_us: Sequence[int], span_us: int) -> DataFrame:
-    """Samples in the span before any report end, so that what lies between distant ones is never read or shuffled."""
-    runs: list[list[int]] = []
-    for end in sorted(set(ends_us)):
-        if runs and end - span_us <= runs[-1][1]:
-            runs[-1][1] = end
-        else:
-            runs.append([end - span_us, end])
-    if len(runs) < 2:
-        return samples
-    ts = F.col("ts")
-    inside = [(ts > F.lit(utc_datetime(a))) & (ts <= F.lit(utc_datetime(b))) for a, b in runs]
-    return samples.filter(reduce(operator.or_, inside))
+        days = covered_days(ends_table(df.sparkSession, ends), span).withColumnRenamed("day", "end_day")
+        same = (utc_day(F.timestamp_micros(t)) == F.col("end_day")) & (t > end - F.lit(span)) & (t <= end)
+        out = df.join(days, same).drop("end_day")
+    return out.withColumn("hour", idiv(end - t, HOUR_US).cast("int"))
+
+
+def span_bounds(ends: Ends, hours: int) -> tuple[int, int]:
+    """Smallest and largest step bound over all report ends: (lo, hi]; (0, 0] without any."""
+    if isinstance(ends, DataFrame):
+        first, last = ends.agg(F.min("report_end_us"), F.max("report_end_us")).first()
+    else:
+        first, last = min(ends, default=None), max(ends, default=None)
+    return (0, 0) if first is None else (first - hours * HOUR_US, last)
+
+
+def within_spans(samples: DataFrame, ends: Ends, span_us: int) -> DataFrame:
+    """Samples in the span before any report end, so that what lies between distant ones is never shuffled.
+
+    On a landed table the days asked for also prune its partitions.
+    """
+    if not isinstance(ends, DataFrame):
+        known = sorted(set(ends))
+        if all(b - a <= span_us for a, b in zip(known, known[1:])):
+            return samples
+    days = covered_days(ends_table(samples.sparkSession, ends), span_us).withColumnRenamed("day", "end_day")
+    ts, end = F.unix_micros("ts"), F.col("report_end_us")
+    day = F.col("day") if "day" in samples.columns else utc_day("ts")
+    return samples.join(days, (day == F.col("end_day")) & (ts > end - F.lit(span_us)) & (ts <= end), "left_semi")

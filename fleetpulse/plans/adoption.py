@@ -45,7 +45,7 @@ def version_rollout(rs: ReportSets) -> DataFrame:
     An hour belongs to the UTC day on which it starts. Names without a version
     count only among the package's clusters.
     """
-    active = rs.active().join(rs.cluster_ids("has_m1"), HK, "left_semi")
+    active = rs.active("has_m1")
     starts = F.timestamp_micros(F.col(E) - (F.col("hour") + F.lit(1)) * F.lit(HOUR_US))
     daily = active.select(
         package_name("name").alias("package"), split_version("name").alias("version"), utc_day(starts).alias("day"), "_id"

@@ -125,24 +125,20 @@ def approx_customer_counts(long: DataFrame, rsd: float = 0.01) -> DataFrame:
     Same sets as the exact counts, but every distinct count is a mergeable
     HyperLogLog++ sketch, so there is no distinct-key shuffle.
     """
-    from fleetpulse.plans.report import HK, ReportSets
+    from fleetpulse.plans.report import ReportSets
 
     rs = ReportSets(long)
-    m1 = rs.m1
-    both = rs.clusters.filter(F.col("has_m2") & F.col("has_m4")).select(*HK)
-    total = m1.groupBy(E).agg(
-        (F.approx_count_distinct("email_domain", rsd) + F.max(F.col("email_domain").isNull().cast("int"))).alias(
-            "total_customers"
-        )
-    )
-    olm = m1.join(both, HK, "left_semi").groupBy(E).agg(
-        F.approx_count_distinct("email_domain", rsd).alias("olm_customers")
+    both = F.col("_id").isNotNull() & F.col("has_m2") & F.col("has_m4")
+    m1 = rs.clusters.select(E, both.alias("both"), F.explode("domains").alias("email_domain"))
+    customers = m1.groupBy(E).agg(
+        (F.approx_count_distinct("email_domain", rsd) + F.max(F.col("email_domain").isNull().cast("int"))).alias("total_customers"),
+        F.approx_count_distinct(F.when(F.col("both"), F.col("email_domain")), rsd).alias("olm_customers"),
     )
     coh = rs.clusters.groupBy(E).agg(
         F.approx_count_distinct(F.when(F.col("platform"), F.col("_id")), rsd).alias("olm_clusters"),
         F.approx_count_distinct(F.when(F.col("optional"), F.col("_id")), rsd).alias("optional_clusters"),
     )
-    return total.join(olm, E, "full").join(coh, E, "full")
+    return customers.join(coh, E, "full")
 
 
 def usage_anomalies(gauges: DataFrame, threshold: float = 3.0, least_spread: float = 0.05) -> DataFrame:

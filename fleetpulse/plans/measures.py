@@ -35,9 +35,11 @@ from fleetpulse import config as C
 from fleetpulse.config import DEFAULT, GAUGES, ReportConfig
 from fleetpulse.functions.labels import label_value
 from fleetpulse.functions.patterns import full_match
-from fleetpulse.functions.timefmt import HOUR_US, MICROS
+from fleetpulse.functions.timefmt import DAY_US, HOUR_US, MICROS
 from fleetpulse.operators.grid import (
+    Ends,
     assign_hours,
+    ceil_step,
     latest_by_ts,
     latest_per_step,
     prepare_samples,
@@ -91,30 +93,39 @@ def is_retired(cfg: ReportConfig):
     return full_match("reason", cfg.retired_reasons)
 
 
-def report_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT, metrics=None) -> DataFrame:
-    """Step grid of the report metrics over every report end's span.
-
-    Columns: report_end_us, hour, metric, labels, t_us, ts_us, value, plus the
-    label columns of with_label_columns.
-    """
-    lo, hi = span_bounds(ends_us, cfg.hours)
-    near = within_spans(samples, ends_us, cfg.hours * HOUR_US + cfg.lookback * MICROS)
-    df = prepare_samples(near, metrics or REPORT_METRICS, lo - cfg.lookback * MICROS, hi)
-    g = latest_per_step(df, ["metric", "labels"], cfg.step, cfg.lookback)
-    return with_label_columns(assign_hours(g, ends_us, cfg.hours))
+def _last_values(samples: DataFrame, ends: Ends, cfg: ReportConfig, metrics: Sequence[str]) -> DataFrame:
+    """Step grid of the metrics over every report end's span: metric, labels, t_us, ts_us, value."""
+    lo, hi = span_bounds(ends, cfg.hours)
+    near = within_spans(samples, ends, cfg.hours * HOUR_US + cfg.lookback * MICROS)
+    df = prepare_samples(near, metrics, lo - cfg.lookback * MICROS, hi)
+    return latest_per_step(df, ["metric", "labels"], cfg.step, cfg.lookback)
 
 
-def steps_seen(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT, metrics=VALUELESS) -> DataFrame:
-    """The steps that samples reach: as report_grid, but without values, and a step may come more than once.
+def _reached_steps(samples: DataFrame, ends: Ends, cfg: ReportConfig, metrics: Sequence[str]) -> DataFrame:
+    """The steps that samples reach: metric, labels, t_us; a step may come more than once.
 
     A series has a value at a step exactly if some sample of it reaches the
     step, so where the value doesn't matter nothing needs to be shuffled by series.
     """
-    lo, hi = span_bounds(ends_us, cfg.hours)
+    lo, hi = span_bounds(ends, cfg.hours)
     look_us = cfg.lookback * MICROS
-    df = samples_between(within_spans(samples, ends_us, cfg.hours * HOUR_US + look_us), metrics, lo - look_us, hi)
-    stepped = df.select("metric", "labels", F.explode(reach_steps(F.unix_micros("ts"), cfg.step, cfg.lookback)).alias("t_us"))
-    return with_label_columns(assign_hours(stepped, ends_us, cfg.hours))
+    df = samples_between(within_spans(samples, ends, cfg.hours * HOUR_US + look_us), metrics, lo - look_us, hi)
+    return df.select("metric", "labels", F.explode(reach_steps(F.unix_micros("ts"), cfg.step, cfg.lookback)).alias("t_us"))
+
+
+def report_grid(samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT, metrics=None) -> DataFrame:
+    """Step grid of the report metrics over every report end's span.
+
+    Columns: report_end_us, hour, metric, labels, t_us, ts_us, value, plus the
+    label columns of with_label_columns.
+    """
+    grid = _last_values(samples, ends, cfg, metrics or REPORT_METRICS)
+    return with_label_columns(assign_hours(grid, ends, cfg.hours))
+
+
+def steps_seen(samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT, metrics=VALUELESS) -> DataFrame:
+    """The steps that samples reach: as report_grid, but without values, and a step may come more than once."""
+    return with_label_columns(assign_hours(_reached_steps(samples, ends, cfg, metrics), ends, cfg.hours))
 
 
 @dataclass
@@ -170,8 +181,8 @@ def measures_from_grid(grid: DataFrame, seen: DataFrame, cfg: ReportConfig = DEF
     )
 
 
-def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """All ten measures from one pass over the grid: report_end_us plus LONG_COLUMNS.
+def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT, at: Sequence[str] = ("report_end_us", "hour")) -> DataFrame:
+    """All ten measures from one pass over the grid: the columns ``at``, which name an hour, and LONG_COLUMNS.
 
     Each grid row is tagged with the measures it feeds (a platform row that is
     retired feeds two), then one aggregation per level builds every measure:
@@ -194,14 +205,13 @@ def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         metric_to_measure[metric],
     )
     # A plain explode followed by a null filter stays inside generated code.
-    tagged = grid.select("report_end_us", "hour", "_id", "email_domain", "name", "version", "t_us", "value",
+    tagged = grid.select(*at, "_id", "email_domain", "name", "version", "t_us", "value",
                          F.explode(tags).alias("measure")).filter(F.col("measure").isNotNull())
     meas = F.col("measure")
     gauge = meas.isin(list(GAUGES))
     keyed = tagged.select(
-        "report_end_us",
+        *at,
         "measure",
-        "hour",
         "_id",
         F.when(meas == "email_clusters", F.col("email_domain")).alias("email_domain"),
         F.when(meas.isin("olm_operators", "olm_retired", "csv_operators", "retired_operators"),
@@ -210,7 +220,7 @@ def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         F.when(gauge, F.col("t_us")).alias("t_us"),
         F.when(gauge, F.col("value")).alias("value"),
     )
-    keys = ["report_end_us", "measure", "hour", "_id", "email_domain", "name", "version"]
+    keys = [*at, "measure", "_id", "email_domain", "name", "version"]
     per_step = keyed.groupBy(*keys, "t_us").agg(F.sum("value").alias("v"))
     hourly = per_step.groupBy(*keys).agg(F.avg("v").alias("v"))
     value = F.col("v") / divisor[meas]
@@ -218,32 +228,34 @@ def measures_long(grid: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
 
 def hourly_measures_long(
-    samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT, metrics: Sequence[str] | None = None
+    samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT, metrics: Sequence[str] | None = None
 ) -> DataFrame:
     """The ten windowed hourly measures for each report end, in the long layout.
 
     With ``metrics``, only those are read, and only the measures that they feed have rows.
     """
     metrics = list(metrics or REPORT_METRICS)
-    columns = ["report_end_us", "hour", "metric", "_id", "email_domain", "name", "version", "reason", "t_us"]
     parts = []
     if valued := [m for m in metrics if m not in VALUELESS]:
-        parts.append(report_grid(samples, ends_us, cfg, valued).select(*columns, "value"))
+        parts.append(_last_values(samples, ends, cfg, valued).select("metric", "labels", "t_us", "value"))
     if valueless := [m for m in metrics if m in VALUELESS]:
-        parts.append(steps_seen(samples, ends_us, cfg, valueless).select(*columns, F.lit(None).cast("double").alias("value")))
-    return measures_long(reduce(DataFrame.unionByName, parts), cfg)
+        parts.append(_reached_steps(samples, ends, cfg, valueless).withColumn("value", F.lit(None).cast("double")))
+    steps = reduce(DataFrame.unionByName, parts)
+    # Report ends are midnights, so their hours are those of the clock: each is worked out once, for all report ends.
+    hours = measures_long(with_label_columns(steps).withColumn("hour_us", ceil_step(F.col("t_us"), HOUR_US)), cfg, ["hour_us"])
+    return assign_hours(hours, ends, cfg.hours, "hour_us").select("report_end_us", *LONG_COLUMNS)
 
 
-def hourly_measures(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> Measures:
+def hourly_measures(samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT) -> Measures:
     """The ten windowed hourly measures for each report end, as separate sets.
 
     Each set filters the grid on its own metric, so a query that needs one
     set reads only that metric's rows from the scan.
     """
-    return measures_from_grid(report_grid(samples, ends_us, cfg), steps_seen(samples, ends_us, cfg), cfg)
+    return measures_from_grid(report_grid(samples, ends, cfg), steps_seen(samples, ends, cfg), cfg)
 
 
-def point_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
+def point_grid(samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Each series' reading at the single instant of every hour, as fallback readings.
 
     The instant of hour x is T - 1s for x = 0 and T - x hours otherwise; each
@@ -252,36 +264,19 @@ def point_grid(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = D
     this is again a generator plus one aggregation, not a join.
     """
     look_us = cfg.lookback * MICROS
-    lo = min(ends_us) - (cfg.hours - 1) * HOUR_US - look_us
-    hi = max(ends_us)
-    df = prepare_samples(samples, REPORT_METRICS, lo, hi)
-    # Candidate instants: the hour marks in [ts, ts + lookback) and T - 1s.
-    ts = F.col("ts_us")
-    first_mark = ts + F.pmod(-ts, F.lit(HOUR_US))
-    cands = [first_mark + F.lit(i * HOUR_US) for i in range(max(1, -(-cfg.lookback // 3600)) + 1)]
-    ends = F.array(*[F.lit(int(e)).cast("long") for e in ends_us])
-    instants = F.array_distinct(
-        F.concat(
-            F.filter(F.array(*cands), lambda t: t < ts + F.lit(look_us)),
-            F.filter(F.transform(ends, lambda e: e - F.lit(MICROS)), lambda t: (t >= ts) & (t < ts + F.lit(look_us))),
-        )
-    )
+    lo, hi = span_bounds(ends, cfg.hours)
+    df = prepare_samples(samples, REPORT_METRICS, lo + HOUR_US - look_us, hi)
+    # The instants that a sample can serve: full hours, and the last second of a day.
+    ts, second = F.col("ts_us"), F.lit(MICROS)
+    marks = [ceil_step(ts, HOUR_US) + F.lit(i * HOUR_US) for i in range(look_us // HOUR_US + 1)]
+    marks += [ceil_step(ts + second, DAY_US) - second + F.lit(i * DAY_US) for i in range(look_us // DAY_US + 1)]
+    instants = F.filter(F.array(*marks), lambda t: t < ts + F.lit(look_us))
     stepped = df.select("metric", "labels", "ts_us", "value", F.explode(instants).alias("t_us"))
-    g = latest_by_ts(stepped, ["metric", "labels", "t_us"])
-    # Instant of hour x for end e: e - 1s when x = 0, else e - x h.
-    span = (cfg.hours - 1) * HOUR_US
-    t = F.col("t_us")
-    hits = F.filter(
-        ends,
-        lambda e: (t == e - F.lit(MICROS)) | ((t <= e - F.lit(HOUR_US)) & (t >= e - F.lit(span)) & (F.pmod(e - t, F.lit(HOUR_US)) == 0)),
-    )
-    g = g.withColumn("report_end_us", F.explode(hits))
-    g = g.withColumn(
-        "hour", F.when(t == F.col("report_end_us") - F.lit(MICROS), F.lit(0)).otherwise(
-            ((F.col("report_end_us") - t) / F.lit(HOUR_US)).cast("int")
-        )
-    )
-    return with_label_columns(g)
+    read = assign_hours(latest_by_ts(stepped, ["metric", "labels", "t_us"]), ends, cfg.hours)
+    # Hour 0 is read in its last second, the others at their end.
+    last = F.col("report_end_us") - second
+    wanted = (F.col("t_us") == F.when(F.col("hour") == 0, last).otherwise(F.col("report_end_us") - F.col("hour") * F.lit(HOUR_US)))
+    return with_label_columns(read.filter(wanted))
 
 
 def gap_fill(window_long: DataFrame, point_long: DataFrame) -> DataFrame:
@@ -304,10 +299,10 @@ def series_presence(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFAULT
     return g.groupBy("metric", "labels", "hour").agg(F.count("*").alias("steps"))
 
 
-def point_measures_long(samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT) -> DataFrame:
+def point_measures_long(samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The ten measures from the instant readings, in the long layout.
 
     The same tagging and aggregation as the windowed measures: with one
     instant per hour, a gauge's hourly value is the cluster's summed reading.
     """
-    return measures_long(point_grid(samples, ends_us, cfg), cfg)
+    return measures_long(point_grid(samples, ends, cfg), cfg).select("report_end_us", *LONG_COLUMNS)

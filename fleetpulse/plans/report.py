@@ -12,16 +12,14 @@ range of weeks. Within an hour:
 
 Memberships are computed as aggregations of flags per (_id, name) and per
 (report_end_us, hour, _id) rather than as joins, so a cluster counts once per
-cohort and hour however many rows qualify it, and the five gauges ride along
-in the same cluster-hour row. All final aggregates are two-level (per
+cohort and hour however many rows qualify it. Gauges, customers and active
+packages ride along in the same cluster-hour row. All final aggregates are two-level (per
 cluster, then per report end) and run with partial aggregation, so a cluster
 or package holding a large share of rows never lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from fleetpulse.config import DEFAULT, REPORT_COLUMNS, ReportConfig
 from fleetpulse.functions.names import numeric_version_key, package_name, split_version
 from fleetpulse.functions.timefmt import format_report_date
 from fleetpulse.operators.fold import reaveraging_fold
+from fleetpulse.operators.grid import Ends, ends_table
 from fleetpulse.plans.measures import hourly_measures_long
 from fleetpulse.session import materialize
 
@@ -64,64 +63,51 @@ BUCKET_COLUMNS = ["avg_cluster", "clusters_one", "clusters_twoToFour", "clusters
 PACKAGE_MEASURES = ["olm_operators", "csv_operators", "retired_operators"]
 
 
-def _long_sets(long: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Name-level flags and cluster-hour flags from the long measures table.
-
-    names:    report_end_us, hour, _id, name, in_m2, in_m4, in_m5
-    clusters: report_end_us, hour, _id, has_m1, has_m2, has_m4, platform,
-              optional, and the five hourly gauges as columns
-
-    Membership tests become aggregations instead of joins: a name is retired
-    in an hour when any retired row shares its (_id, name), and a cluster is
-    in a cohort when any of its rows qualifies it.
-    """
+def component_flags(long: DataFrame) -> DataFrame:
+    """report_end_us, hour, _id, name, and whether that component is in M2, M4 and M5 there."""
     meas = F.col("measure")
-    names = (
+    return (
         long.filter(meas.isin(PACKAGE_MEASURES))
         .groupBy(*HK, "name")
-        .agg(
-            F.bool_or(meas == "olm_operators").alias("in_m2"),
-            F.bool_or(meas == "csv_operators").alias("in_m4"),
-            F.bool_or(meas == "retired_operators").alias("in_m5"),
-        )
-    )
-    false = F.lit(False)
-    null_d = F.lit(None).cast("double")
-    from_names = names.select(
-        *HK,
-        F.lit(None).cast("string").alias("measure"),
-        null_d.alias("value"),
-        "in_m2",
-        "in_m4",
-        (F.col("in_m2") & ~F.col("in_m5")).alias("platform_ok"),
-        (F.col("in_m4") & ~F.col("in_m5")).alias("active_ok"),
+        .agg(*[F.bool_or(meas == m).alias(flag) for m, flag in zip(PACKAGE_MEASURES, ("in_m2", "in_m4", "in_m5"))])
     )
-    from_rest = long.filter(meas.isin(["email_clusters"] + list(GAUGE_PREFIX))).select(
-        *HK, "measure", "value", false.alias("in_m2"), false.alias("in_m4"), false.alias("platform_ok"),
-        false.alias("active_ok"),
+
+
+def cluster_hours(long: DataFrame) -> DataFrame:
+    """One row per cluster and hour with all that a report needs of it.
+
+    Columns: report_end_us, hour, _id; has_m1, has_m2, has_m4; platform and
+    optional, the cohorts; the hourly gauges; domains, the customers of its M1
+    rows; active, the names of its active packages.
+
+    Rows are grouped by component first and by cluster then, so that membership
+    tests are aggregations and later figures need no joins. A name is retired in an hour if
+    any retired row shares its (_id, name). A row lists one cluster's components in one hour.
+    """
+    meas = F.col("measure")
+    is_m1 = meas == "email_clusters"
+    per_name = long.withColumn("domain", F.when(is_m1, F.col("email_domain"))).groupBy(*HK, "name", "domain").agg(
+        F.bool_or(is_m1).alias("in_m1"),
+        *[F.bool_or(meas == m).alias(flag) for m, flag in zip(PACKAGE_MEASURES, ("in_m2", "in_m4", "in_m5"))],
+        *[F.max(F.when(meas == g, F.col("value"))).alias(g) for g in GAUGE_PREFIX],
     )
-    ch = from_names.unionByName(from_rest).groupBy(*HK).agg(
-        F.bool_or(F.col("measure") == "email_clusters").alias("has_m1"),
-        F.bool_or("in_m2").alias("has_m2"),
-        F.bool_or("in_m4").alias("has_m4"),
-        F.bool_or("platform_ok").alias("platform_ok"),
-        F.bool_or("active_ok").alias("active_ok"),
-        *[F.max(F.when(F.col("measure") == g, F.col("value"))).alias(g) for g in GAUGE_PREFIX],
+    live = ~F.col("in_m5")
+    hours = per_name.groupBy(*HK).agg(
+        *[F.bool_or(f"in_{m}").alias(f"has_{m}") for m in ("m1", "m2", "m4")],
+        F.bool_or(F.col("in_m2") & live).alias("live_platform"),
+        F.collect_list(F.when(F.col("in_m4") & live, F.struct("name"))).alias("active"),
+        F.collect_list(F.when(F.col("in_m1"), F.struct("domain"))).alias("domains"),
+        *[F.max(g).alias(g) for g in GAUGE_PREFIX],
     )
-    known = F.col("_id").isNotNull()
-    has_m1 = F.coalesce(F.col("has_m1"), false)
-    clusters = ch.select(
-        *HK,
-        has_m1.alias("has_m1"),
-        F.coalesce(F.col("has_m2"), false).alias("has_m2"),
-        F.coalesce(F.col("has_m4"), false).alias("has_m4"),
-        (known & has_m1 & F.coalesce(F.col("platform_ok"), false)).alias("platform"),
-        (known & has_m1 & F.coalesce(F.col("has_m2"), false) & F.coalesce(F.col("active_ok"), false)).alias(
-            "optional"
-        ),
+    member = F.col("_id").isNotNull() & F.col("has_m1")
+    return hours.select(
+        *HK, "has_m1", "has_m2", "has_m4",
+        (member & F.col("live_platform")).alias("platform"),
+        (member & F.col("has_m2") & (F.size("active") > 0)).alias("optional"),
         *GAUGE_PREFIX,
+        F.col("domains.domain").alias("domains"),
+        F.col("active.name").alias("active"),
     )
-    return names, clusters
 
 
 class ReportSets:
@@ -129,20 +115,17 @@ class ReportSets:
 
     def __init__(self, long: DataFrame):
         self.long = long
-        self.names, self.clusters = _long_sets(long)
-        self.m1 = long.filter(F.col("measure") == "email_clusters").select(*HK, "email_domain")
+        self.names, self.clusters = component_flags(long), cluster_hours(long)
 
     def written(self) -> ReportSets:
-        """The same sets with the tables written once, for a report whose many figures all read them."""
-        self.names, self.clusters = materialize(self.names, "names"), materialize(self.clusters, "cluster-hours")
+        """The same sets with the cluster-hours written once, for a report whose figures all read them."""
+        self.clusters = materialize(self.clusters, "cluster-hours")
         return self
 
-    def active(self) -> DataFrame:
-        """Active package rows: report_end_us, hour, _id, name."""
-        return self.names.filter(F.col("in_m4") & ~F.col("in_m5")).select(*HK, "name")
-
-    def cluster_ids(self, flag: str) -> DataFrame:
-        return self.clusters.filter(F.col(flag)).select(*HK)
+    def active(self, flag: str) -> DataFrame:
+        """Active packages of known clusters with the flag: report_end_us, hour, _id, name, domains."""
+        known = self.clusters.filter(F.col("_id").isNotNull() & F.col(flag))
+        return known.select(*HK, F.explode("active").alias("name"), "domains")
 
 
 def cohorts_from_sets(rs: ReportSets) -> DataFrame:
@@ -154,26 +137,20 @@ def cohorts_from_sets(rs: ReportSets) -> DataFrame:
 
 
 def customer_counts(rs: ReportSets) -> DataFrame:
-    """total_customers and olm_customers per report end (ends without rows are absent).
-
-    M1 rows are left-joined to their cluster-hour flags once, and both counts
-    come from the same aggregate.
-    """
-    flags = rs.clusters.select(*HK, (F.col("has_m2") & F.col("has_m4")).alias("_both"))
-    m1 = rs.m1.join(flags, HK, "left").select(
-        E, "email_domain", F.coalesce(F.col("_both"), F.lit(False)).alias("_both")
-    )
-    per_domain = m1.groupBy(E, "email_domain").agg(F.bool_or("_both").alias("_both"))
+    """total_customers and olm_customers per report end (ends without rows are absent)."""
+    both = F.col("_id").isNotNull() & F.col("has_m2") & F.col("has_m4")
+    rows = rs.clusters.select(E, both.alias("_both"), F.explode("domains").alias("domain"))
+    per_domain = rows.groupBy(E, "domain").agg(F.bool_or("_both").alias("_both"))
     return per_domain.groupBy(E).agg(
         F.count("*").cast("long").alias("total_customers"),
-        F.count_if(F.col("_both") & F.col("email_domain").isNotNull()).alias("olm_customers"),
+        F.count_if(F.col("_both") & F.col("domain").isNotNull()).alias("olm_customers"),
     )
 
 
 def unique_operators(rs: ReportSets) -> DataFrame:
     """Distinct (package, domain) pairs of active packages on platform clusters."""
-    act = rs.active().join(rs.cluster_ids("has_m2"), HK, "left_semi")
-    pairs = act.join(rs.m1, HK, "inner").select(E, package_name("name").alias("package"), "email_domain").distinct()
+    packages = rs.active("has_m2").select(E, package_name("name").alias("package"), "domains").distinct()
+    pairs = packages.select(E, "package", F.explode("domains").alias("domain")).distinct()
     return pairs.groupBy(E).agg(F.count("*").alias("unique_operators"))
 
 
@@ -244,8 +221,7 @@ def operator_versions(rs: ReportSets, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
     Columns: report_end_us, _id, package, version (null when no version).
     """
-    act = rs.active().join(rs.cluster_ids("has_m1"), HK, "left_semi")
-    named = act.select(E, "_id", package_name("name").alias("package"), split_version("name").alias("version"))
+    named = rs.active("has_m1").select(E, "_id", package_name("name").alias("package"), split_version("name").alias("version"))
     return named.groupBy(E, "_id", "package").agg(_max_version("version", cfg).alias("version"))
 
 
@@ -300,17 +276,6 @@ def platform_versions(long: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame
     return live.groupBy(E, "_id").agg(_max_version("version", cfg).alias("version"))
 
 
-def ends_frame(spark: SparkSession, ends_us: Sequence[int]) -> DataFrame:
-    return spark.createDataFrame([(int(e),) for e in ends_us], f"{E} long")
-
-
-def report_from_long(
-    spark: SparkSession, long: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT
-) -> DataFrame:
-    """One report row for each listed report end; see report_rows."""
-    return report_rows(ends_frame(spark, ends_us), long, cfg)
-
-
 def report_rows(ends: DataFrame, long: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One report row per row of ends (report_end_us), in the 26-column order.
 
@@ -318,7 +283,7 @@ def report_rows(ends: DataFrame, long: DataFrame, cfg: ReportConfig = DEFAULT) -
     without data still gets its row: counts 0, means null.
     """
     rs = ReportSets(long).written()
-    ov = materialize(operator_versions(rs, cfg), "package-versions")
+    ov = operator_versions(rs, cfg)
     parts = [
         customer_counts(rs),
         unique_operators(rs),
@@ -340,15 +305,12 @@ def report_rows(ends: DataFrame, long: DataFrame, cfg: ReportConfig = DEFAULT) -
     return out.select(E, *cols)
 
 
-def weekly_reports(
-    spark: SparkSession, samples: DataFrame, ends_us: Sequence[int], cfg: ReportConfig = DEFAULT
-) -> DataFrame:
+def weekly_reports(spark: SparkSession, samples: DataFrame, ends: Ends, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Report rows for every report end, from raw samples, in one job.
 
     Columns: report_end_us then the 26 report columns.
     """
-    long = materialize(hourly_measures_long(samples, ends_us, cfg), "hourly-measures")
-    return report_from_long(spark, long, ends_us, cfg)
+    return report_rows(ends_table(spark, ends), hourly_measures_long(samples, ends, cfg), cfg)
 
 
 def cohort_membership_changes(rs: ReportSets, week_us: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,20 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A new folder's path under the checkpoint folder, for what one run writes."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/fleetpulse-{label}-{uuid.uuid4().hex}"
+
+
+def add_missing(df, path: str) -> None:
+    """Append to the table at path the rows of df that it lacks, so that a rerun adds nothing."""
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        df = df.exceptAll(spark.read.schema(df.schema).parquet(path))
+    df.write.mode("append").parquet(path)
+
+
 def materialize(df, label: str = "stage"):
     """Write df once to a fresh folder under the checkpoint dir and read it back.
 
@@ -66,10 +81,6 @@ def materialize(df, label: str = "stage"):
     a lost executor costs a re-read rather than a recomputation from the raw
     feed. The folder is new for each call, so nothing existing is replaced.
     """
-    import uuid
-
-    spark = df.sparkSession
-    root = checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/fleetpulse-{label}-{uuid.uuid4().hex}"
+    path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)

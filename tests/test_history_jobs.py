@@ -96,9 +96,54 @@ def test_weekly_report_saves_only_when_asked(spark, small, scratch):
     assert [x.split(",")[0] for x in lines[-2:]] == ["1/8/2024", "1/15/2024"] and len(lines) == len(old) + 3
 
 
-def test_landing_twice_gives_the_same_table(spark, small, scratch):
-    first = jobs.sample_landing(spark, small, path=f"{scratch}/landed").count()
-    assert jobs.sample_landing(spark, small, path=f"{scratch}/landed").count() == first > 0
+def test_saves_at_the_same_time_keep_all_rows(spark, small, scratch, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from fleetpulse.sources import history
+
+    old = jobs._clean_history(spark, small)
+    monkeypatch.setattr(history, "report_rows_as_history", lambda rows: rows)
+    weeks = [f"2030-01-{day:02d}" for day in (7, 14, 21, 28)]
+    save = lambda day: history.save_report(spark, old.limit(1).withColumn("Date", F.to_date(F.lit(day))), f"{scratch}/h", seed_history=old)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(save, weeks))
+    dates = {str(r.Date) for r in history.read_history_table(spark, f"{scratch}/h").collect()}
+    assert dates == {str(r.Date) for r in old.collect()} | set(weeks)
+
+
+def test_a_stream_that_saves_first_keeps_the_old_reports(spark, small, scratch):
+    streamed = jobs.stream_weekly_report(spark, small, work_path=f"{scratch}/work", history_path=f"{scratch}/h").collect()
+    assert [r.Date for r in sorted(streamed, key=lambda r: int(r.Date.split("/")[1]))] == ["1/8/2024", "1/15/2024", "1/22/2024", "1/29/2024"]
+    batch = {tuple(r) for r in jobs.weekly_report_range(spark, small).collect()}
+    close = lambda a, b: all(x == y or (isinstance(x, float) and math.isclose(x, y)) for x, y in zip(a, b, strict=True))
+    assert all(any(close(r, s) for s in batch) for r in map(tuple, streamed))
+    merged = jobs.history_merge(spark, small, "2024-02-05", history_path=f"{scratch}/h")
+    assert merged.count() == jobs._clean_history(spark, small).count() + 5
+
+
+def test_landing_a_grown_feed_gives_one_row_per_sample(spark, small, scratch):
+    feed = jobs.read_samples(spark, small)
+    nobody = feed.limit(3).withColumn("labels", F.slice("labels", 1, 0))  # made up: samples that name no cluster
+    feed.unionByName(nobody).write.parquet(f"{scratch}/feed/samples.parquet")
+    land = lambda: jobs.sample_landing(spark, f"{scratch}/feed", path=f"{scratch}/landed", quarantine_path=f"{scratch}/rejected")
+    first = land().count()
+    assert land().count() == first > 0 and spark.read.parquet(f"{scratch}/rejected").count() == 3
+    earlier = feed.limit(50).withColumn("received", F.expr("received - interval 1 day"))
+    earlier.write.mode("append").parquet(f"{scratch}/feed/samples.parquet")
+    again = land()
+    assert again.count() == first
+    assert sorted(map(str, again.collect())) == sorted(map(str, jobs.sample_landing(spark, f"{scratch}/feed").collect()))
+
+
+def test_rejects_are_kept_once(spark, small, scratch):
+    for _ in range(2):
+        jobs.report_run_outcomes(spark, small, f"{scratch}/requests").count()
+        jobs.response_decode(spark, small, f"{scratch}/bodies", f"{scratch}/counts").count()
+    requests = jobs.report_run_outcomes(spark, small).filter("outcome = 'rejected'")
+    assert sorted(r.request_id for r in spark.read.parquet(f"{scratch}/requests").collect()) == sorted(r.request_id for r in requests.collect())
+    counts = {r.status: r.bodies for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    assert counts["invalid"] == spark.read.parquet(f"{scratch}/bodies").count() > 0
+    assert sum(counts.values()) == spark.read.parquet(f"{small}/responses.parquet").count()
 
 
 def test_a_replayed_batch_counts_once(spark, small, scratch, monkeypatch):

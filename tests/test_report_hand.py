@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixtures import EXPECTED_REPORT, T, hand_samples
 from fleetpulse.config import DEFAULT, REPORT_NAMES
-from fleetpulse.functions.timefmt import utc_micros
+from fleetpulse.functions.timefmt import DAY_US, utc_micros
 from fleetpulse.plans import measures as MS
 from fleetpulse.plans import report as R
 
@@ -111,3 +111,17 @@ def test_a_rollback_is_no_upgrade(spark):
     extra = spark.createDataFrame([sample("csv_succeeded", labels(_id="c3", name="mq.v0.4.0"), HOUR0, 1)], SAMPLES_SCHEMA)
     long = MS.hourly_measures_long(hand_samples(spark).unionByName(extra), [utc_micros(T)])
     assert R.package_upgrades(R.ReportSets(long)).count() == 0
+
+
+def test_any_number_of_report_ends(spark):
+    """A report for every day of three years, in one plan of fixed size."""
+    ends = lambda first, last: spark.range(first, last).select((F.lit(utc_micros(T)) + F.col("id") * F.lit(DAY_US)).alias(R.E))
+    samples = hand_samples(spark)
+    reports = R.weekly_reports(spark, samples, ends(-1000, 100))
+    rows = {r[R.E]: r for r in reports.collect()}
+    assert len(rows) == 1100
+    for days in (-400, 0, 3, 6, 7, 99):
+        end = utc_micros(T) + days * DAY_US
+        assert list(rows[end]) == pytest.approx(list(R.weekly_reports(spark, samples, [end]).first()))
+    size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString().splitlines())
+    assert size(reports) == size(R.weekly_reports(spark, samples, ends(0, 2)))
