@@ -67,3 +67,24 @@ def test_measures_stream_equals_batch(spark, small, scratch):
     streamed = current_measures(spark, f"{work}/measures")
     batch = hourly_measures_long(read_samples(spark, small), ends)
     assert same(spark_rows(streamed), spark_rows(batch))
+
+
+def test_a_late_sample_recomputes_only_its_cluster_hours(spark, small, scratch):
+    """Samples of two clusters and many hours; a made-up late one changes a single cluster-hour."""
+    from fixtures import T, hand_samples
+    from fleetpulse.plans.measures import hourly_measures_long
+    from fleetpulse.streaming.landing import LandingSink, read_landed
+    from fleetpulse.streaming.measures import MeasuresSink, current_measures, samples_for, touched_hours
+
+    ends = [utc_micros(T)]
+    sink = MeasuresSink(LandingSink(f"{scratch}/landed", f"{scratch}/bad"), f"{scratch}/measures", ends)
+    feed = hand_samples(spark)
+    sink(feed, 0)
+    late = feed.filter("metric = 'cluster:cpu_usage_cores:sum'").limit(1).withColumns(
+        {"ts": F.expr("ts - interval 4 minutes"), "value": F.lit(50.0)})
+    sink(late, 1)
+    (slice_,) = spark.read.parquet(f"{scratch}/measures/slices").filter("batch_id = 1").collect()
+    touched = touched_hours(late, ends, sink.cfg)
+    used = samples_for(read_landed(spark, f"{scratch}/landed"), touched, 300)
+    assert {r._id for r in used.select("_id").distinct().collect()} == {slice_._id} and used.count() < feed.count() / 4
+    assert same(spark_rows(current_measures(spark, f"{scratch}/measures")), spark_rows(hourly_measures_long(feed.union(late), ends)))
