@@ -88,7 +88,7 @@ def measure_gap_fill(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DE
     """Windowed measures, with point readings only for wholly empty (measure, hour) slices."""
     samples = read_samples(spark, base)
     ends = _one_end(report_end)
-    window = MS.hourly_measures_long(samples, ends, cfg)
+    window = _written_measures(spark, base, ends, cfg, REPORT_METRICS)
     point = MS.point_measures_long(samples, ends, cfg)
     return _drop_end(MS.gap_fill(window, point))
 
@@ -727,8 +727,8 @@ def usage_anomalies(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEF
     """Cluster-hours whose CPU or memory use departs sharply from the cluster's usual level."""
     from fleetpulse.plans.fleet import usage_anomalies as anomalies
 
-    g = _measures(spark, base, report_end, cfg).gauges
-    return anomalies(g).drop(R.E)
+    gauges = materialize(_measures(spark, base, report_end, cfg).gauges, "gauges")
+    return anomalies(gauges).drop(R.E)
 
 
 def adoption_forecast(spark, base, horizon: int = 4) -> DataFrame:
@@ -853,3 +853,22 @@ def install_failures(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DE
     from fleetpulse.plans.adoption import install_failures as failures
 
     return failures(read_samples(spark, base), utc_micros(report_end), cfg)
+
+
+def customer_usage(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """What each external customer's clusters used per week, and how much of it went to workloads."""
+    from fleetpulse.plans.adoption import customer_usage as usage
+
+    long = MS.hourly_measures_long(read_samples(spark, base), weekly_ends(first_end, last_end), cfg)
+    return usage(R.ReportSets(long)).select(F.timestamp_micros(R.E).alias("report_end"), "*").drop(R.E)
+
+
+def adopter_retention(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Of the customers who started using packages in a given week, how many still do in each later week."""
+    from fleetpulse.plans.adoption import adopter_retention as retention
+
+    ends = weekly_ends(first_end, last_end)
+    long = MS.hourly_measures_long(read_samples(spark, base), ends, cfg, PRESENCE_METRICS)
+    found = retention(R.ReportSets(long), ends[-1] if ends else 0)
+    times = [F.timestamp_micros(c).alias(name) for c, name in (("start", "start"), (R.E, "report_end"))]
+    return found.select(*times, "started", "active", "returned", "share")

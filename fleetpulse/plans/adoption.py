@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse import config as C
 from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.names import package_name, split_version
-from fleetpulse.functions.timefmt import HOUR_US, utc_day
+from fleetpulse.functions.timefmt import DAY_US, HOUR_US, utc_day
 from fleetpulse.plans.measures import healthy, is_retired, report_grid, steps_seen
-from fleetpulse.plans.report import HK, E, ReportSets
+from fleetpulse.plans.report import HK, NONNEGATIVE, E, ReportSets
 
 
 def adoption_journey(long: DataFrame) -> DataFrame:
@@ -82,3 +82,47 @@ def install_failures(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFAUL
         F.sum("hours").alias("cluster_hours"),
         F.count_if(F.col("last_well") < F.col("last_failed")).alias("recovered_clusters"),
     )
+
+
+def customer_usage(rs: ReportSets) -> DataFrame:
+    """Per report end and external customer: its clusters, and what they used in core-hours, GiB-hours and node-hours.
+
+    An hourly reading stands for its whole hour. Missing and infinite readings are
+    left out, as is CPU use below 0. Summed per cluster first, so that a customer
+    with very many clusters spreads over all tasks.
+    """
+    gauges = {
+        "core_hours": "clusters_cpu", "workload_core_hours": "workload_cpu", "gib_hours": "clusters_ram",
+        "workload_gib_hours": "workload_ram", "node_hours": "clusters_nodes",
+    }
+
+    def usable(gauge: str) -> Column:
+        finite = F.abs(gauge) < float("inf")
+        return F.when(finite & (F.col(gauge) >= 0) if gauge in NONNEGATIVE else finite, F.col(gauge))
+
+    hours = rs.clusters.filter("_id IS NOT NULL").select("*", F.explode("domains").alias("email_domain"))
+    per_cluster = hours.groupBy(E, "email_domain", "_id").agg(
+        F.count("*").alias("cluster_hours"), *[F.sum(usable(g)).alias(name) for name, g in gauges.items()]
+    )
+    return per_cluster.groupBy(E, "email_domain").agg(
+        F.count("*").alias("clusters"), *[F.sum(c).alias(c) for c in ("cluster_hours", *gauges)]
+    )
+
+
+def adopter_retention(rs: ReportSets, last_us: int) -> DataFrame:
+    """Of the customers that started using packages in a week, how many still do in each later week up to last_us.
+
+    A customer is active in a week if one of its clusters had a healthy platform and
+    a healthy package in the same hour; its start is the first such week.
+    """
+    week, start = F.lit(7 * DAY_US), F.col("start")
+    both = rs.clusters.filter("_id IS NOT NULL AND has_m2 AND has_m4")
+    active = both.select(E, F.explode("domains").alias("email_domain")).filter("email_domain IS NOT NULL").distinct()
+    weeks = active.groupBy("email_domain").agg(F.min(E).alias("start"), F.collect_set(E).alias("weeks"))
+    on = F.array_contains("weeks", F.col(E))
+    later = weeks.withColumn(E, F.explode(F.sequence(start, F.lit(last_us), week)))
+    return later.groupBy("start", E).agg(
+        F.count("*").alias("started"),
+        F.count_if(on).alias("active"),
+        F.count_if(on & (F.col(E) > start) & ~F.array_contains("weeks", F.col(E) - week)).alias("returned"),
+    ).withColumn("share", F.col("active") / F.col("started"))

@@ -142,3 +142,34 @@ def test_adoption_over_time(fleet):
     assert (nobody.first_platform, nobody.first_adopted) == (None, None)
     rollout = {(r.package, r.version): (r.clusters, r.new_clusters, r.days_out, r.share) for r in adoption.version_rollout(report.ReportSets(long)).collect()}
     assert rollout == {("db", "v0.9.0"): (2, 2, 0, pytest.approx(2 / 3)), ("db", "v0.10.0"): (1, 1, 0, pytest.approx(1 / 3)), ("mq", "v1.0.0"): (2, 2, 0, 1.0)}
+
+
+LONG = "report_end_us long, measure string, hour int, _id string, email_domain string, name string, version string, value double"
+
+
+def test_customer_usage(fleet, spark):
+    """Cluster c1 uses 4 and 8 cores, c2 -1 and 2, with 16 and 8 GiB in both hours; made-up readings make one customer's odd."""
+    sets = report.ReportSets(measures.hourly_measures_long(fleet, [END]))
+    found = {r.email_domain: tuple(r)[2:] for r in adoption.customer_usage(sets).collect()}
+    assert found["a.example"] == (2, 4, 14.0, 6.0, 48.0, 16.0, 14.0)
+    assert found[None] == (1, 2, None, None, None, None, 7.0)
+    inf = float("inf")
+    rows = [(0, "email_clusters", h, c, d, None, None, None) for h, c, d in [(0, "x", "p"), (0, "x", "q"), (1, "x", "p"), (0, None, "p")]]
+    rows += [(0, "clusters_cpu", 0, "x", None, None, None, inf), (0, "clusters_cpu", 1, "x", None, None, None, 3.0)]
+    found = adoption.customer_usage(report.ReportSets(spark.createDataFrame(rows, LONG))).collect()
+    assert {tuple(r)[1:5] for r in found} == {("p", 1, 2, 3.0), ("q", 1, 1, None)}
+
+
+def test_adopter_retention(spark):
+    """Customers a and b start in week 1, b pauses in week 2; c starts in week 3 and d never uses a package."""
+    week = 7 * 24 * 3600 * 1_000_000
+    used = {"a": [1, 2, 3, 4], "b": [1, 3], "c": [3]}
+    rows = []
+    for domain, weeks in [*used.items(), ("d", [1, 2]), (None, [1])]:
+        for w in weeks:
+            kinds = ["email_clusters", "olm_operators", *(["csv_operators"] if domain != "d" else [])]
+            rows += [(w * week, k, 5, f"of {domain}", domain if k == "email_clusters" else None, None if k == "email_clusters" else k, None, None) for k in kinds]
+    found = adoption.adopter_retention(report.ReportSets(spark.createDataFrame(rows, LONG)), 4 * week).collect()
+    assert {(r.start // week, r.report_end_us // week): tuple(r)[2:] for r in found} == {
+        (1, 1): (2, 2, 0, 1.0), (1, 2): (2, 1, 0, 0.5), (1, 3): (2, 2, 1, 1.0), (1, 4): (2, 1, 0, 0.5), (3, 3): (1, 1, 0, 1.0), (3, 4): (1, 0, 0, 0.0)
+    }

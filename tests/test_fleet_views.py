@@ -120,3 +120,9 @@ def test_cohort_membership_changes_against_weekly_sets(spark, small):
         now, before = members[(w, cohort)], members[(w - dt.timedelta(days=7), cohort)]
         assert (r.clusters, r.entered, r.left, r.stayed) == (
             len(now), len(now - before), len(before - now), len(now & before)), (w, cohort)
+
+
+def test_retention_adds_up_to_the_reports_customers(spark, small):
+    active = jobs.adopter_retention(spark, small).groupBy("report_end").agg(F.sum("active").alias("n")).collect()
+    reports = jobs.weekly_report_range(spark, small).select(F.to_timestamp("Date", "M/d/yyyy").alias("report_end"), "olm_customers").collect()
+    assert {r.report_end: r.n for r in active} == {r.report_end: r.olm_customers for r in reports if r.olm_customers}
