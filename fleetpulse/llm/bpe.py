@@ -44,7 +44,7 @@ class BytePairCodec:
     word by word; pieces of more than leaf_bytes bytes by the tree.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, leaf_chars: int = 8192, leaf_bytes: int = 64):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, leaf_chars: int = 512, leaf_bytes: int = 64):
         self.ranks = ranks
         self.spelled = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall

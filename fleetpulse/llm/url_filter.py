@@ -105,8 +105,10 @@ def judge(urls: DataFrame, entries: DataFrame, keys: list[str], url: str = "url"
     # Equal rows go through the join together, so that they can be told apart again by their number.
     rows = parsed.withColumn("hits", F.transform(hits, lambda c: c["entry"])).groupBy(*keys, "host", "path", "hits").agg(F.count("*").alias("copies"))
     fits = F.struct(F.length("entry"), F.length("listed_host"), "entry", "listed_verdict")
+    # URLs without a hit get entries of their own, which no list can hold, so that they spread over all tasks.
+    nothing = F.array(F.concat(F.lit("?"), F.xxhash64(*keys, "host", "path").cast("string")))
     judged = (
-        rows.withColumn("entry", F.explode_outer("hits"))
+        rows.withColumn("entry", F.explode(F.when(F.size("hits") > 0, F.col("hits")).otherwise(nothing)))
         .join(listed.select("entry", F.col("host").alias("listed_host"), "listed_verdict"), "entry", "left")
         .groupBy(*keys, "host", "path", "copies")
         .agg(F.max(F.when(F.col("listed_host").isNotNull(), fits)).alias("best"))

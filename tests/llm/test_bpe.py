@@ -32,6 +32,15 @@ def test_long_texts(text):
     assert CODECS[-1].encode(text) == expected(text)
 
 
+def test_ordinary_documents_are_joined_from_parts(monkeypatch):
+    parts = []
+    leaf = bpe.BytePairCodec._leaf
+    monkeypatch.setattr(bpe.BytePairCodec, "_leaf", lambda self, text: parts.append(text) or leaf(self, text))
+    text = "The quick brown fox, it's said, jumps over 12 lazy dogs.\n" * 50
+    assert bpe.BytePairCodec(RANKS).encode(text) == expected(text)
+    assert len(parts) > 8 and max(map(len, parts)) <= 512
+
+
 def test_documents(spark, docs):
     shared = bpe.share_ranks(spark, RANKS)
     rows = bpe.decode(bpe.encode(docs, shared), shared).collect()
