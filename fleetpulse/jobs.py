@@ -872,3 +872,53 @@ def adopter_retention(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_
     found = retention(R.ReportSets(long), ends[-1] if ends else 0)
     times = [F.timestamp_micros(c).alias(name) for c, name in (("start", "start"), (R.E, "report_end"))]
     return found.select(*times, "started", "active", "returned", "share")
+
+
+def package_footprint(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Size and load of the clusters that run each package, beside the platform clusters that don't."""
+    from fleetpulse.plans.adoption import package_footprint as footprint
+
+    return _drop_end(footprint(_sets(spark, base, report_end, cfg, REPORT_METRICS).written()))
+
+
+def package_pairs(spark, base, report_end=DEFAULT_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Which packages customers run together on a cluster, and how much more often than chance."""
+    from fleetpulse.plans.adoption import package_pairs as pairs
+
+    return _drop_end(pairs(materialize(_versions(spark, base, report_end, cfg), "versions")))
+
+
+def _customer_hours(spark, base, ends: Ends, cfg) -> DataFrame:
+    long = _written_measures(spark, base, ends, cfg, [C.SUBSCRIPTION])
+    return long.filter(F.col("measure") == "email_clusters").select(R.E, "hour", "_id", "email_domain")
+
+
+def customer_domain_spellings(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END,
+                              cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Customers counted more than once, or internal ones counted at all, because their domain is written differently."""
+    from fleetpulse.plans.customers import domain_spellings
+
+    return domain_spellings(_customer_hours(spark, base, weekly_ends(first_end, last_end), cfg), cfg)
+
+
+def customer_churn_risk(spark, base, first_end=DEFAULT_END, last_end=DEFAULT_LAST_END, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Which customers are likely to vanish from the fleet next week, learned from the weeks before."""
+    from fleetpulse.plans.customers import churn_risk
+
+    ends = weekly_ends(first_end, last_end)
+    risks = churn_risk(_customer_hours(spark, base, ends, cfg), *((ends[0], ends[-1]) if ends else (0, 0)))
+    return risks.select(F.timestamp_micros(R.E).alias("report_end"), "email_domain", "risk", "gone")
+
+
+def sample_rollup(spark, base, path=None, landed_path=None) -> DataFrame:
+    """All samples as one row per series and hour, the small table that long-term charts read.
+
+    The feed is landed first, so deliveries may come in parts and more than once. Hours
+    that gained samples are updated in the table at path. Both paths default to new
+    folders under the checkpoint folder.
+    """
+    from fleetpulse.sources.rollup import hourly_rollup, read_rollup, update_rollup
+
+    path = path or run_folder(spark, "rollup")
+    update_rollup(spark, hourly_rollup(sample_landing(spark, base, landed_path)), path)
+    return read_rollup(spark, path)

@@ -10,7 +10,7 @@ from fleetpulse.config import DEFAULT, ReportConfig
 from fleetpulse.functions.names import package_name, split_version
 from fleetpulse.functions.timefmt import DAY_US, HOUR_US, utc_day
 from fleetpulse.plans.measures import healthy, is_retired, report_grid, steps_seen
-from fleetpulse.plans.report import HK, NONNEGATIVE, E, ReportSets
+from fleetpulse.plans.report import GAUGE_PREFIX, HK, NONNEGATIVE, E, ReportSets
 
 
 def adoption_journey(long: DataFrame) -> DataFrame:
@@ -84,6 +84,12 @@ def install_failures(samples: DataFrame, end_us: int, cfg: ReportConfig = DEFAUL
     )
 
 
+def _usable(gauge: str) -> Column:
+    """An hourly reading, or null if it is missing, infinite or CPU use below 0."""
+    finite = F.abs(gauge) < float("inf")
+    return F.when(finite & (F.col(gauge) >= 0) if gauge in NONNEGATIVE else finite, F.col(gauge))
+
+
 def customer_usage(rs: ReportSets) -> DataFrame:
     """Per report end and external customer: its clusters, and what they used in core-hours, GiB-hours and node-hours.
 
@@ -96,13 +102,9 @@ def customer_usage(rs: ReportSets) -> DataFrame:
         "workload_gib_hours": "workload_ram", "node_hours": "clusters_nodes",
     }
 
-    def usable(gauge: str) -> Column:
-        finite = F.abs(gauge) < float("inf")
-        return F.when(finite & (F.col(gauge) >= 0) if gauge in NONNEGATIVE else finite, F.col(gauge))
-
     hours = rs.clusters.filter("_id IS NOT NULL").select("*", F.explode("domains").alias("email_domain"))
     per_cluster = hours.groupBy(E, "email_domain", "_id").agg(
-        F.count("*").alias("cluster_hours"), *[F.sum(usable(g)).alias(name) for name, g in gauges.items()]
+        F.count("*").alias("cluster_hours"), *[F.sum(_usable(g)).alias(name) for name, g in gauges.items()]
     )
     return per_cluster.groupBy(E, "email_domain").agg(
         F.count("*").alias("clusters"), *[F.sum(c).alias(c) for c in ("cluster_hours", *gauges)]
@@ -126,3 +128,63 @@ def adopter_retention(rs: ReportSets, last_us: int) -> DataFrame:
         F.count_if(on).alias("active"),
         F.count_if(on & (F.col(E) > start) & ~F.array_contains("weeks", F.col(E) - week)).alias("returned"),
     ).withColumn("share", F.col("active") / F.col("started"))
+
+
+def package_footprint(rs: ReportSets) -> DataFrame:
+    """Per package and gauge: the mean over clusters in hours they run the package, and in hours they don't.
+
+    Takes platform clusters of external customers. A cluster that never runs a
+    package is not paired with it: such clusters are all clusters but those that
+    run it at some hour, so their sums are taken as a difference.
+    """
+    known = rs.clusters.filter("_id IS NOT NULL AND has_m1 AND has_m2").select(
+        E, "_id", F.array_distinct(F.transform("active", package_name)).alias("running"), *[_usable(g).alias(g) for g in GAUGE_PREFIX]
+    )
+    own = known.groupBy(E, "_id").agg(*[F.avg(g).alias(f"own_{g}") for g in GAUGE_PREFIX])
+    ever = known.select(E, "_id", F.explode("running").alias("package")).groupBy(E, "_id").agg(F.collect_set("package").alias("packages"))
+    runs = F.array_contains("running", F.col("package"))
+    per_cluster = (
+        known.join(ever, [E, "_id"])
+        .withColumn("package", F.explode("packages"))
+        .groupBy(E, "_id", "package")
+        .agg(*[F.avg(F.when(on, F.col(g))).alias(f"{side}_{g}") for side, on in (("with", runs), ("without", ~runs)) for g in GAUGE_PREFIX])
+        .join(own, [E, "_id"])
+    )
+
+    def sums(side: str, out: str) -> list[Column]:
+        return [f(f"{side}_{g}").alias(f"{out}_{n}_{g}") for g in GAUGE_PREFIX for f, n in ((F.sum, "sum"), (F.count, "n"))]
+
+    per_package = per_cluster.groupBy(E, "package").agg(*sums("with", "with"), *sums("without", "without"), *sums("own", "runner"))
+    joined = per_package.join(own.groupBy(E).agg(*sums("own", "all")), E)
+
+    def figures(g: str) -> Column:
+        never = F.col(f"all_n_{g}") - F.col(f"runner_n_{g}")
+        never_sum = F.when(never > 0, F.col(f"all_sum_{g}") - F.coalesce(f"runner_sum_{g}", F.lit(0.0))).otherwise(0.0)
+        without = never + F.col(f"without_n_{g}")
+        return F.struct(
+            F.lit(g).alias("measure"),
+            F.col(f"with_n_{g}").alias("clusters_with"),
+            (F.col(f"with_sum_{g}") / F.nullif(f"with_n_{g}", F.lit(0))).alias("mean_with"),
+            without.alias("clusters_without"),
+            ((never_sum + F.coalesce(f"without_sum_{g}", F.lit(0.0))) / F.nullif(without, F.lit(0))).alias("mean_without"),
+        )
+
+    return joined.select(E, "package", F.inline(F.array(*map(figures, GAUGE_PREFIX))))
+
+
+def package_pairs(versions: DataFrame) -> DataFrame:
+    """Packages that share clusters, and how much more often than chance (lift).
+
+    Takes the highest version of each package by cluster. Clusters with the same
+    packages are counted together before their pairs are listed.
+    """
+    per_cluster = versions.filter("_id IS NOT NULL").groupBy(E, "_id").agg(F.sort_array(F.collect_set("package")).alias("packages"))
+    sets = per_cluster.groupBy(E, "packages").agg(F.count("*").alias("n"))
+    single = sets.select(E, F.explode("packages").alias("package"), "n").groupBy(E, "package").agg(F.sum("n").alias("clusters"))
+    first = sets.select(E, "packages", "n", F.posexplode("packages").alias("at", "package_a"))
+    pairs = first.select(E, "package_a", F.explode(F.slice("packages", F.col("at") + 2, F.size("packages"))).alias("package_b"), "n")
+    side = lambda s: single.select(E, F.col("package").alias(f"package_{s}"), F.col("clusters").alias(f"clusters_{s}"))
+    counted = pairs.groupBy(E, "package_a", "package_b").agg(F.sum("n").alias("clusters"))
+    joined = counted.join(side("a"), [E, "package_a"]).join(side("b"), [E, "package_b"]).join(sets.groupBy(E).agg(F.sum("n").alias("n")), E)
+    chance = F.col("clusters_a").cast("double") * F.col("clusters_b")
+    return joined.select(E, "package_a", "package_b", "clusters", "clusters_a", "clusters_b", (F.col("clusters") * F.col("n") / chance).alias("lift"))

@@ -76,7 +76,8 @@ def statements() -> dict[str, str]:
     }
     for name in ["customer_counts", "unique_operators", "cohort_cluster_counts", "hourly_cohorts",
                  "cohort_resource_means", "cohort_utilization", "operator_versions", "latest_version_share",
-                 "packages_per_cluster_buckets", "platform_versions", "package_version_counts"]:
+                 "packages_per_cluster_buckets", "platform_versions", "package_version_counts", "package_pairs",
+                 "package_footprint"]:
         out[name] = statement(name, with_report_sets=True)
     for name in ["subscriptions_by_domain", "adopters_by_domain", "installs_by_domain"]:
         out[name] = _analysis(name, 3)
@@ -93,6 +94,7 @@ def statements() -> dict[str, str]:
     out["instant_read"] = load("instant_read").replace("{T_US}", str(utc_micros(report_end_default)))
     for name in ["sample_landing", "sample_quality_summary", "cluster_lifetimes"]:
         out[name] = load(name)
+    out["sample_rollup"] = f"WITH landed AS ({load('sample_landing')})\n" + load("sample_rollup")
     out["platform_version_counts"] = statement("platform_version_counts", with_report_sets=True)
     out["sample_stream_landing"] = out["sample_landing"]
     out["stream_hourly_measures"] = statement("measures_long")
