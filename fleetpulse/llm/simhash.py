@@ -6,7 +6,8 @@ starts a chain whose first l segments differ in at most l*d/(d+1) bits together,
 for every l. So that segment is equal, and the next one differs in one bit at
 most, which leaves one of its halves equal. An equal segment with an equal half
 is the key under which candidates meet; the longer chains prune them before the
-full distance is taken.
+full distance is taken. A key that too many fingerprints share is made longer: its
+free bits are cut in the same way, and near ones still meet under one of the parts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fleetpulse.llm.components import connected_components, saved
 
 BITS = 64
 SEED = 42
+# Fingerprints compared in one task, 8 MB; a key shared by more is made longer.
+MOST_TOGETHER = 1 << 20
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:
@@ -82,9 +85,16 @@ class Ring:
                 self.keys.append(segment[i] | half)
                 self.chains.append(chains)
 
-    def links(self, key: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of pairs within the distance, among sorted fingerprints that are equal under a key."""
-        free = [np.uint64(1 << b) for b in range(BITS) if not self.keys[key] >> b & 1]
+    def finer(self, mask: int) -> list[int]:
+        """Longer masks, one of which any two near fingerprints share that are equal under the mask; itself if hardly a bit is free."""
+        free = [1 << b for b in range(BITS) if not mask >> b & 1]
+        n = self.distance + 1
+        return [mask | sum(free[len(free) * i // n : len(free) * (i + 1) // n]) for i in range(n)] if len(free) > n else [mask]
+
+    def links(self, key: int, prints: np.ndarray, mask: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of pairs within the distance, among sorted fingerprints that are equal under a key or a longer mask."""
+        mask = self.keys[key] if mask is None else mask
+        free = [np.uint64(1 << b) for b in range(BITS) if not mask >> b & 1]
         flips = sum(comb(len(free), t) for t in range(1, self.distance + 1))
         left, right = [], []
         if len(prints) <= 8 * flips:
@@ -119,38 +129,53 @@ def _stars(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def near_links(prints: DataFrame, distance: int) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def near_links(prints: DataFrame, distance: int, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Links (a, b) that tie all distinct fingerprints within ``distance`` bits together.
 
     A key's fingerprints are tied in stars, not pair by pair, so there are fewer
-    links than fingerprints under each key.
+    links than fingerprints under each key. No task compares more than
+    ``most_together`` of them, unless they differ in a few bits only.
     """
-    ring = Ring(distance)
-    column = prints.columns[0]
-    signed = [k - (1 << BITS) if k >> (BITS - 1) else k for k in ring.keys]
-    keys = F.array(*(F.struct(F.lit(i).alias("key"), F.col(column).bitwiseAND(F.lit(k)).alias("bits")) for i, k in enumerate(signed)))
-    if not signed:
-        return prints.select(F.col(column).alias("a"), F.col(column).alias("b")).where(F.lit(False))
-    groups = (
-        prints.select(column, F.explode(keys).alias("k"))
-        .groupBy("k.key", "k.bits")
-        .agg(F.collect_list(column).alias("prints"))
-        .where(F.size("prints") > 1)
-        .select("key", "prints")
-    )
+    ring, column = Ring(distance), prints.columns[0]
+    prints = prints.select(F.col(column).alias("print"))
+    if not ring.keys:
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).where(F.lit(False))
 
     def tie(batches):
         for batch in batches:
             a, b = [], []
-            for key, members in zip(batch.column("key").to_pylist(), batch.column("prints"), strict=True):
+            for key, mask, members in zip(*(batch.column(c) for c in ("key", "mask", "prints")), strict=True):
                 own = np.sort(members.values.to_numpy(zero_copy_only=False).view(np.uint64))
-                label = _stars(len(own), *ring.links(key, own))
+                label = _stars(len(own), *ring.links(key.as_py(), own, mask.as_py() % (1 << BITS)))
                 tied = np.flatnonzero(label != np.arange(len(own)))
                 a.append(own[tied].view(np.int64))
                 b.append(own[label[tied]].view(np.int64))
             yield pa.RecordBatch.from_pydict({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
 
-    return groups.mapInArrow(tie, "a long, b long")
+    def tied(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*group).agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
+        return groups.select("key", "mask", "prints").mapInArrow(tie, "a long, b long")
+
+    group = ["key", "mask", "bits"]
+    masks = [(i, k) for i, k in enumerate(ring.keys)]
+    place = lambda i, k: F.struct(F.lit(i).alias("key"), F.lit(_signed(k)).alias("mask"), F.col("print").bitwiseAND(F.lit(_signed(k))).alias("bits"))
+    rows = prints.select("print", F.inline(F.array(*(place(*m) for m in masks))))
+    links = None
+    while True:
+        finer = [(i, _signed(k), _signed(f)) for i, k in masks for f in ring.finer(k)]
+        crowded = saved(rows.groupBy(*group).agg(F.count("*").alias("n")).where(F.col("n") > most_together).drop("n"))
+        if all(k == f for _, k, f in finer) or crowded.isEmpty():
+            return tied(rows) if links is None else links.union(tied(rows))
+        calm = tied(rows.join(crowded, group, "left_anti"))
+        links = calm if links is None else links.union(calm)
+        longer = F.broadcast(prints.sparkSession.createDataFrame(finer, "key int, mask long, finer long"))  # a few masks
+        split = rows.join(crowded, group, "left_semi").join(longer, ["key", "mask"])
+        rows = split.select("print", "key", F.col("finer").alias("mask"), F.col("print").bitwiseAND(F.col("finer")).alias("bits"))
+        masks = [(i, f % (1 << BITS)) for i, _, f in finer]
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -160,7 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     and a component holds all that links reach; it is named by its smallest key.
     Null, empty and blank texts share the fingerprint 0 and are linked like any
     other. Copies and repeated rows share a fingerprint, so they cost no links.
-    Other columns play no part.
+    Texts of any length are read whole. Other columns play no part.
     """
     prints = saved(with_fingerprints(docs.select(key, text), text, shingle).select(key, "fingerprint"))
     distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
