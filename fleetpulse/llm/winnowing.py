@@ -1,6 +1,6 @@
 """Document fingerprints by winnowing, in Spark's own functions only.
 
-A text is cut into tokens; every run of K_TOKENS neighbours is hashed, and of each
+A text is cut into tokens; every run of K_TOKENS neighbours gets a rolling hash, and of each
 window of WINDOW hashes the smallest is kept with its position, of equal ones the
 rightmost. Two texts that share WINDOW + K_TOKENS - 1 tokens in a row therefore
 share a kept hash, and a kept hash needs K_TOKENS shared tokens.
@@ -27,18 +27,34 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _joined(left: Column, right: Column, left_width: int, right_width: int) -> Column:
+    """Rolling hashes of runs of left_width + right_width tokens, from those of both parts at every position."""
+
+    def join(a: Column, b: Column) -> Column:
+        turned = F.shiftleft(a, right_width).bitwiseOR(F.shiftrightunsigned(a, 64 - right_width))
+        return turned.bitwiseXOR(F.coalesce(b, F.lit(0).cast("long")))
+
+    return F.zip_with(left, F.slice(right, left_width + 1, F.size(right)), join)
+
+
 def _run_hashes(tokens: Column) -> Column:
-    """Hash of every run of K_TOKENS tokens with its position in the low bits; one hash for a shorter text."""
+    """Rolling hash of every run of K_TOKENS tokens with its position in the low bits; one hash for a shorter text.
+
+    The hash is a cyclic polynomial: a step along the text turns it by a bit, then
+    takes out the token left behind and puts in the next one. As all positions are wanted at once,
+    runs are built from shorter ones, which gives the same values.
+    """
 
     def runs(hashed: Column) -> Column:
-        places = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(hashed) - K_TOKENS))
+        width, out = 1, hashed
+        while 2 * width <= K_TOKENS:
+            out = _let(out, lambda m: _joined(m, m, width, width))
+            width *= 2
+        for w in range(width, K_TOKENS):
+            out = _joined(out, hashed, w, 1)
+        whole = F.slice(out, 1, F.greatest(F.lit(1), F.size(hashed) - K_TOKENS + 1))
         # The low bits fall with the position, so the rightmost of equal hashes is the smallest.
-        return F.transform(
-            places,
-            lambda i: F.xxhash64(*(F.get(hashed, i + j) for j in range(K_TOKENS)))
-            .bitwiseAND(~_POSITIONS)
-            .bitwiseOR(_POSITIONS - i.cast("long")),
-        )
+        return F.transform(whole, lambda h, i: h.bitwiseAND(~_POSITIONS).bitwiseOR(_POSITIONS - i.cast("long")))
 
     return _let(F.transform(tokens, lambda t: F.xxhash64(t)), runs)
 
