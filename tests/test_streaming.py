@@ -88,3 +88,12 @@ def test_a_late_sample_recomputes_only_its_cluster_hours(spark, small, scratch):
     used = samples_for(read_landed(spark, f"{scratch}/landed"), touched, 300)
     assert {r._id for r in used.select("_id").distinct().collect()} == {slice_._id} and used.count() < feed.count() / 4
     assert same(spark_rows(current_measures(spark, f"{scratch}/measures")), spark_rows(hourly_measures_long(feed.union(late), ends)))
+
+
+def test_landing_stream_reads_a_feed_stored_as_a_folder_of_part_files(spark, scratch):
+    from fixtures import hand_samples
+
+    hand_samples(spark).repartition(3).write.parquet(f"{scratch}/samples.parquet")
+    landed = jobs.sample_stream_landing(spark, scratch, max_files_per_trigger=1)
+    assert landed.count() > 0
+    assert spark_rows(landed) == spark_rows(jobs.sample_landing(spark, scratch))
