@@ -97,3 +97,13 @@ def test_landing_stream_reads_a_feed_stored_as_a_folder_of_part_files(spark, scr
     landed = jobs.sample_stream_landing(spark, scratch, max_files_per_trigger=1)
     assert landed.count() > 0
     assert spark_rows(landed) == spark_rows(jobs.sample_landing(spark, scratch))
+
+
+def test_measures_stream_reads_a_feed_stored_as_a_folder_of_part_files(spark, scratch):
+    from fixtures import hand_samples
+
+    hand_samples(spark).repartition(3).write.parquet(f"{scratch}/samples.parquet")
+    streamed = jobs.stream_hourly_measures(spark, scratch)
+    windowed = jobs.measure_gap_fill(spark, scratch).filter("source = 'window'").select(streamed.columns)
+    assert streamed.count() > 0
+    assert same(spark_rows(streamed), spark_rows(windowed))
