@@ -53,3 +53,21 @@ def test_counts_and_versions_read_no_gauges(spark, small):
     assert "csv_succeeded" in scan and "cpu" not in scan.split("PushedFilters")[1]
     written = {r.measure for r in jobs._long(spark, small, "2024-01-08", DEFAULT).select("measure").distinct().collect()}
     assert "email_clusters" in written and not written & set(GAUGES)
+
+
+def test_landing_shuffles_labels_once_for_a_series_day(spark):
+    """Made-up samples: one series with a repeated and a negative-zero value, over two days."""
+    import datetime as dt
+
+    from fixtures import labels
+    from fleetpulse.sources.landing import land_samples, series_days
+    from fleetpulse.sources.samples import SAMPLES_SCHEMA
+
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    minute = dt.timedelta(minutes=1)
+    series = labels(_id="c1", name="db", empty="")
+    rows = [("m", series, day + i * minute, v, day + r * minute)
+            for i, v, r in [(0, 0.0, 9), (0, -0.0, 5), (0, 1.0, 7), (1, float("nan"), 8), (1, float("nan"), 6), (1440, 2.0, 1441)]]
+    days = series_days(land_samples(spark.createDataFrame(rows, SAMPLES_SCHEMA)).rows)
+    found = sorted(days.selectExpr("day", "transform(samples, s -> concat(s.value, ' ', minute(s.received))) AS s").collect())
+    assert [r.s for r in found] == [["0.0 5", "1.0 7", "NaN 6"], ["2.0 1"]]
