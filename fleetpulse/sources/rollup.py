@@ -37,8 +37,10 @@ def hourly_rollup(landed: DataFrame) -> DataFrame:
     )
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The current row of every series and hour stored at path."""
+def read_rollup(spark: SparkSession, path: str, written_once: bool = False) -> DataFrame:
+    """The current row of every series and hour stored at path; a table written_once holds no others."""
+    if written_once:
+        return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*COLUMNS)
     figures = [c for c in COLUMNS if c not in KEY]
     newest = F.max(F.struct(*figures)).alias("newest")  # samples come first
     return spark.read.schema(ROLLUP_SCHEMA).parquet(path).groupBy(*KEY).agg(newest).select(*KEY, "newest.*")

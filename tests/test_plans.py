@@ -71,3 +71,10 @@ def test_landing_shuffles_labels_once_for_a_series_day(spark):
     days = series_days(land_samples(spark.createDataFrame(rows, SAMPLES_SCHEMA)).rows)
     found = sorted(days.selectExpr("day", "transform(samples, s -> concat(s.value, ' ', minute(s.received))) AS s").collect())
     assert [r.s for r in found] == [["0.0 5", "1.0 7", "NaN 6"], ["2.0 1"]]
+
+
+def test_new_rollup_is_read_without_another_shuffle(spark, scratch):
+    from fixtures import hand_samples
+
+    hand_samples(spark).write.parquet(f"{scratch}/samples.parquet")
+    assert "Exchange" not in _plan(jobs.sample_rollup(spark, scratch))
