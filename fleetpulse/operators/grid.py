@@ -27,6 +27,9 @@ from fleetpulse.functions.timefmt import DAY_US, HOUR_US, MICROS, utc_datetime,
 # Report ends, each a midnight UTC: as epoch microseconds, or as a table of report_end_us.
 Ends = Sequence[int] | DataFrame
 
+# Up to this many tasks, Spark's default, a shuffle is written without sorting its rows in memory.
+UNSORTED_SHUFFLE = 200
+
 
 def reach_steps(ts_us: Column, step: int, lookback: int) -> Column:
     """Array of the grid steps (micros) whose lookback window holds ts_us.
@@ -94,8 +97,14 @@ def latest_per_step(df: DataFrame, keys: Sequence[str], step: int, lookback: int
 
 
 def latest_by_ts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of `keys`: ts_us and value of the latest sample, larger value on ties."""
-    per_ts = df.repartition(*keys).groupBy(*keys, "ts_us").agg(F.max("value").alias("value"))
+    """Per group of `keys`: ts_us and value of the latest sample, larger value on ties.
+
+    The number of tasks is set, since adaptive execution would merge them by their
+    compressed size, and labels take some 30 times as much in an aggregation's memory.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, min(4 * partitions, UNSORTED_SHUFFLE))
+    per_ts = df.repartition(tasks, *keys).groupBy(*keys, "ts_us").agg(F.max("value").alias("value"))
     return per_ts.groupBy(*keys).agg(
         F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value")
     )

@@ -78,3 +78,13 @@ def test_new_rollup_is_read_without_another_shuffle(spark, scratch):
 
     hand_samples(spark).write.parquet(f"{scratch}/samples.parquet")
     assert "Exchange" not in _plan(jobs.sample_rollup(spark, scratch))
+
+
+def test_grid_tasks_are_not_merged_by_their_compressed_size(spark):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.grid import latest_by_ts
+
+    readings = spark.range(2000).select(F.col("id").alias("series"), F.lit(1).alias("ts_us"), F.lit(1.0).alias("value"))
+    used = latest_by_ts(readings, ["series"]).select(F.spark_partition_id()).distinct().count()
+    assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
