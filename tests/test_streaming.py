@@ -107,3 +107,21 @@ def test_measures_stream_reads_a_feed_stored_as_a_folder_of_part_files(spark, sc
     windowed = jobs.measure_gap_fill(spark, scratch).filter("source = 'window'").select(streamed.columns)
     assert streamed.count() > 0
     assert same(spark_rows(streamed), spark_rows(windowed))
+
+
+def test_measures_are_refreshed_without_grouping_the_stored_samples(spark, scratch):
+    """Made-up deliveries: the second repeats the first, received a minute earlier, so both copies are stored."""
+    from fixtures import T, hand_samples
+    from fleetpulse.plans.measures import hourly_measures_long
+    from fleetpulse.streaming.landing import LandingSink
+    from fleetpulse.streaming.measures import MeasuresSink, current_measures, touched_hours
+
+    ends = [utc_micros(T)]
+    sink = MeasuresSink(LandingSink(f"{scratch}/landed", f"{scratch}/bad"), f"{scratch}/measures", ends)
+    feed = hand_samples(spark)
+    sink(feed, 0)
+    sink(feed.withColumn("received", F.expr("received - interval 1 minute")), 1)
+    used = sink.samples(spark, touched_hours(feed, ends, sink.cfg))
+    assert used.count() == 2 * feed.count()
+    assert "min(received" not in used._jdf.queryExecution().executedPlan().toString()
+    assert same(spark_rows(current_measures(spark, f"{scratch}/measures")), spark_rows(hourly_measures_long(feed, ends)))
