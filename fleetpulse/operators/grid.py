@@ -101,9 +101,9 @@ def latest_by_ts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The number of tasks is set, since adaptive execution would merge them by their
     compressed size, and labels take some 30 times as much in an aggregation's memory.
+    A session with few shuffle partitions may still read a large feed, so they only raise it.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, min(4 * partitions, UNSORTED_SHUFFLE))
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), UNSORTED_SHUFFLE)
     per_ts = df.repartition(tasks, *keys).groupBy(*keys, "ts_us").agg(F.max("value").alias("value"))
     return per_ts.groupBy(*keys).agg(
         F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value")

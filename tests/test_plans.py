@@ -88,3 +88,14 @@ def test_grid_tasks_are_not_merged_by_their_compressed_size(spark):
     readings = spark.range(2000).select(F.col("id").alias("series"), F.lit(1).alias("ts_us"), F.lit(1.0).alias("value"))
     used = latest_by_ts(readings, ["series"]).select(F.spark_partition_id()).distinct().count()
     assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_grid_tasks_stay_small_with_few_shuffle_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from fleetpulse.operators.grid import UNSORTED_SHUFFLE, latest_by_ts
+
+    readings = spark.range(20000).select(F.col("id").alias("series"), F.lit(1).alias("ts_us"), F.lit(1.0).alias("value"))
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < UNSORTED_SHUFFLE
+    sizes = latest_by_ts(readings, ["series"]).groupBy(F.spark_partition_id()).count()
+    assert sizes.count() == UNSORTED_SHUFFLE
